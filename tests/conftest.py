@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
 from tillbook.session import build_session
+from tillbook.sources import files
 
 # Small tables behave like large ones under these settings: joins shuffle, and groups are cut into several slices.
 # The zone has daylight-saving gaps, which must not move any order time.
@@ -59,3 +62,26 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_delivery(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def failing_write(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """A block in which writes to the versioned table in a folder of this name fail at their very end: just before
+    they are marked as finished, or with ``after_finishing`` just after."""
+
+    @contextmanager
+    def block(folder: str, after_finishing: bool = False) -> Iterator[None]:
+        write_text = files.write_text
+
+        def failing(spark: SparkSession, path: str, text: str) -> None:
+            strikes = Path(path).parent.parent.name == folder
+            if after_finishing or not strikes:
+                write_text(spark, path, text)
+            if strikes:
+                raise OSError("made-up failure")
+
+        with monkeypatch.context() as patched:
+            patched.setattr(files, "write_text", failing)
+            yield
+
+    return block

@@ -27,9 +27,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A cached plan keeps the settings it was made under. These let it merge small partitions and split hot join keys.
+# A cached plan keeps the settings it was made under. These let it merge small partitions and split hot join keys,
+# and have its size measured uncompressed, as a broadcast would hold it.
 _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
