@@ -25,8 +25,15 @@ def empty_as_null(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: ``d'ara 3d`` becomes ``D'Ara 3D``, where ``initcap`` gives ``D'ara``."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+
+    def capitalised(word: Column) -> Column:
+        # One letter can have a capital of several (ß, SS); only the first of those stays upper-case.
+        capital = F.upper(F.left(word, F.lit(1)))
+        rest = F.concat(F.substr(capital, F.lit(2)), F.substr(word, F.lit(2)))
+        return F.concat(F.left(capital, F.lit(1)), F.lower(rest))
+
+    words = F.regexp_extract_all(text, F.lit(f"[{_CASED}]*+[^{_CASED}]*+"), 0)
+    return F.array_join(F.transform(words, capitalised), "")
 
 
 def is_valid_email(email: Column) -> Column:

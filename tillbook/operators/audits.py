@@ -157,7 +157,7 @@ def revenue_reconciliation(orders: DataFrame, items: DataFrame, products: DataFr
     Category figures need a known product, regional ones an order, and customer figures a customer as well.
     ``repeat_revenue`` is what repeated order rows add wherever orders are joined.
     """
-    links = lookup_side(orders, "order_id", F.col("customer_id").isNotNull().alias("has_customer"))
+    links = lookup_side(orders, "order_id", F.isnotnull("customer_id").alias("has_customer"), copies=F.count("*"))
     catalogue = products.select("product_id", F.lit(True).alias("catalogued"))
     has_customer = F.col("has_customer")
     order_link = F.when(has_customer, "customer").when(~has_customer, "no_customer").otherwise("no_order")

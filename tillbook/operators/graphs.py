@@ -7,10 +7,12 @@ gathered in one place, and each step is checkpointed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_side
 from tillbook.session import materialize
 
 
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         between_leaders = _relabel(links, steps[-1]).filter(F.col("node") != F.col("other"))
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         links = materialize(between_leaders.select(*ends).distinct())
-    return _final_groups(steps)
+    return named_groups(_final_leaders(steps))
 
 
 def _turn(node: str, step: int) -> Column:
@@ -44,60 +46,59 @@ def _turn(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
 
-def modularity_communities(links: DataFrame, max_levels: int = 3, sweeps: int = 4, settled: float = 0.02) -> DataFrame:
-    """``node, group_id, group_size`` for links with a whole ``weight``: groups linked more densely than by chance.
+def modularity_communities(links: DataFrame, backbone: Column, levels: int = 2, passes: int = 2) -> DataFrame:
+    """``node, leader`` for links with a whole ``weight``. The nodes of one leader are linked more densely than by chance.
 
-    This is the Louvain method (Blondel and others 2008). Nodes move to the neighbouring community that raises
-    modularity most, for ``sweeps`` sweeps or until at most the share ``settled`` would still move. The communities
-    then become the nodes of the next level. Whole weights keep the result independent of partitioning.
+    This is the Louvain method (Blondel and others 2008). In each of ``passes`` passes every node may move to the
+    neighbouring community that raises modularity most; the communities then become the nodes of the next level.
+    Most links of a large network are chance meetings, so the levels run on the ``backbone`` links alone. A last pass
+    over all links then places the remaining nodes and corrects the others.
     """
-    edges = materialize(both_ways(links))
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    levels: list[DataFrame] = []
-    for level in range(max_levels):
-        if levels:
-            edges = materialize(_relabel(edges, levels[-1]).groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("leader")))
-        for sweep in range(sweeps):
-            # Only half of the nodes move at a time; otherwise two neighbours would swap places for ever.
-            has_turn = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-            nodes = materialize(
-                _best_communities(edges, nodes, total_weight).select(
-                    "node",
-                    "degree",
-                    F.when(has_turn, F.col("best")).otherwise(F.col("leader")).alias("leader"),
-                    (F.col("best") != F.col("leader")).cast("int").alias("restless"),
-                )
-            )
-            if at_rest := (nodes.agg(F.avg("restless")).first()[0] or 0) <= settled:
-                break
-        levels.append(nodes.select("node", "leader"))
-        if at_rest and sweep == 0:
-            break
-    return _final_groups(levels)
+    links = materialize(links)
+    all_edges = both_ways(links).select("node", "other", "weight")
+    edges = materialize(both_ways(links.filter(backbone)).select("node", "other", "weight"))
+    found: list[DataFrame] = []
+    for _ in range(levels):
+        if found:
+            merged = _relabel(edges, found[-1]).groupBy("node", "other")
+            edges = materialize(merged.agg(F.sum("weight").alias("weight")))
+        found.append(_move_nodes(edges, passes))
+    return _move_nodes(all_edges, 1, start=_final_leaders(found))
+
+
+def _move_nodes(edges: DataFrame, passes: int, start: DataFrame | None = None) -> DataFrame:
+    """``node, leader`` after some passes, from the leaders in ``start`` or with every node on its own."""
+    nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    if start is not None:
+        nodes = nodes.join(start, "node", "left")
+    nodes = materialize(nodes.withColumn("leader", F.col("node") if start is None else F.coalesce("leader", "node")))
+    total_weight = nodes.agg(F.sum("degree")).first()[0]
+    # Only half of the nodes move at a time; otherwise two neighbours would swap places for ever.
+    for shuffle, half in product(range(passes), range(2)):
+        has_turn = F.pmod(F.xxhash64("node", F.lit(shuffle)), F.lit(2)) == half
+        nodes = materialize(_best_communities(edges.filter(has_turn), nodes, total_weight))
+    return nodes.select("node", "leader")
 
 
 def _best_communities(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """``node, degree, leader, best``: the community, its own or a neighbour's, in which a node adds most modularity."""
-    leaders = nodes.select("node", "leader")
+    """``node, degree, leader``: the community, its own or one that ``edges`` lead to, where a node adds most."""
+    volumes = lookup_side(nodes, "leader", volume=F.sum("degree"))
+    homes = materialize(nodes.join(volumes, "leader"))
+    reached = edges.filter(F.col("node") != F.col("other")).join(
+        homes.select(F.col("node").alias("other"), "leader", "volume"), "other"
+    )
     ties = (
-        edges.filter(F.col("node") != F.col("other"))
-        .join(leaders.toDF("other", "option"), "other")
-        .select("node", "option", "weight")
-        .union(leaders.withColumn("weight", F.lit(0)))
-        .groupBy("node", "option")
+        reached.select("node", "leader", "volume", "weight")
+        .union(homes.select("node", "leader", "volume", F.lit(0)))
+        .groupBy("node", "leader", "volume")
         .agg(F.sum("weight").alias("weight"))
+        .join(nodes.withColumnRenamed("leader", "home"), "node")
     )
-    volumes = nodes.groupBy(F.col("leader").alias("option")).agg(F.sum("degree").alias("volume"))
-    stays = F.col("option") == F.col("leader")
-    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / F.lit(total_weight) * others_volume
-    return (
-        ties.join(materialize(volumes), "option")
-        .join(nodes, "node")
-        .groupBy("node", "degree", "leader")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
-    )
+    stays = (F.col("leader") == F.col("home")).cast("int")
+    gain = F.col("weight") - F.col("degree") / F.lit(total_weight) * (F.col("volume") - stays * F.col("degree"))
+    # Far less than one unit of weight settles ties: for staying, else by a hash, but never by partitioning.
+    tie_break = (stays + F.xxhash64("leader") / 2.0**64) / 1000
+    return ties.groupBy("node", "degree").agg(F.max_by("leader", gain + tie_break).alias("leader"))
 
 
 def _relabel(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -107,11 +108,16 @@ def _relabel(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links
 
 
-def _final_groups(steps: Sequence[DataFrame]) -> DataFrame:
+def _final_leaders(steps: Sequence[DataFrame]) -> DataFrame:
     """Follow each node's leaders through all steps, from the smallest table back to the largest."""
     leaders = steps[-1]
     for earlier in reversed(steps[:-1]):
         followed = earlier.join(leaders.toDF("leader", "final"), "leader", "left")
         leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    groups = materialize(leaders.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
-    return leaders.join(groups, "leader").drop("leader")
+    return leaders
+
+
+def named_groups(leaders: DataFrame) -> DataFrame:
+    """``node, group_id, group_size`` from ``node, leader``. A group's id is its smallest node."""
+    groups = leaders.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return leaders.join(materialize(groups), "leader").drop("leader")

@@ -7,20 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that ``narrowed`` broadcasts: a few tens of megabytes as a hash table of longs.
+MAX_BROADCAST_KEYS = 1_000_000
 
-def lookup_side(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The distinct rows of ``columns`` with their number of ``copies``, as the "one" side of a many-to-one join.
+
+def lookup_side(rows: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
+    """The distinct rows of ``columns`` with the named aggregates, as the "one" side of a many-to-one join.
 
     Copies collapse before they are shuffled. The columns are grouped as one struct on purpose: a side that is
     already partitioned by the join key is fused with the join, and adaptive execution can then no longer split a
     hot key of the other side over several tasks.
     """
-    return rows.groupBy(F.struct(*columns).alias("row")).agg(F.count("*").alias("copies")).select("row.*", "copies")
+    grouped = rows.groupBy(F.struct(*columns).alias("row"))
+    return grouped.agg(*(value.alias(name) for name, value in aggregates.items())).select("row.*", *aggregates)
 
 
 def key_set(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The distinct values of ``columns``, for a join that only asks whether they exist. See ``lookup_side``."""
-    return lookup_side(rows, *columns).drop("copies")
+    """A ``lookup_side`` without aggregates: just the distinct rows of ``columns``."""
+    return rows.select(F.struct(*columns).alias("row")).distinct().select("row.*")
+
+
+def narrowed(rows: DataFrame, partners: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop at the scan the rows that a later inner join with the (stored) ``partners`` would drop after a shuffle.
+
+    That takes a broadcast, so it is done only if the partners are few; otherwise ``rows`` come back as they are.
+    """
+    if partners.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(partners.select(key)), key, "left_semi")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

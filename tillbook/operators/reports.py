@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import GRAINS, PLAIN_DAY, day_of, period_start
 from tillbook.functions.money import gross, or_zero, percent_change, published
 from tillbook.functions.text import strip_space
-from tillbook.operators.joins import lookup_side
+from tillbook.operators.joins import lookup_side, narrowed
 from tillbook.operators.sales import order_totals, with_time
 from tillbook.session import materialize
 
@@ -60,7 +60,8 @@ def period_summary(requests: DataFrame, orders: DataFrame, items: DataFrame) ->
     """Orders with lines, revenue and unique customers per valid request, once with and once without its end day."""
     asked = _valid(requests).withColumn("end_inclusive", F.explode(F.lit([True, False])))
     asked = materialize(_with_range(asked, F.col("end_inclusive")))
-    totals = _range_totals(asked.select(*_RANGE), orders, items)
+    ranges = asked.select(*_RANGE)
+    totals = _range_totals(ranges, *_within_reach(ranges, orders, items))
     filled = asked.join(totals, _RANGE, "left").withColumns({name: or_zero(name) for name in _FIGURES})
     return filled.select("request_id", "end_inclusive", "total_orders", *published("revenue"), "unique_customers")
 
@@ -75,7 +76,8 @@ def period_top_products(
 ) -> DataFrame:
     """The ``count`` product names with the largest revenue before discounts, per valid request."""
     asked = materialize(_with_range(_valid(requests), F.lit(end_inclusive)))
-    best = _range_best_sellers(asked.select(*_RANGE), orders, items, products, count)
+    ranges = asked.select(*_RANGE)
+    best = _range_best_sellers(ranges, *_within_reach(ranges, orders, items), products, count)
     return asked.join(best, _RANGE).select("request_id", "place", "product_name", *published("gross_revenue"))
 
 
@@ -88,14 +90,14 @@ def period_report(
     """
     asked = materialize(_with_range(_valid(requests), F.lit(end_inclusive)))
     earlier = _with_range(asked, F.lit(end_inclusive), "prev_start", "prev_end").select("request_id", *_RANGE)
-    totals = materialize(_range_totals(asked.select(*_RANGE).union(earlier.select(*_RANGE)), orders, items))
+    ranges = asked.select(*_RANGE).union(earlier.select(*_RANGE))
+    orders, items = _within_reach(ranges, orders, items)
+    totals = materialize(_range_totals(ranges, orders, items))
+    bases = earlier.join(totals, _RANGE).select("request_id", F.col("revenue").alias("prev_revenue"))
     best = _range_best_sellers(asked.select(*_RANGE), orders, items, products, TOP_PRODUCTS)
-    report = (
-        asked.join(totals, _RANGE, "left")
-        .join(_as_list(best, _RANGE), _RANGE, "left")
-        .join(earlier.join(totals, _RANGE).select("request_id", F.col("revenue").alias("prev_revenue")), "request_id", "left")
-    )
-    return _publish(report, ["request_id", "report_type", "start_date", "end_date"], ["prev_start", "prev_end"])
+    report = asked.join(totals, _RANGE, "left").join(_as_list(best, _RANGE), _RANGE, "left")
+    compared = report.join(bases, "request_id", "left")
+    return _publish(compared, ["request_id", "report_type", "start_date", "end_date"], ["prev_start", "prev_end"])
 
 
 def periodic_reports(
@@ -135,23 +137,26 @@ def _with_range(asked: DataFrame, end_inclusive: Column, start: str = "start_dat
     return asked.withColumns({"first_day": F.col(start), "last_day": F.date_sub(end, (~end_inclusive).cast("int"))})
 
 
+def _within_reach(ranges: DataFrame, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders between the earliest and latest day of any range, and lines that include all of theirs.
+
+    The bounds are constants, so they reach the Parquet scan; a short report then shuffles only its own lines.
+    """
+    reach = ranges.agg(F.unix_date(F.min("first_day")), F.unix_date(F.max("last_day")) + 1).first()
+    since, until = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in reach)
+    in_reach = orders.filter((F.col("order_date") >= since) & (F.col("order_date") < until))
+    chosen = materialize(in_reach.select("order_id", "customer_id", "order_date"))
+    return chosen, narrowed(items, chosen, "order_id")
+
+
 def _range_totals(ranges: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    activity = _daily_activity(_within_reach(orders, ranges), items)
-    return _in_ranges(activity, ranges).groupBy(*_RANGE).agg(*_figures(F.col("first_day")))
+    return _in_ranges(_daily_activity(orders, items), ranges).groupBy(*_RANGE).agg(*_figures(F.col("first_day")))
 
 
 def _range_best_sellers(
     ranges: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
-    sales = _daily_product_sales(_within_reach(orders, ranges), items, products)
-    return _best_sellers(_in_ranges(sales, ranges), _RANGE, count)
-
-
-def _within_reach(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The orders between the earliest and latest day of any range, by constant bounds that reach the Parquet scan."""
-    reach = ranges.agg(F.unix_date(F.min("first_day")), F.unix_date(F.max("last_day")) + 1).first()
-    since, until = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in reach)
-    return orders.filter((F.col("order_date") >= since) & (F.col("order_date") < until))
+    return _best_sellers(_in_ranges(_daily_product_sales(orders, items, products), ranges), _RANGE, count)
 
 
 def _in_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ def _figures(first_day: Column) -> list[Column]:
 
 
 def _daily_product_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    order_days = lookup_side(orders, "order_id", day_of("order_date").alias("day"))
+    order_days = lookup_side(orders, "order_id", day_of("order_date").alias("day"), copies=F.count("*"))
     return (
         items.join(order_days, "order_id")
         .groupBy("day", "product_id")

@@ -9,7 +9,7 @@ Windows over something the calendar bounds, such as one row per day, do not need
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -114,36 +114,33 @@ def sliced_window(
         .repartitionByRange("_group", *order_by, "_origin")
         .select(*rows.columns, "_group", F.spark_partition_id().alias("_slice"))
     )
+    ends = sorted(sliced.groupBy("_slice").agg(F.min("_group").alias("low"), F.max("_group").alias("high")).collect())
+    cut_groups = sorted({before.high for before, after in pairwise(ends) if before.high == after.low})
+
     piece = ["_group", "_slice", *partition_by]
     in_slice = Window.partitionBy(*piece).orderBy(*order_by)
-    result = sliced.withColumns({f"_own_{name}": measure.within(in_slice) for name, measure in measures.items()})
-
-    if cut_groups := _cut_groups(sliced):
-        position = F.struct(*order_by)
-        summaries = (
-            sliced.filter(F.col("_group").isin(cut_groups))
-            .groupBy(*piece)
-            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
-        )
-        slices = Window.partitionBy("_group", *partition_by).orderBy("_slice")
-        carried = summaries.select(
-            *piece, *(measure.across(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items())
-        )
+    task_per_slice = sliced.repartitionById(ends[-1]["_slice"] + 1 if ends else 1, "_slice")
+    result = task_per_slice.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
+    if cut_groups:
+        carried = _carried_across_cuts(sliced.filter(F.col("_group").isin(cut_groups)), piece, order_by, measures)
         # Only the first and the last group of a slice can be cut: at most two rows per shuffle partition.
         result = join_groups(result, F.broadcast(carried), piece, "left")
-    else:
-        result = result.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
 
-    merged = [
-        measure.merge(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()
-    ]
-    return result.select(*rows.columns, *merged)
+    def merged(name: str) -> Column:
+        return measures[name].merge(F.col(name), F.col("_carried")[name] if cut_groups else F.lit(None)).alias(name)
 
+    return result.select(*rows.columns, *map(merged, measures))
 
-def _cut_groups(sliced: DataFrame) -> list[int]:
-    """The hashes of the groups that continue from one slice into the next, found from one row per slice."""
-    ends = sorted(sliced.groupBy("_slice").agg(F.min("_group").alias("low"), F.max("_group").alias("high")).collect())
-    return sorted({before.high for before, after in pairwise(ends) if before.high == after.low})
+
+def _carried_across_cuts(
+    cut_rows: DataFrame, piece: Sequence[str], order_by: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Per slice of a cut group, the struct ``_carried`` of what each measure takes over from the other slices."""
+    position = F.struct(*order_by)
+    summaries = cut_rows.groupBy(*piece).agg(*(how.summary(position).alias(name) for name, how in measures.items()))
+    slices = Window.partitionBy(*(key for key in piece if key != "_slice")).orderBy("_slice")
+    carried = F.struct(*(how.across(F.col(name), slices).alias(name) for name, how in measures.items()))
+    return summaries.select(*piece, carried.alias("_carried"))
 
 
 def cumulate_from_top(

@@ -55,20 +55,13 @@ class VersionedTable:
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was at ``version``; with ``keys``, only its rows that have one of those keys."""
         layers = self._layers(version)
+        if keys is not None:
+            return self._newest(layers, keys)
         changes = [write for write in layers if write.kind == _CHANGES]
-
-        def load(writes: Sequence[_Write]) -> DataFrame:
-            rows = self._load(writes)
-            return rows if keys is None else join_groups(rows, keys.select(*self.key), self.key, "left_semi")
-
-        rows = load([write for write in layers if write.kind == _FULL])
-        if changes:
-            changed = load(changes)
-            untouched = join_groups(rows, changed.select(*self.key), self.key, "left_anti")
-            if len(changes) > 1:
-                changed = changed.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
-            rows = untouched.unionByName(changed)
-        return rows.select(*self.columns)
+        if len(changes) in (0, len(layers)):
+            return self._newest(layers)
+        untouched = join_groups(self._newest(layers[-1:]), self._load(changes).select(*self.key), self.key, "left_anti")
+        return untouched.union(self._newest(changes))
 
     def changed_keys(self, since: int) -> DataFrame | None:
         """The keys upserted after version ``since``, or None if the whole table has been replaced since then."""
@@ -110,6 +103,14 @@ class VersionedTable:
                     break
         return layers
 
+    def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._load(writes)
+        if keys is not None:
+            rows = join_groups(rows, keys.select(*self.key), self.key, "left_semi")
+        if len(writes) > 1:
+            rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
+        return rows.select(*self.columns)
+
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             return small_table(self.spark, [], f"{self.schema}, _version int")
