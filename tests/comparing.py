@@ -1,7 +1,8 @@
-"""Comparing a Spark result with the rows that a DuckDB statement gives over the same tables."""
+"""Looking at Spark results: their rows, their plans, and whether they equal what a DuckDB statement gives."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -43,7 +44,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
             raise AssertionError(f"{len(differing)} rows differ, such as (found, wanted): {differing[:3]}")
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that adaptive execution chose."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """No Python per row, no join without a key, and no window over a single partition."""
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(result))
+    assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan_of(result))
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows (or some columns of them) as tuples in ascending order, nulls first."""
-    collected = [tuple(row) for row in result.select(*(columns or result.columns)).collect()]
+    collected = [tuple(row) for row in result.select(*(columns or "*")).collect()]
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])

@@ -9,8 +9,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import shops
+from tests.comparing import assert_scalable
 from tillbook.session import build_session
 from tillbook.sources import files
 
@@ -44,6 +46,22 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def checked_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fails the test if any plan that is checkpointed, written or fetched in it could not run at scale."""
+
+    def checking(action: Callable) -> Callable:
+        def checked(rows: DataFrame):
+            assert_scalable(rows)
+            return action(rows)
+
+        return checked
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, checking(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillbook.model import CSV_LINES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, RAW_SCHEMAS, REQUESTS, UPDATES, Shop
+from tillbook.model import CSV_LINES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, RAW_SCHEMAS, REQUESTS, STATUSES, UPDATES, Shop
 from tillbook.operators.cleaning import repair_tables
 
 AS_OF = datetime(2026, 7, 8)
@@ -86,10 +86,13 @@ ODD_TIMES = [
     *("2025-07-08 00:00:00", "2025-07-07 23:59:59", "2026-03-31 23:59:59", "2026-04-01 00:00:00", "01-03-2027"),
 ]
 ODD_EMAILS = [None, "", "a@b", "a@@b.c", "a@b.", "@b.c", "a@.c", "a@..c", "a b@c.d", "a@b.\n", " X@Y.test ", "x@y.test"]
-ODD_NAMES = [None, "", "  ", "null", " ÉVA  Test ", "éva  test", 'a "b", c\\', "two\nlines\r\n", "#1", "Тест", "x" * 3000]
+ODD_NAMES = [
+    *(None, "", "  ", "null", " ÉVA  Test ", "éva  test"),
+    *('a "b", c\\', "two\nlines\r\n", "#1", "Тест", "x" * 3000),
+]
 ODD_PRODUCT_NAMES = ["", " \t", " mug　", "MUG", "d'ara 3d type_b", "élan  ЗОРВИК", "茶abc", "𐐨𐐨 z", "～"]
 ODD_CATEGORIES = ["Toys", "Toys", "Toys", "toys", "Audio", "", None, "𝒜", "～"]
-ODD_STATUSES = ["DELIVERED", "DELIVERED", "PLACED", "SHIPPED", "CANCELLED", "RETURNED", "delivered", " PLACED", "", None]
+ODD_STATUSES = [*STATUSES, "DELIVERED", "delivered", " PLACED", "", None]
 ODD_REGIONS = ["NORTH", "NORTH", "SOUTH", "north", None]
 ODD_NUMBERS = [
     *("1", "41", "007", "41.0", "41.00", "3.5", "-4", "-0", "+1", "1e3", "", '""', '"12"', " 1", "1.", ".5", "two"),
@@ -136,7 +139,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         price = mostly(pick([100, 2500, 5000]), None, 0, "0.01", "33.33", 30000)
         discount = mostly(pick([0, 0, 50]), None, -5, 100, "100.01", 110, "12.5", "999.99")
         order_id = skewed(order_ids)
-        return line(item_id, order_id, skewed(product_ids[: None if order_id == order_ids[0] else 12]), quantity, price, discount)
+        on_offer = product_ids if order_id == order_ids[0] else product_ids[:12]
+        return line(item_id, order_id, skewed(on_offer), quantity, price, discount)
 
     def some_text_line(line_id: int) -> tuple:
         texts = ['"a, ""b"""', " EAST ", "", '""', "PLACED", '""""']
@@ -160,7 +164,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for key in customer_ids
         ],
         PRODUCTS: [
-            (key, mostly(pick(ODD_PRODUCT_NAMES), None), pick(ODD_CATEGORIES), None, mostly(Decimal(40), None, Decimal(0)))
+            (key, mostly(pick(ODD_PRODUCT_NAMES), None), pick(ODD_CATEGORIES), None, _amount(mostly(40, None, 0)))
             for key in product_ids
         ],
         ORDERS: with_copies([order(1, 3, "2025-05-05 10:00:00"), order(2, 2), *map(some_order, order_ids[2:])]),

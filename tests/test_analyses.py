@@ -71,8 +71,9 @@ def test_risk_begins_one_second_past_the_threshold(spark):
     start = "2026-01-01 00:00:00"
     placed = [(1, start), (2, start), (2, "2026-01-31 00:00:00"), (3, start), (3, "2026-01-31 00:00:01")]
     orders = shops.shop(spark, orders=[order(key, *facts) for key, facts in enumerate(placed)]).orders
-    assert by_key(customer_habits.order_gap_risk(orders), "customer_id", "risk_flag") == ["Normal"] * 3 + ["At Risk"] * 2
-    assert set(by_key(customer_habits.order_gap_risk(orders, threshold_days=31), "customer_id", "risk_flag")) == {"Normal"}
+    usual, lenient = (customer_habits.order_gap_risk(orders, days) for days in (30, 31))
+    assert by_key(usual, "customer_id", "risk_flag") == ["Normal"] * 3 + ["At Risk"] * 2
+    assert by_key(lenient, "customer_id", "risk_flag") == ["Normal"] * 5
 
 
 def test_the_medium_tier_includes_both_bounds(spark):
@@ -115,10 +116,11 @@ def test_within_one_order_the_smallest_product_stands_for_both_ends(spark):
 
 
 def test_retention_counts_calendar_months_and_non_buyers(spark):
+    days = ["05-01-2026", "01-02-2026", "02-02-2026", "01-05-2026"]
     shop = shops.shop(
         spark,
         customers=[customer(key, registered=date(2026, 1, 31)) for key in (1, 2, 3)],
-        orders=[order(key, time=day) for key, day in enumerate(["05-01-2026", "01-02-2026", "02-02-2026", "01-05-2026"])],
+        orders=[order(key, time=day) for key, day in enumerate(days)],
     )
     expected = [("2026-01", 0, 1, 3, 33.33), ("2026-01", 1, 1, 3, 33.33)]
     assert rows(retention.cohort_retention(shop.customers, shop.orders)) == expected
@@ -126,7 +128,8 @@ def test_retention_counts_calendar_months_and_non_buyers(spark):
 
 def test_the_previous_period_has_equally_many_days(spark):
     requests = shops.table(spark, REQUESTS, [(1, "monthly", "2026-03-01", "2026-03-31")])
-    assert rows(reports.previous_periods(requests), "prev_start", "prev_end") == [(date(2026, 1, 29), date(2026, 2, 28))]
+    previous = reports.previous_periods(requests)
+    assert rows(previous, "prev_start", "prev_end") == [(date(2026, 1, 29), date(2026, 2, 28))]
 
 
 @pytest.mark.parametrize(

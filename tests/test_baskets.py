@@ -62,7 +62,7 @@ def test_a_giant_order_is_ranked_without_being_paired(spark):
 def test_the_pairs_of_one_wide_basket_are_made_by_many_tasks(spark):
     shop = shops.basket_shop(spark, [range(2000)])
     members = order_baskets(shop.orders, shop.items).wide
-    per_task = [task["count"] for task in tiled_pairs(members, members).groupBy(F.spark_partition_id()).count().collect()]
+    per_task = [pairs for _, pairs in rows(tiled_pairs(members, members).groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 2000**2
     assert max(per_task) < sum(per_task) / 3
 
@@ -84,13 +84,13 @@ def test_a_frequent_pair_of_slow_sellers_is_not_missed(spark):
 
 
 @pytest.mark.parametrize("delivery", ["medium_dir", "odd_dir", "empty_dir"])
-def test_the_most_frequent_pairs_keep_their_bound(spark, request, delivery):
+def test_no_pair_left_out_beats_the_most_frequent(spark, request, delivery):
     folder = request.getfixturevalue(delivery)
     exact = set(sql_rows(folder, queries.PRODUCT_PAIRS_SQL))
     found = set(rows(approx_frequent_pairs(spark, folder)))
     assert found <= exact and len(found) == min(100, len(exact))
     lowest = min((count for *_, count in found), default=0)
-    assert all(count <= 1.25 * lowest for *_, count in exact - found)
+    assert all(count <= lowest for *_, count in exact - found)
 
 
 @pytest.mark.parametrize("delivery", ["medium_dir", "odd_dir"])

@@ -135,5 +135,6 @@ def test_exports_are_sorted_across_their_files(spark, as_if_large, tables, tmp_p
 def test_each_request_is_either_answered_or_rejected(spark, small_dir, tables):
     requests = Delivery(spark, small_dir).requests
     answers = reporting.answer_requests(spark, tables, requests)
-    assert sorted(rows(answers.reports, "request_id") + rows(answers.rejected, "request_id")) == rows(requests, "request_id")
+    answered, rejected = (rows(part, "request_id") for part in answers)
+    assert sorted(answered + rejected) == rows(requests, "request_id")
     assert set(rows(answers.rejected, "outcome")) <= {("bad_type",), ("bad_date",), ("reversed",)}

@@ -129,7 +129,8 @@ def test_failure_outcomes_on_odd_rows(spark, odd_dir):
     plausible = models.predict_failed_orders(spark, odd_dir).filter("failure_probability BETWEEN 0 AND 1")
     outcomes = f"""
         SELECT order_id, status <> 'DELIVERED' AS failed FROM {sql.DISTINCT_ORDERS}
-        WHERE status IN ('DELIVERED', 'CANCELLED', 'RETURNED') AND year(order_date) = 2026 AND order_date < {sql.AS_OF}"""
+        WHERE status IN ('DELIVERED', 'CANCELLED', 'RETURNED')
+            AND year(order_date) = 2026 AND order_date < {sql.AS_OF}"""
     assert_matches_sql(plausible.drop("failure_probability"), odd_dir, outcomes)
 
 

@@ -25,7 +25,8 @@ def test_cleaning_twice_changes_nothing(spark, odd_dir):
 
 def test_an_empty_text_key_counts_as_missing(spark):
     keys = small_table(spark, [("7",), ("",), (None,)], "customer_id string")
-    assert rows(cleaning.flag_missing_keys(keys, "customer_id", "missing")) == [(None, True), (None, True), ("7", False)]
+    flagged = cleaning.flag_missing_keys(keys, "customer_id", "missing")
+    assert rows(flagged) == [(None, True), (None, True), ("7", False)]
 
 
 def test_a_line_without_its_order_is_an_orphan(spark):

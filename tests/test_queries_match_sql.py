@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tillbook import queries
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+MODULES = [importlib.import_module(f"tillbook.queries.{name}") for _, name, _ in pkgutil.iter_modules(queries.__path__)]
 
 STATED_QUERIES = [
     pytest.param(function, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -28,7 +28,7 @@ def test_on_a_typical_delivery(spark, small_dir, query, statement):
 
 
 @each_query
-def test_on_odd_and_skewed_rows(spark, as_if_large, odd_dir, query, statement):
+def test_on_odd_and_skewed_rows(spark, as_if_large, checked_plans, odd_dir, query, statement):
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
 
 

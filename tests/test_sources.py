@@ -20,7 +20,7 @@ from tillbook.queries.cleaning import read_orders_csv
 from tillbook.session import small_table
 from tillbook.sources.csv_files import read_csv_table, write_csv_table
 from tillbook.sources.csv_text import parse_item_lines, parse_order_lines
-from tillbook.sources.parquet import query_tables, store_tables
+from tillbook.sources.parquet import query_tables, store, store_tables
 from tillbook.sources.versioned import VersionedTable
 
 
@@ -41,7 +41,18 @@ def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
 def test_an_empty_table_keeps_its_header(spark, tmp_path):
     write_csv_table(shops.table(spark, ORDERS, [order(1)]), str(tmp_path))
     write_csv_table(shops.table(spark, ORDERS, []), str(tmp_path))
-    assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["order_id,customer_id,order_date,status,region_code\n"]
+    (part,) = tmp_path.glob("*.csv")
+    assert part.read_text() == "order_id,customer_id,order_date,status,region_code\n"
+
+
+@pytest.mark.parametrize("write", [write_csv_table, store])
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
 
 
 def test_a_file_from_another_tool_may_have_float_ids_and_windows_line_ends(spark, tmp_path):

@@ -117,7 +117,8 @@ def test_an_alert_is_raised_when_overdue_and_withdrawn_when_the_order_comes(spar
     job = OrphanAlerts(spark, root, patience=timedelta(hours=2))
 
     def at(hour, orders, lines):
-        return with_arrival_time(arrive(ORDERS, *orders, hour=hour)), with_arrival_time(arrive(ITEMS, *lines, hour=hour))
+        streams = arrive(ORDERS, *orders, hour=hour), arrive(ITEMS, *lines, hour=hour)
+        return [with_arrival_time(stream) for stream in streams]
 
     job.catch_up(*at(0, [order(1)], [line(1, 1), line(2, 2), line(3, 3), line(4, None)]))
     job.catch_up(*at(2, [order(2)], [line(3, 3)]))

@@ -57,11 +57,9 @@ def _clues() -> Column:
 
 def category_quality(predictions: DataFrame) -> DataFrame:
     """The leave-one-out accuracy on labelled products, beside that of always guessing the commonest category."""
-    per_category = (
-        predictions.dropna(subset=["category"])
-        .groupBy("category")
-        .agg(F.count("*").alias("products"), F.count_if(F.col("predicted_category") == F.col("category")).alias("right"))
-    )
+    right = F.count_if(F.col("predicted_category") == F.col("category")).alias("right")
+    labelled = predictions.dropna(subset=["category"])
+    per_category = labelled.groupBy("category").agg(F.count("*").alias("products"), right)
     return per_category.agg(
         F.sum("products").alias("labelled_products"),
         (F.sum("right") / F.sum("products")).alias("accuracy"),

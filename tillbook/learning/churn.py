@@ -26,9 +26,8 @@ def predict_churn(orders: DataFrame, customers: DataFrame, cutoff: date, horizon
     """
     days_back = {horizon_days, max(horizon_days, _YEAR_DAYS)}
     cutoffs = [cutoff, *(cutoff - timedelta(days=days) for days in days_back)]
-    snapshots = materialize(
-        _snapshots(orders, cutoffs, horizon_days).join(customers.select("customer_id", "customer_type"), "customer_id", "left")
-    )
+    accounts = customers.select("customer_id", "customer_type")
+    snapshots = materialize(_snapshots(orders, cutoffs, horizon_days).join(accounts, "customer_id", "left"))
     probability = fit_probability(snapshots.filter(F.col("cutoff") < cutoff), _features(), "churned")
     return snapshots.filter(F.col("cutoff") == cutoff).select(
         "customer_id", "recency_days", "churned", probability.alias("churn_probability")

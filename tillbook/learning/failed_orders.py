@@ -61,9 +61,8 @@ def failure_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _record(training: DataFrame, group: str) -> DataFrame:
-    return materialize(
-        training.groupBy(group).agg(F.count("*").alias(f"{group}_orders"), F.count_if("failed").alias(f"{group}_failures"))
-    )
+    tallies = F.count("*").alias(f"{group}_orders"), F.count_if("failed").alias(f"{group}_failures")
+    return materialize(training.groupBy(group).agg(*tallies))
 
 
 def _rate(group: str, wider_rate: Column, own_orders: Column | int = 0, own_failures: Column | int = 0) -> Column:

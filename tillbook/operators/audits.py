@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import ORDER_TIME_LAYOUTS, day_of, parse_time
@@ -74,12 +74,15 @@ def order_date_layouts(raw_orders: DataFrame) -> DataFrame:
 def cleaning_review(shop: Shop) -> DataFrame:
     """One row per row of the four cleaned tables, with what cleaning may have changed in it (``order_date``,
     ``product_name``) and the ``issue`` under which the issue report counts it, if any."""
-    lines = with_order_found(shop.items, shop.orders)
+
+    def issue(name: str, test: Column) -> Column:
+        return F.when(test, name).alias("issue")
+
     reviewed = Shop(
-        shop.customers.select("customer_id", F.when(~is_valid_email(F.col("email")), "invalid_email").alias("issue")),
+        shop.customers.select("customer_id", issue("invalid_email", ~is_valid_email(F.col("email")))),
         shop.products.select("product_id", "product_name"),
-        shop.orders.select("order_id", "order_date", F.when(F.isnull("customer_id"), "missing_customer").alias("issue")),
-        lines.select("item_id", F.when(~F.col("order_found"), "orphan_item").alias("issue")),
+        shop.orders.select("order_id", "order_date", issue("missing_customer", F.col("customer_id").isNull())),
+        with_order_found(shop.items, shop.orders).select("item_id", issue("orphan_item", ~F.col("order_found"))),
     )
     labelled = [
         rows.withColumnRenamed(rows.columns[0], "row_id").withColumn("table_name", F.lit(table))
@@ -129,7 +132,7 @@ def price_outlier_lines(items: DataFrame, factor: int = 3, min_lines: int = 5) -
 
     price, median = F.col("unit_price"), F.col("median_price")
     outliers = priced.join(medians, "product_id").filter((price > median * factor) | (price * factor < median))
-    return outliers.select(*priced.columns, *published("median_price")).distinct()
+    return key_set(outliers, *priced.columns, *published("median_price"))
 
 
 def discount_policy_revenue(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Grouping the nodes of a large undirected graph, by joins and aggregations alone.
 
-Both methods merge nodes into leaders, shrink the graph to those leaders and repeat. No node's neighbours are ever
-gathered in one place, and each step is checkpointed.
+Both methods give each node a leader and improve on that step by step. No node's neighbours are ever gathered in one
+place, and each step is checkpointed.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, group_id, group_size`` for the ends of two-column links. A group's id is its smallest node.
 
-    In each step every node follows the first of its neighbourhood in a fresh pseudo-random order, which shrinks any
-    graph geometrically, long chains included (randomised contraction; Bögeholz, Brand and Todor 2020).
+    In each step every node follows the first of its neighbourhood in a changing pseudo-random order, which shrinks
+    any graph geometrically, long chains included (randomised contraction; Bögeholz, Brand and Todor 2020).
     """
     links = materialize(links.toDF("node", "other"))
     steps: list[DataFrame] = []
@@ -42,28 +42,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _turn(node: str, step: int) -> Column:
-    """A node's place in a step's order. The first step goes by id, which settles a star around its smallest node."""
-    return F.xxhash64(F.lit(step), node) if step else F.col(node)
+    """A node's place in a step's order, which begins as that of the ids.
+
+    An order lasts three steps: a hub carries the earliest label around, so it then absorbs all of its neighbours.
+    """
+    return F.xxhash64(F.lit(step // 3), node) if step >= 3 else F.col(node)
 
 
-def modularity_communities(links: DataFrame, backbone: Column, levels: int = 2, passes: int = 2) -> DataFrame:
-    """``node, leader`` for links with a whole ``weight``. The nodes of one leader are linked more densely than by chance.
+def modularity_communities(links: DataFrame, backbone: Column, passes: int = 4) -> DataFrame:
+    """``node, leader`` for links with a whole ``weight``. A leader's nodes are linked more densely than by chance.
 
-    This is the Louvain method (Blondel and others 2008). In each of ``passes`` passes every node may move to the
-    neighbouring community that raises modularity most; the communities then become the nodes of the next level.
-    Most links of a large network are chance meetings, so the levels run on the ``backbone`` links alone. A last pass
-    over all links then places the remaining nodes and corrects the others.
+    In each pass every node may move to the neighbouring community that raises modularity most. This is the first
+    phase of the Louvain method (Blondel and others 2008); its second, which merges whole communities, is left out
+    because it lumps small ones together on the strength of chance links. Such links are also most of a large
+    network, so ``passes`` passes run on the ``backbone`` links alone. One more over all links then places the
+    remaining nodes and corrects the others.
     """
-    links = materialize(links)
-    all_edges = both_ways(links).select("node", "other", "weight")
-    edges = materialize(both_ways(links.filter(backbone)).select("node", "other", "weight"))
-    found: list[DataFrame] = []
-    for _ in range(levels):
-        if found:
-            merged = _relabel(edges, found[-1]).groupBy("node", "other")
-            edges = materialize(merged.agg(F.sum("weight").alias("weight")))
-        found.append(_move_nodes(edges, passes))
-    return _move_nodes(all_edges, 1, start=_final_leaders(found))
+    edges = both_ways(materialize(links))
+    strong_edges = materialize(edges.filter(backbone).select("node", "other", "weight"))
+    return _move_nodes(edges, 1, start=_move_nodes(strong_edges, passes))
 
 
 def _move_nodes(edges: DataFrame, passes: int, start: DataFrame | None = None) -> DataFrame:

@@ -47,6 +47,6 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows that are about to multiply over all shuffle partitions.
 
-    Adaptive execution would judge them by their present size and leave the whole expansion to a few tasks.
+    Adaptive execution would go by their present size and leave the whole expansion to a few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -51,9 +51,8 @@ def previous_periods(requests: DataFrame) -> DataFrame:
         "prev_start": F.date_sub(start, F.datediff(end, start) + 1),
         "prev_end": F.date_sub(start, 1),
     }
-    return typed.withColumn("outcome", outcome).select(
-        "request_id", "outcome", *(F.when(F.col("outcome") == "ok", value).alias(name) for name, value in answers.items())
-    )
+    if_valid = [F.when(F.col("outcome") == "ok", value).alias(name) for name, value in answers.items()]
+    return typed.withColumn("outcome", outcome).select("request_id", "outcome", *if_valid)
 
 
 def period_summary(requests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -115,7 +114,8 @@ def periodic_reports(
     totals = in_periods(_daily_activity(dated, items)).groupBy(*_PERIOD).agg(*_figures(F.col("period_start")))
     best = _best_sellers(in_periods(_daily_product_sales(dated, items, products)), _PERIOD, TOP_PRODUCTS)
     calendar = Window.partitionBy("grain").orderBy("period_start")
-    follows_directly = F.lag("period_start").over(calendar) == period_start(F.col("grain"), F.date_sub("period_start", 1))
+    period_before = period_start(F.col("grain"), F.date_sub("period_start", 1))
+    follows_directly = F.lag("period_start").over(calendar) == period_before
     compared = totals.withColumn("prev_revenue", F.when(follows_directly, F.lag("revenue").over(calendar)))
     return _publish(compared.join(_as_list(best, _PERIOD), _PERIOD, "left"), _PERIOD, [])
 

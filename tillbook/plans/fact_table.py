@@ -31,5 +31,4 @@ def reload_sales_month(shop: Shop, path: str, month: str | None) -> None:
     if month is not None:
         month = datetime.strptime(month, "%Y-%m").date().isoformat()[:-3]
     in_month = F.col("order_month").isNull() if month is None else F.col("order_month") == month
-    facts = sales_facts(shop).filter(in_month).drop("order_month")
-    facts.write.parquet(f"{path}/order_month={month or _NO_MONTH}", mode="overwrite")
+    store(sales_facts(shop).filter(in_month).drop("order_month"), f"{path}/order_month={month or _NO_MONTH}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of
 from tillbook.functions.money import AMOUNT, or_zero, published
+from tillbook.operators.joins import narrowed
 from tillbook.operators.order_versions import first_versions, newest_updates, superseding
 from tillbook.operators.sales import distinct_line_totals
 from tillbook.plans.summaries import refresh_summary
@@ -76,7 +77,7 @@ class DailyRevenue:
         """Apply raw updates, rewriting only the groups that their orders leave or enter."""
         with cached(newest_updates(updates)) as newest:
             winners = superseding(newest, self.ledger.read(keys=newest))
-            self.ledger.upsert(_valued(winners, items.join(newest, "order_id", "left_semi")))
+            self.ledger.upsert(_valued(winners, narrowed(items, newest, "order_id")))
         refresh_summary(self.summary, self.ledger, _daily_contribution)
 
     def read(self) -> DataFrame:

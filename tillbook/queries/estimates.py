@@ -36,6 +36,6 @@ def approx_customer_quartiles(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the hundred product pairs most often bought together, found without counting every pair."""
+    """The hundred product pairs most often bought together, found without counting every pair."""
     tables = Delivery(spark, data_dir)
-    return most_frequent_pairs(tables.orders, tables.items)
+    return most_frequent_pairs(tables.orders, tables.items).withColumnRenamed("together", "estimated_count")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_SPARK_OUTPUT = re.compile(r"part-.+|\w+=.*|_temporary")
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +31,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is free or holds a table that Spark wrote, finished or not.
+
+    Writing a table replaces its folder, and a mistyped path must not cost anyone their other files.
+    """
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_names(spark, path):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"Will not replace {path}: {name} is not part of an earlier table")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one short UTF-8 file, replacing an earlier one."""
     file_system, hadoop_path = _locate(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import CLEAN_SCHEMAS, RAW_SCHEMAS, Shop
 from tillbook.session import run_together
+from tillbook.sources import files
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,6 +21,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -115,7 +115,8 @@ class VersionedTable:
         if not writes:
             return small_table(self.spark, [], f"{self.schema}, _version int")
         reader = self.spark.read.schema(self.schema)
-        return reduce(DataFrame.union, (reader.parquet(w.path).withColumn("_version", F.lit(w.version)) for w in writes))
+        folders = [reader.parquet(write.path).withColumn("_version", F.lit(write.version)) for write in writes]
+        return reduce(DataFrame.union, folders)
 
     def _next_version(self, wanted: int | None) -> int:
         current = self.version()
