@@ -44,9 +44,10 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows that are about to multiply over all shuffle partitions.
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+    """Distribute rows that are about to multiply over all shuffle partitions, or ``at_most`` that many.
 
     Adaptive execution would go by their present size and leave the whole expansion to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(available, at_most or available), *keys)

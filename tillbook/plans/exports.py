@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillbook.model import Shop
 from tillbook.operators import affinity, customer_habits, customer_value, products, retention, revenue
-from tillbook.session import run_together, small_table
+from tillbook.operators.sales import order_totals, product_totals
+from tillbook.session import persisted, run_together, small_table
 from tillbook.sources.csv_files import read_csv_table, write_csv_table
 from tillbook.sources.parquet import open_tables
 
@@ -101,5 +102,7 @@ def export_analyses(
             logger.exception("The analysis %s failed", analysis.name)
             return analysis.number, analysis.name, None, f"{type(error).__name__}: {error}"
 
-    outcomes = run_together(spark, [partial(export, analysis) for analysis in analyses], at_once=8)
+    # Ten of the sixteen start from one of these two, which are thus computed once and only if one is asked for.
+    with persisted(order_totals(shop.orders, shop.items)), persisted(product_totals(shop.items)):
+        outcomes = run_together(spark, [partial(export, analysis) for analysis in analyses], at_once=8)
     return small_table(spark, outcomes, OUTCOME_COLUMNS)

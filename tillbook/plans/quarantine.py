@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import ITEMS, RAW_SCHEMAS, Shop
-from tillbook.operators.quality import STRICT, Policy, apply_quality_policy, with_order_found
+from tillbook.operators.joins import key_set
+from tillbook.operators.quality import STRICT, Policy, apply_quality_policy, orphan_rows
+from tillbook.operators.sales import count_copies
 from tillbook.session import cached, materialize, run_together
 from tillbook.sources.parquet import store
 from tillbook.sources.versioned import VersionedTable
@@ -48,10 +50,9 @@ class OrphanQuarantine:
 
     def load(self, items: DataFrame, orders: DataFrame) -> None:
         """Start again from an extract: accept the lines whose order is in it, and hold the rest."""
-        with cached(with_order_found(items.distinct(), orders)) as lines:
-            accepted = lines.filter("order_found").withColumn("released_at", F.lit(None).cast("timestamp_ntz"))
-            self.accepted.replace(accepted)
-            self.held.replace(lines.filter(~F.col("order_found")))
+        self.held.replace(key_set(orphan_rows(items, orders, "order_id"), *items.columns))
+        accepted = count_copies(items, "item_id").join(self.held.read(), "item_id", "left_anti")
+        self.accepted.replace(accepted.withColumn("released_at", F.lit(None).cast("timestamp_ntz")))
 
     def release(self, updates: DataFrame) -> None:
         """Move the held lines whose order is among the updates to the accepted table, noting when it first came.

@@ -14,7 +14,7 @@ from tillbook.queries.delivery import Delivery
 from tillbook.session import run_together, work_folder
 from tillbook.sources.csv_files import read_csv_table, write_csv_table
 from tillbook.sources.csv_text import parse_item_lines, parse_order_lines
-from tillbook.sources.parquet import store, store_tables
+from tillbook.sources.parquet import store, write_raw_tables
 
 CLEAN_ORDERS_SQL = f"SELECT *, customer_id IS NULL AS customer_missing FROM {sql.TIMED_ORDERS}"
 
@@ -73,9 +73,9 @@ INJECT_DEFECTS_SQL = f"""
 
 
 def inject_defects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a copy of the four tables with seven known defects in it, and return the log of the changes."""
+    """Deliver the four tables again with seven known defects in them, and return the log of the changes."""
     raw = Delivery(spark, data_dir).raw_shop
-    store_tables(defects.inject_defects(raw), out or work_folder(spark, "dirtied"))
+    write_raw_tables(defects.inject_defects(raw), out or work_folder(spark, "dirtied"))
     return defects.defect_log(raw)
 
 

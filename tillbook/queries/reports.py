@@ -66,13 +66,17 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.period_summary(tables.requests, tables.orders, tables.items)
 
 
-PERIOD_TOP_PRODUCTS_SQL = f"""
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id {_BEST_FIRST}))::INTEGER AS place, product_name,
-           {sql.double(_GROSS)} AS gross_revenue
-    FROM {sql.SALES} JOIN {sql.TIDY_PRODUCTS} USING (product_id)
-    JOIN {_VALID_REQUESTS} ON order_date::DATE BETWEEN start_date AND end_date
-    GROUP BY request_id, product_name QUALIFY place <= 3
-"""
+def _top_products_sql(days_left_out: int) -> str:
+    return f"""
+        SELECT request_id, (row_number() OVER (PARTITION BY request_id {_BEST_FIRST}))::INTEGER AS place, product_name,
+               {sql.double(_GROSS)} AS gross_revenue
+        FROM {sql.SALES} JOIN {sql.TIDY_PRODUCTS} USING (product_id)
+        JOIN {_VALID_REQUESTS} ON order_date::DATE BETWEEN start_date AND end_date - {days_left_out}
+        GROUP BY request_id, product_name QUALIFY place <= 3
+    """
+
+
+PERIOD_TOP_PRODUCTS_SQL = _top_products_sql(days_left_out=0)
 
 
 def period_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,19 +85,25 @@ def period_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.period_top_products(tables.requests, tables.orders, tables.items, tables.products)
 
 
-PERIOD_REPORT_JOB_SQL = f"""
-    WITH asked AS (
-        SELECT request_id, report_type, prev_start, prev_end, {_FIGURES}
-        FROM {_VALID_REQUESTS} LEFT JOIN {sql.SALES} ON order_date::DATE BETWEEN start_date AND end_date GROUP BY ALL
-    ), earlier AS (
-        SELECT request_id, sum(net) AS base
-        FROM {_VALID_REQUESTS} JOIN {sql.SALES} ON order_date::DATE BETWEEN prev_start AND prev_end GROUP BY ALL
-    ), best AS (
-        SELECT request_id, {_TOP_THREE} FROM ({PERIOD_TOP_PRODUCTS_SQL}) GROUP BY ALL
-    )
-    SELECT request_id, report_type, {_REPORT}, prev_start, prev_end, {_COMPARISON}
-    FROM asked LEFT JOIN earlier USING (request_id) LEFT JOIN best USING (request_id)
-"""
+def _report_sql(days_left_out: int) -> str:
+    return f"""
+        WITH asked AS (
+            SELECT request_id, report_type, prev_start, prev_end, {_FIGURES}
+            FROM {_VALID_REQUESTS}
+            LEFT JOIN {sql.SALES} ON order_date::DATE BETWEEN start_date AND end_date - {days_left_out} GROUP BY ALL
+        ), earlier AS (
+            SELECT request_id, sum(net) AS base
+            FROM {_VALID_REQUESTS}
+            JOIN {sql.SALES} ON order_date::DATE BETWEEN prev_start AND prev_end - {days_left_out} GROUP BY ALL
+        ), best AS (
+            SELECT request_id, {_TOP_THREE} FROM ({_top_products_sql(days_left_out)}) GROUP BY ALL
+        )
+        SELECT request_id, report_type, {_REPORT}, prev_start, prev_end, {_COMPARISON}
+        FROM asked LEFT JOIN earlier USING (request_id) LEFT JOIN best USING (request_id)
+    """
+
+
+PERIOD_REPORT_JOB_SQL = _report_sql(days_left_out=0)
 
 
 def period_report_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -107,6 +117,17 @@ def period_report_job(spark: SparkSession, data_dir: str, out: str | None = None
     return reports.flatten_report(answers.reports).drop("start_date", "end_date")
 
 
+PERIOD_REPORT_WITHOUT_END_DAY_SQL = _report_sql(days_left_out=1)
+
+
+def period_report_without_end_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report for every valid request with each range ending as its end day begins, to match figures that were
+    made by comparing order times with bare dates."""
+    tables = Delivery(spark, data_dir)
+    report = reports.period_report(tables.requests, tables.orders, tables.items, tables.products, end_inclusive=False)
+    return reports.flatten_report(report).drop("start_date", "end_date")
+
+
 PERIODIC_REPORTS_SQL = f"""
     WITH sales AS (
         SELECT *, unnest(['daily', 'weekly', 'monthly']) AS grain,

@@ -85,10 +85,27 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[None]:
+    """For the length of a block, every plan that contains ``rows`` shares one computation of them.
+
+    A cache that the caller made is left alone.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the length of a block, in which joins know their measured size."""
-    with _persisted(rows):
+    with persisted(rows):
         rows.count()
         yield rows
 
@@ -100,24 +117,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later joins therefore broadcast it only if it really is small, and shuffle it otherwise.
     """
     shared_folder(rows.sparkSession)
-    with _persisted(rows):
+    with persisted(rows):
         return rows.select("*").checkpoint()
 
 
-@contextmanager
-def _persisted(rows: DataFrame) -> Iterator[None]:
-    """Mark ``rows`` for caching for the length of a block. A cache that the caller made is left alone."""
-    if rows.storageLevel != StorageLevel.NONE:
-        yield
-        return
-    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
-        rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -26,9 +26,20 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_raw_tables(raw: Shop, folder: str) -> None:
+    """Write four raw tables as a delivery that ``read_raw_table`` can read."""
+    writes = [partial(store, rows, f"{folder}/{name}.parquet") for name, rows in raw.by_name().items()]
+    run_together(raw.orders.sparkSession, writes)
+
+
 def store_tables(shop: Shop, root: str) -> Shop:
-    """Create or replace the four tables under ``root`` and return them as read back."""
-    writes = [partial(store, rows, f"{root}/{name}") for name, rows in shop.by_name().items()]
+    """Create or replace the four cleaned tables under ``root`` and return them as read back.
+
+    Each file of orders covers one stretch of time, so a filter on ``order_date`` skips the other files by their
+    statistics. Unlike folders per month, that needs no extra column in a caller's SQL.
+    """
+    by_time = shop._replace(orders=shop.orders.repartitionByRange("order_date", "order_id", F.spark_partition_id()))
+    writes = [partial(store, rows, f"{root}/{name}") for name, rows in by_time.by_name().items()]
     return Shop(*run_together(shop.orders.sparkSession, writes))
 
 

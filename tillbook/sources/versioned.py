@@ -106,7 +106,10 @@ class VersionedTable:
     def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
         rows = self._load(writes)
         if keys is not None:
-            rows = join_groups(rows, keys.select(*self.key), self.key, "left_semi")
+            # Files are sorted by key, so the bounds let Parquet skip most of a table whose recent rows are wanted.
+            leading = F.col(self.key[0])
+            in_bounds = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
+            rows = join_groups(rows.filter(in_bounds), keys.select(*self.key), self.key, "left_semi")
         if len(writes) > 1:
             rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
         return rows.select(*self.columns)
@@ -126,5 +129,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.root}/{version:010d}-{kind}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(path, mode="overwrite")
+        rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key).write.parquet(path, mode="overwrite")
         files.write_text(self.spark, f"{path}/{_FINISHED}", "")

@@ -20,6 +20,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -61,13 +62,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, *inputs: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on the inputs that ``writer`` takes. With ``every`` (such as ``"1 minute"``) the job keeps running;
-        without, it works off what has arrived and stops."""
+    def start(self, *inputs: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start on the inputs that ``writer`` takes.
+
+        With ``every`` (such as ``"1 minute"``) the job keeps running; without, it works off what has arrived and
+        stops. Its state is split into ``partitions`` parts, by default the session's shuffle partitions. The first
+        start fixes that number for good.
+        """
         writer = self.writer(*inputs).option("checkpointLocation", f"{self.root}/checkpoint")
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        settings = _STREAM_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+        with session_settings(self.spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, *inputs: DataFrame) -> None:
+    def catch_up(self, *inputs: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, and wait until that is done."""
-        self.start(*inputs).awaitTermination()
+        self.start(*inputs, partitions=partitions).awaitTermination()
