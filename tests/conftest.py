@@ -16,6 +16,15 @@ from tests.comparing import assert_scalable
 from tillbook.session import build_session
 from tillbook.sources import files
 
+# Thousands of tiny jobs never repay the optimising compiler, nor descriptions of their plans.
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Small tables behave like large ones under these settings: joins shuffle, and groups are cut into several slices.
 # The zone has daylight-saving gaps, which must not move any order time.
 LARGE_TABLE_SETTINGS = {
@@ -28,10 +37,7 @@ LARGE_TABLE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -28,6 +28,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster)
 
 
+def test_materialized_rows_outlive_their_source_and_every_cache(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path), mode="overwrite")
+    stored = materialize(spark.read.parquet(str(tmp_path)))
+    spark.range(1).write.parquet(str(tmp_path), mode="overwrite")
+    spark.catalog.clearCache()
+    assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 3, 4]
+    assert b"ReliableCheckpointRDD" in stored.rdd.toDebugString()
+
+
 def test_materializing_leaves_caches_as_it_found_them(spark):
     plain, kept = spark.range(5), spark.range(6).cache()
     assert (materialize(plain).count(), materialize(kept).count()) == (5, 6)

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """The size of a file, or the mean size of the files under a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    content = file_system.getContentSummary(hadoop_path)
+    return content.getLength() / max(content.getFileCount(), 1)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` unless ``path`` is free or holds a table that Spark wrote, finished or not.
 
