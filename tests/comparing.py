@@ -3,15 +3,39 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import RAW_SCHEMAS
 
+# Small tables behave like large ones under these settings: joins shuffle, and groups are cut into several slices.
+# The zone has daylight-saving gaps, which must not move any order time.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+@contextmanager
+def like_large_tables(spark: SparkSession) -> Iterator[None]:
+    """A block under the settings above."""
+    earlier = {name: spark.conf.get(name) for name in LARGE_TABLE_SETTINGS}
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the tables of a delivery."""

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.comparing import rows, sql_rows
+from tests.comparing import like_large_tables, rows, sql_rows
 from tillbook.operators import affinity, network
 from tillbook.operators.baskets import count_all_pairs, count_strong_pairs, order_baskets, tiled_pairs
 from tillbook.queries import affinity as queries
@@ -127,6 +127,14 @@ def test_communities_are_found_despite_a_best_seller_and_a_bulk_order(spark):
     assert all(size == sizes[community] and community <= product for product, community, size in found)
 
 
+def test_every_linked_product_gets_one_community_however_rows_are_partitioned(spark, odd_dir):
+    found = rows(queries.product_communities(spark, odd_dir))
+    linked = {end for *ends, _ in sql_rows(odd_dir, queries.PRODUCT_PAIRS_SQL) for end in ends}
+    assert [product for product, *_ in found] == sorted(linked)
+    with like_large_tables(spark):
+        assert rows(queries.product_communities(spark, odd_dir)) == found
+
+
 def test_communities_are_compared_with_the_catalogue(spark):
     catalogue = [shops.product(key, category=name) for key, name in enumerate(["Toys", "Toys", "Audio", None, None])]
     communities = [(0, 0, 4), (1, 0, 4), (2, 0, 4), (3, 0, 4), (4, 4, 2), (99, 4, 2)]

@@ -13,7 +13,7 @@ from tests import shops
 from tests.comparing import assert_matches_sql, rows, sql_rows
 from tests.shops import product
 from tillbook.functions.dates import time_literal
-from tillbook.learning import categories, churn, failed_orders, forecast, recommendations
+from tillbook.learning import categories, churn, failed_orders, forecast, recommendations, segments
 from tillbook.learning.probability import probability_quality
 from tillbook.queries import models
 from tillbook.queries import sql_terms as sql
@@ -114,6 +114,13 @@ def test_segments_are_compact_and_reported(learn):
     assert list(centres[:, 2]) == sorted(centres[:, 2], reverse=True)
 
 
+@pytest.mark.parametrize(("baskets", "expected"), [([[1]], [0]), ([[1], [1], [1, 2]], [1, 1, 0])])
+def test_fewer_distinct_customers_than_segments(spark, baskets, expected):
+    shop = shops.basket_shop(spark, baskets)
+    segmented = segments.cluster_customers(shop.orders, shop.items, shops.AS_OF)
+    assert [segment for *_, segment in rows(segmented)] == expected
+
+
 def test_churn_outcomes_on_odd_rows(spark, odd_dir):
     predictions = models.predict_customer_churn(spark, odd_dir)
     outcomes = f"""

@@ -1,37 +1,62 @@
-"""Every entry point that has a SQL statement must return exactly what the statement does."""
+"""Every entry point that has a SQL statement must return exactly what the statement does, by plans that scale."""
 
 from __future__ import annotations
 
 import importlib
 import pkgutil
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_scalable, like_large_tables
 from tillbook import queries
 
 MODULES = [importlib.import_module(f"tillbook.queries.{name}") for _, name, _ in pkgutil.iter_modules(queries.__path__)]
 
-STATED_QUERIES = [
-    pytest.param(function, getattr(module, f"{name.upper()}_SQL"), id=name)
+STATED_QUERIES = {
+    name: (function, getattr(module, f"{name.upper()}_SQL"))
     for module in MODULES
     for name, function in vars(module).items()
     if getattr(function, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
-]
+}
 
-each_query = pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
 
+@contextmanager
+def checked_plans() -> Iterator[None]:
+    """A block in which every plan is checked for scale before it is checkpointed, written or fetched."""
 
-@each_query
-def test_on_a_typical_delivery(spark, small_dir, query, statement):
-    assert_matches_sql(query(spark, small_dir), small_dir, statement)
+    def checking(action: Callable) -> Callable:
+        def checked(rows: DataFrame):
+            assert_scalable(rows)
+            return action(rows)
 
+        return checked
 
-@each_query
-def test_on_odd_and_skewed_rows(spark, as_if_large, checked_plans, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patched.setattr(DataFrame, name, checking(getattr(DataFrame, name)))
+        patched.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+        yield
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> dict[str, Future]:
+    """The outcome of each selected query on one delivery. They run side by side, as each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(query: Callable, statement: str) -> None:
+        assert_matches_sql(query(spark, folder), folder, statement)
+
+    settings = like_large_tables(spark) if request.param == "odd_dir" else nullcontext()
+    with settings, checked_plans(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *STATED_QUERIES[name]) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

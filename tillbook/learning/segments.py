@@ -32,7 +32,8 @@ def cluster_customers(
     spreads = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     point = F.array(*((value - mean) / (deviation or 1) for value, (mean, deviation) in zip(logs, spreads)))
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
 
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][MEASURES.index("monetary")])

@@ -119,7 +119,8 @@ def sliced_window(
 
     piece = ["_group", "_slice", *partition_by]
     in_slice = Window.partitionBy(*piece).orderBy(*order_by)
-    task_per_slice = sliced.repartitionById(ends[-1]["_slice"] + 1 if ends else 1, "_slice")
+    # Left to the window's own hash partitioning, several slices of a large group could land in one task.
+    task_per_slice = sliced.repartitionById(ends[-1]["_slice"] + 1, "_slice") if len(ends) > 1 else sliced
     result = task_per_slice.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
     if cut_groups:
         carried = _carried_across_cuts(sliced.filter(F.col("_group").isin(cut_groups)), piece, order_by, measures)
