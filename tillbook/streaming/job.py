@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,10 +29,7 @@ _STREAM_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The raw rows of ``table`` as a stream, from the Parquet files that are dropped anywhere under ``folder``.
-
-    ``files_per_batch`` bounds a micro-batch, and with it the most that any task can receive.
-    """
+    """The raw rows of ``table`` as a stream, from the Parquet files that are dropped anywhere under ``folder``."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
@@ -40,6 +40,20 @@ def with_arrival_time(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("arrived_at", time_literal(date(1970, 1, 1)) + since_epoch)
 
 
+def first_deliveries(arrivals: DataFrame, key: str) -> DataFrame:
+    """The stream with each ``key`` only once, however late a copy comes.
+
+    A streaming ``dropDuplicates`` has no map-side step, so all copies of a row would travel to one task. They are
+    therefore thinned out first, within each Arrow batch of the task that reads them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([key])
+
+
 def upserting_into(table: VersionedTable, aggregate: DataFrame) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each batch changes. They carry totals rather than increments,
     so a batch that is replayed after a failure does no harm."""

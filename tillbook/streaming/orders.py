@@ -16,15 +16,15 @@ from tillbook.operators.sales import with_customer
 from tillbook.plans.order_updates import OrderBook
 from tillbook.plans.summaries import refresh_summary
 from tillbook.sources.versioned import VersionedTable
-from tillbook.streaming.job import StreamJob, upserting_into
+from tillbook.streaming.job import StreamJob, first_deliveries, upserting_into
 
 
 class CleanOrders(StreamJob):
     """Cleans orders and appends each to a table exactly once. The state is the set of order ids seen."""
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        first_deliveries = clean_orders(orders.dropDuplicates(["order_id"]))
-        return first_deliveries.writeStream.format("parquet").option("path", f"{self.root}/orders")
+        cleaned = clean_orders(first_deliveries(orders, "order_id"))
+        return cleaned.writeStream.format("parquet").option("path", f"{self.root}/orders")
 
     def read(self) -> DataFrame:
         schema = f"{CLEAN_SCHEMAS[ORDERS].toDDL()}, customer_missing boolean"
@@ -50,7 +50,7 @@ class TrailingOrderCounts(StreamJob):
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         counts = (
-            clean_orders(orders.dropDuplicates(["order_id"]))
+            clean_orders(first_deliveries(orders, "order_id"))
             .filter(F.col("order_date") <= time_literal(self.as_of))
             .withColumn("days_back", F.explode(F.lit(list(range(self.days)))))
             .groupBy("region_code", F.date_sub(day_of("order_date"), "days_back").alias("period_start"))

@@ -12,7 +12,7 @@ from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.sales import line_sums
 from tillbook.plans.summaries import refresh_summary
 from tillbook.sources.versioned import VersionedTable
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import StreamJob, first_deliveries
 
 
 class CategoryRevenue(StreamJob):
@@ -70,7 +70,7 @@ class RegionalRevenue(StreamJob):
         headers = clean_orders(orders).select("order_id", place.alias("place"))
         lines = items.dropna(subset=["order_id"]).select("order_id", "item_id", net().alias("revenue"))
         matched = (
-            headers.unionByName(lines.dropDuplicates(["item_id"]), allowMissingColumns=True)
+            headers.unionByName(first_deliveries(lines, "item_id"), allowMissingColumns=True)
             .groupBy("order_id")
             .agg(
                 F.max("place").alias("place"),
