@@ -89,11 +89,17 @@ def test_the_stages_also_run_one_by_one(spark, raw, tmp_path, capsys):
     assert rows(spark.read.parquet(f"{tmp_path}/sorted/order_items/kept=false"), "item_id") == [(4,)]
 
 
-def test_bad_input_ends_with_its_reason(spark, tables, tmp_path, capsys):
-    assert cli.main(["report", tables, "weekly", "2026-03-02", "2026-03-01"]) == 2
-    assert cli.main(["load", str(tmp_path), f"{tmp_path}/tables"]) == 2
-    errors = capsys.readouterr().err
-    assert "the start lies after the end" in errors and "No extract of shop_customers" in errors
+def test_bad_input_ends_with_its_reason(spark, raw, tables, tmp_path, capsys):
+    mistakes = {
+        "the start lies after the end": ["report", tables, "weekly", "2026-03-02", "2026-03-01"],
+        "No extract of shop_customers": ["load", str(tmp_path), f"{tmp_path}/tables"],
+        "is the input folder": ["clean", raw, f"file:{raw}/", "--as-of", "2026-07-08"],
+        "Unknown analyses: typo": ["export", tables, f"{tmp_path}/out", "--as-of", "2026-07-08", "--only", "typo"],
+        "`typo` cannot be resolved": ["sql", tables, "SELECT typo FROM shop_orders"],
+    }
+    for reason, command in mistakes.items():
+        assert cli.main(command) == 2
+        assert reason in capsys.readouterr().err
 
 
 def test_a_batch_resumes_after_its_last_finished_stage(spark, raw, tmp_path, monkeypatch):

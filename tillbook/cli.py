@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillbook.model import RAW_SCHEMAS
@@ -19,6 +20,7 @@ from tillbook.plans import batch, exports, reporting
 from tillbook.plans.quarantine import quarantine_tables
 from tillbook.session import build_session
 from tillbook.sources.csv_files import read_extracts, write_csv_table, write_extracts
+from tillbook.sources.files import check_apart
 from tillbook.sources.parquet import query_tables
 
 POLICIES = {"flag": FLAG_ONLY, "strict": STRICT, "cap": {**STRICT, "invalid_discount": Action.CAP}}
@@ -51,12 +53,14 @@ def _batch(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split the raw CSV extracts into kept and quarantined rows, with reasons."""
+    check_apart(spark, args.raw, args.out)
     shop = repair_tables(read_extracts(spark, args.raw, RAW_SCHEMAS))
     quarantine_tables(shop, args.out, args.as_of, POLICIES[args.policy])
 
 
 def _dirty(spark: SparkSession, args: Namespace) -> None:
     """Copy CSV extracts with the known defects put in, to rehearse a run."""
+    check_apart(spark, args.raw, args.out)
     write_extracts(inject_defects(read_extracts(spark, args.raw, RAW_SCHEMAS)), args.out)
 
 
@@ -112,6 +116,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 2

@@ -50,6 +50,14 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"Will not replace {path}: {name} is not part of an earlier table")
 
 
+def check_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Raise ``ValueError`` if both name the same folder, in which a job would replace the tables it is reading."""
+    located = _locate(spark, source), _locate(spark, target)
+    one, other = (file_system.makeQualified(hadoop_path) for file_system, hadoop_path in located)
+    if one.equals(other):
+        raise ValueError(f"{target} is the input folder; choose another for the output")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one short UTF-8 file, replacing an earlier one."""
     file_system, hadoop_path = _locate(spark, path)
