@@ -13,7 +13,7 @@ from tillbook.functions.money import net, or_zero, published
 from tillbook.functions.text import is_valid_email
 from tillbook.model import Shop
 from tillbook.operators import windows
-from tillbook.operators.joins import key_set, lookup_side
+from tillbook.operators.joins import key_set, lookup_side, narrowed
 from tillbook.operators.quality import capped_discount, has_invalid_discount, with_order_found
 from tillbook.operators.sales import count_copies, distinct_lines, with_customer
 from tillbook.session import materialize, small_table
@@ -119,6 +119,9 @@ def price_outlier_lines(items: DataFrame, factor: int = 3, min_lines: int = 5) -
     Products with fewer than ``min_lines`` priced lines have no usual price. Repeated rows count once.
     """
     priced = items.dropna(subset=["product_id", "unit_price"]).select("item_id", "product_id", "unit_price")
+    # A product whose dearest line is within the factor of its cheapest has no outlier, and need not be sorted.
+    spans = priced.groupBy("product_id").agg((F.max("unit_price") > F.min("unit_price") * factor).alias("is_wide"))
+    priced = narrowed(priced, materialize(spans.filter("is_wide")), "product_id")
     ranked = windows.sliced_window(
         distinct_lines(priced, "product_id", "unit_price").drop("item_id"),
         ["product_id"],

@@ -28,13 +28,13 @@ def key_set(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, partners: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop at the scan the rows that a later inner join with the (stored) ``partners`` would drop after a shuffle.
+    """Drop, at the scan, the rows whose key is not among the stored ``partners``, where only the others matter.
 
     That takes a broadcast, so it is done only if the partners are few; otherwise ``rows`` come back as they are.
     """
     if partners.count() > max_keys:
         return rows
-    return rows.join(F.broadcast(partners.select(key)), key, "left_semi")
+    return rows.join(F.broadcast(partners.select(key)), key, "left_semi").select(*rows.columns)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
