@@ -46,6 +46,14 @@ def test_the_treatment_of_a_basket_never_changes_a_count(spark, as_if_large, mix
     assert expected and rows(strong) == expected
 
 
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_pairs(spark, as_if_large, mixed_baskets, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.baskets.MAX_BROADCAST_KEYS", 0)
+    shop = shops.basket_shop(spark, mixed_baskets)
+    strong = count_strong_pairs(order_baskets(shop.orders, shop.items), min_together=6)
+    expected = sorted((*pair, count) for pair, count in pair_counts(mixed_baskets).items() if count >= 6)
+    assert expected and rows(strong, "product_a", "product_b", "together") == expected
+
+
 def test_giant_orders_count_without_being_paired(spark):
     # Each of these orders holds five billion pairs, so the test would not end if they were listed.
     shop = shops.basket_shop(spark, [range(100_000), range(100_000), [5, 6], [5, 6, 7]])

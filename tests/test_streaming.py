@@ -53,6 +53,17 @@ def test_an_order_is_stored_once_however_late_its_copy_comes(spark, root, arrive
     assert rows(job.read(), "order_id", "order_date", "customer_missing") == expected
 
 
+def test_a_job_that_keeps_running_picks_up_new_files(spark, root, arrive):
+    job = CleanOrders(spark, root)
+    query = job.start(arrive(ORDERS, order(1)), every="100 milliseconds", partitions=2)
+    try:
+        arrive(ORDERS, *[order(2)] * 25_000, order(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(job.read(), "order_id") == [(1,), (2,)]
+
+
 def test_a_late_order_corrects_published_counts(spark, root, arrive):
     job = TrailingOrderCounts(spark, root, AS_OF, days=2)
     job.catch_up(arrive(ORDERS, order(1, time="10-01-2024"), order(2, time="01-01-2030"), order(3, time=None)))

@@ -66,6 +66,15 @@ def test_cumulating_from_the_top_gives_ranks(readings, partition_by):
     assert rows(ahead, "place", "cumulative") == rows(expected)
 
 
+def test_a_result_is_the_same_after_all_shuffle_output_and_caches_are_lost(spark, readings):
+    summed = windows.sliced_window(readings, [], ["place"], running=windows.running_sum(F.col("value")))
+    before = summed.collect()
+    spark.catalog.clearCache()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert set(summed.collect()) == set(before)
+
+
 def test_identical_rows_of_one_group_are_numbered_by_many_tasks(spark):
     spark.conf.set("spark.sql.shuffle.partitions", 32)
     copies = spark.range(32_000, numPartitions=32).select(F.lit(1).alias("name"), F.lit(2).alias("place"))

@@ -31,11 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files under a folder."""
+def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The total size and the number of the files at or under ``path``."""
     file_system, hadoop_path = _locate(spark, path)
     content = file_system.getContentSummary(hadoop_path)
-    return content.getLength() / max(content.getFileCount(), 1)
+    return content.getLength(), content.getFileCount()
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

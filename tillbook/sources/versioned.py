@@ -17,10 +17,14 @@ from tillbook.operators.joins import join_groups
 from tillbook.session import small_table
 from tillbook.sources import files
 
-_CHANGES, _FULL = "changes", "full"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_FULL})")
+# What a folder holds: the rows of one upsert, those of all upserts since the last full folder, or the whole table.
+_CHANGES, _FOLDED, _FULL = "changes", "folded", "full"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_FOLDED}|{_FULL})")
 _FINISHED = "_FINISHED"
 
+# The whole table is written anew only once changes make up this share of its bytes.
+_REWRITE_SHARE = 0.2
+
 
 class _Write(NamedTuple):
     version: int
@@ -57,7 +61,7 @@ class VersionedTable:
         layers = self._layers(version)
         if keys is not None:
             return self._newest(layers, keys)
-        changes = [write for write in layers if write.kind == _CHANGES]
+        changes = [write for write in layers if write.kind != _FULL]
         if len(changes) in (0, len(layers)):
             return self._newest(layers)
         untouched = join_groups(self._newest(layers[-1:]), self._load(changes).select(*self.key), self.key, "left_anti")
@@ -77,30 +81,40 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, whose keys must be distinct. When many changes have gathered, they are also
-        folded into a new full folder, which keeps reads fast."""
+        folded into one folder, which keeps reads fast."""
         version = self._next_version(version)
         self._write(rows, version, _CHANGES)
-        if len(self._layers(version)) > self.max_change_folders:
-            self._write(self.read(version), version, _FULL)
+        layers = self._layers(version)
+        if len(layers) > self.max_change_folders:
+            sizes = {write: files.bytes_and_files(self.spark, write.path)[0] for write in layers}
+            changes = [write for write in layers if write.kind != _FULL]
+            if sum(sizes[write] for write in changes) > _REWRITE_SHARE * sum(sizes.values()):
+                self._write(self.read(version), version, _FULL)
+            else:
+                self._write(self._newest(changes), version, _FOLDED)
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
         """The folders that no read of version ``oldest_needed`` or a later one uses."""
         needed = self._layers(oldest_needed)
-        return [write.path for write in self._finished_writes() if needed and write.version < needed[-1].version]
+        older = [write for write in self._finished_writes() if write.version < oldest_needed]
+        return [write.path for write in older if write not in needed]
 
     def _finished_writes(self) -> Iterator[_Write]:
-        """Newest first; of one version, the full folder comes before the changes that were folded into it."""
+        """Newest first; of one version, a full or folded folder comes before the changes that went into it."""
         for name in reversed(files.list_names(self.spark, self.root)):
             if (match := _FOLDER_NAME.fullmatch(name)) and files.exists(self.spark, f"{self.root}/{name}/{_FINISHED}"):
                 yield _Write(int(match[1]), match[2], f"{self.root}/{name}")
 
     def _layers(self, version: int | None) -> list[_Write]:
-        layers = []
+        """The folders that make up a version, newest first."""
+        layers: list[_Write] = []
         for write in self._finished_writes():
-            if version is None or write.version <= version:
+            if version is not None and write.version > version:
+                continue
+            if write.kind == _FULL:
+                return [*layers, write]
+            if not layers or layers[-1].kind != _FOLDED:
                 layers.append(write)
-                if write.kind == _FULL:
-                    break
         return layers
 
     def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
