@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import like_large_tables, rows, sql_rows
+from tillbook.model import ITEMS, ORDERS
 from tillbook.operators import affinity, network
 from tillbook.operators.baskets import count_all_pairs, count_strong_pairs, order_baskets, tiled_pairs
 from tillbook.queries import affinity as queries
@@ -61,8 +62,8 @@ def test_giant_orders_count_without_being_paired(spark):
     assert rows(rules, "product_id", "other_id", "together") == [(5, 6, 4), (5, 7, 3), (6, 7, 3)]
 
 
-def test_a_giant_order_is_ranked_without_being_paired(spark):
-    shop = shops.basket_shop(spark, [range(100_000), [5, -1], [5, 6]])
+def test_giant_orders_are_ranked_without_being_paired(spark):
+    shop = shops.basket_shop(spark, [range(100_000), range(50_000), [5, -1], [5, 6]])
     ranked = network.product_centrality(shop.orders, shop.items)
     assert rows(ranked.groupBy("neighbours").count()) == [(1, 1), (99_999, 99_999), (100_000, 1)]
 
@@ -101,7 +102,16 @@ def test_no_pair_left_out_beats_the_most_frequent(spark, request, delivery):
     assert all(count <= lowest for *_, count in exact - found)
 
 
-@pytest.mark.parametrize("delivery", ["medium_dir", "odd_dir"])
+@pytest.fixture
+def bulk_dir(tmp_path):
+    """A delivery of wide orders that overlap in part."""
+    baskets = [range(0, 90), range(60, 150), range(80, 200), range(0, 200, 3), [0, 199], [1, 2]]
+    contents = [(order_id, product) for order_id, basket in enumerate(baskets) for product in basket]
+    items = [shops.line(item_id, *content) for item_id, content in enumerate(contents)]
+    return shops.write_delivery(tmp_path, {ORDERS: map(shops.order, range(len(baskets))), ITEMS: items})
+
+
+@pytest.mark.parametrize("delivery", ["medium_dir", "odd_dir", "bulk_dir"])
 def test_centrality_is_within_a_percent_of_the_linear_solution(spark, request, delivery):
     folder = request.getfixturevalue(delivery)
     pairs = sql_rows(folder, queries.PRODUCT_PAIRS_SQL)
