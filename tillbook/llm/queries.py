@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import boilerplate, mixing, packing, quality, simhash, tokens
+from tillbook.llm import boilerplate, mixing, packing, pii, quality, simhash, tokens, url_filter, warc_packages
 from tillbook.llm.columns import word_count
+from tillbook.llm.license_rules import BASE_RULES, RULES
+from tillbook.llm.licenses import scan_licenses
+from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.text_statistics import with_text_statistics
-from tillbook.session import materialize
+from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule
+from tillbook.session import materialize, work_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 1024, 2
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES = (5, 2, 1), 1.5, 2
 MIN_QUALITY = 0.5
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
+QUERY_EVERY, NEIGHBOURS = 20, 20
+
+# Pages carry no time of their own, so their records are dated with that of the delivery. No job reads the clock.
+CRAWL_TIME = datetime(2026, 7, 8)
+
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+SUSPECT_HOST_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "warez", "xxx")
+
+# The key for surrogates comes from this Spark setting. The fallback is no secret and is good for trials only.
+SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY = "spark.tillbook.surrogate.secret", "trial"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,6 +51,45 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels and their confidence. The three commonest phrases are also counted and located,
+    and their labels stay even where a better detection overlaps them."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base_rules = [RULES.index(rule) for rule in BASE_RULES]
+    base_labels = F.array_distinct("base.label")
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["rule"].isin(base_rules))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as ZIP-packaged WARC files in the shared folder, and describe each record as it reads back."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = warc_packages.write_packages(pages, work_folder(spark, "archives"), CRAWL_TIME)
+    records = warc_packages.read_records(warc_packages.read_index(packages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "error")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, with the rule that says so or else its host's trust and distrust."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = url_filter.filter_urls(pages, URL_RULES, url_filter.hosts_named_with(pages, SUSPECT_HOST_WORDS))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     return pack_documents(read_table(spark, data_dir, "documents"))
@@ -74,6 +134,17 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and how many there are and where."""
+    docs = pii.replace_personal_data(read_table(spark, data_dir, "documents"), surrogate_key(spark))
+    return docs.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), "surrogates")
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for drawing surrogates."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY).encode()
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is kept: it must be long enough, not mostly repeat itself,
     and have enough left once the boilerplate of its source is removed."""
