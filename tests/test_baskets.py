@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,10 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.comparing import like_large_tables, rows, sql_rows
+from tests.comparing import rows, sql_rows
+from tillbook.learning.recommendations import recommend_products
 from tillbook.model import ITEMS, ORDERS
-from tillbook.operators import affinity, network
+from tillbook.operators import affinity, network, twins
 from tillbook.operators.baskets import count_all_pairs, count_strong_pairs, order_baskets, tiled_pairs
+from tillbook.operators.graphs import connected_components
 from tillbook.queries import affinity as queries
 from tillbook.queries.estimates import approx_frequent_pairs
 
@@ -44,7 +47,7 @@ def test_the_treatment_of_a_basket_never_changes_a_count(spark, as_if_large, mix
         for (a, b), count in together.items()
         if count >= 4 and Fraction(count, support[a] + support[b] - count) >= Fraction(3, 10)
     )
-    assert expected and rows(strong) == expected
+    assert expected and rows(strong.drop("in_wide")) == expected
 
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_pairs(spark, as_if_large, mixed_baskets, monkeypatch):
@@ -55,17 +58,61 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_pairs(spark, as_if_la
     assert expected and rows(strong, "product_a", "product_b", "together") == expected
 
 
-def test_giant_orders_count_without_being_paired(spark):
-    # Each of these orders holds five billion pairs, so the test would not end if they were listed.
-    shop = shops.basket_shop(spark, [range(100_000), range(100_000), [5, 6], [5, 6, 7]])
-    rules = affinity.cross_sell_rules(shop.orders, shop.items).filter("product_id < other_id")
-    assert rows(rules, "product_id", "other_id", "together") == [(5, 6, 4), (5, 7, 3), (6, 7, 3)]
+@pytest.mark.parametrize("seed", [1, 2])
+def test_classes_of_twins_give_the_answers_of_all_pairs(spark, as_if_large, seed):
+    rng = random.Random(seed)
+    wide = [range(start, start + rng.choice([12, 24])) for start in rng.choices(range(0, 48, 6), k=14)]
+    given = [*wide, *(rng.sample(range(0, 70, 2), rng.choice([1, 1, 2, 3])) for _ in range(60))]
+    shop = shops.basket_shop(spark, given)
+    baskets, together = order_baskets(shop.orders, shop.items, narrow_lines=4), pair_counts(given)
+    support = Counter(product for basket in given for product in basket)
 
+    rules = sorted((a, -n, support[b], b) for pair, n in together.items() if n >= 3 for a, b in (pair, pair[::-1]))
+    expected = [(a, b, -n) for at, (a, n, _, b) in enumerate(rules) if at < 4 or rules[at - 4][0] != a]
+    found = twins.best_partners(baskets, 4, [F.desc("together"), F.col("other_support")], min_together=3)
+    assert rows(found, "product_id", "other_id", "together") == sorted(expected)
 
-def test_giant_orders_are_ranked_without_being_paired(spark):
-    shop = shops.basket_shop(spark, [range(100_000), range(50_000), [5, -1], [5, 6]])
+    best = rows(twins.best_pairs(baskets, 40))
+    assert all(together[a, b] == count for a, b, count in best) and len(set(best)) == 40
+    assert sorted(count for *_, count in best) == sorted(together.values())[-40:]
+
+    all_links = count_strong_pairs(baskets, min_together=3, min_similarity=0.6).select("product_a", "product_b")
+    assert rows(connected_components(twins.spanning_pairs(baskets, 3, 0.6))) == rows(connected_components(all_links))
+
+
+@pytest.fixture(scope="module")
+def giant_shop(spark):
+    """Each large order holds five billion pairs, so a test would not end if they were listed."""
+    return shops.basket_shop(spark, [*[range(100_000)] * 3, [5, 6], [5, 6, 7], [-1]])
+
+
+def test_giant_orders_give_rules_without_being_paired(giant_shop):
+    rules = affinity.cross_sell_rules(giant_shop.orders, giant_shop.items).toPandas().sort_values("place")
+    assert len(rules) == 500_000
+    assert list(rules[rules.product_id == 2].other_id) == [0, 1, 3, 4, 8]
+    assert rules[rules.product_id == 5][["other_id", "together"]].values.tolist() == [[6, 5], [7, 4], [0, 3], [1, 3], [2, 3]]
+
+
+def test_giant_orders_form_a_group_without_being_paired(giant_shop):
+    groups = network.product_groups(giant_shop.orders, giant_shop.items)
+    assert rows(groups.groupBy("group_id", "group_size").count()) == [(0, 100_000, 100_000)]
+
+
+def test_giant_orders_are_learned_from_without_being_paired(giant_shop):
+    offers = recommend_products(giant_shop.orders, giant_shop.items, date(2027, 1, 1)).model
+    assert rows(offers.groupBy("customer_id").count()) == [(0, 1), (1, 1), (2, 1), (3, 10), (4, 10), (5, 10)]
+
+
+def test_a_lone_giant_order_gives_frequent_pairs_without_being_paired(spark):
+    shop = shops.basket_shop(spark, [range(100_000), [70_000, 80_000]])
+    found = set(rows(affinity.most_frequent_pairs(shop.orders, shop.items)))
+    assert Counter(count for *_, count in found) == {1: 99, 2: 1}
+
+
+def test_giant_orders_that_half_overlap_are_ranked_without_being_paired(spark):
+    shop = shops.basket_shop(spark, [range(100_000), range(50_000, 150_000), [5, -1], [5, 6]])
     ranked = network.product_centrality(shop.orders, shop.items)
-    assert rows(ranked.groupBy("neighbours").count()) == [(1, 1), (99_999, 99_999), (100_000, 1)]
+    assert rows(ranked.groupBy("neighbours").count()) == [(1, 1), (99_999, 99_999), (100_000, 1), (149_999, 50_000)]
 
 
 def test_the_pairs_of_one_wide_basket_are_made_by_many_tasks(spark):
@@ -86,10 +133,11 @@ def test_every_subset_of_a_frequent_set_is_found(spark):
     assert rows(affinity.frequent_baskets(shop.orders, shop.items, min_baskets=3)) == sorted(expected)
 
 
-def test_a_frequent_pair_of_slow_sellers_is_not_missed(spark):
-    best_sellers = [[product] for product in range(4) for _ in range(20)]
-    shop = shops.basket_shop(spark, [*best_sellers, [0, 1], [0, 1], [2, 3], *[[8, 9]] * 5])
-    assert rows(affinity.most_frequent_pairs(shop.orders, shop.items, count=2)) == [(0, 1, 2), (8, 9, 5)]
+@pytest.mark.parametrize("best_seller_count", [4, 30])
+def test_a_frequent_pair_of_slow_sellers_is_not_missed(spark, best_seller_count):
+    best_sellers = [[product] for product in range(best_seller_count) for _ in range(20)]
+    shop = shops.basket_shop(spark, [*best_sellers, [0, 1], [0, 1], [2, 3], *[[88, 99]] * 7])
+    assert rows(affinity.most_frequent_pairs(shop.orders, shop.items, count=2)) == [(0, 1, 2), (88, 99, 7)]
 
 
 @pytest.mark.parametrize("delivery", ["medium_dir", "odd_dir", "empty_dir"])
@@ -129,40 +177,6 @@ def test_centrality_is_within_a_percent_of_the_linear_solution(spark, request, d
     assert sum(scores) == pytest.approx(1)
 
 
-def test_communities_are_found_despite_a_best_seller_and_a_bulk_order(spark):
-    rng = random.Random(2)
-    shelves = [list(range(start, start + 8)) for start in range(10, 90, 8)]
-    baskets = [rng.sample(rng.choice(shelves), 3) + [1] * (rng.random() < 0.2) for _ in range(800)]
-    noise = [rng.sample(range(10, 90), 2) for _ in range(80)]
-    shop = shops.basket_shop(spark, [*baskets, *noise, range(10, 91), [500]])
-
-    found = rows(network.product_communities(shop.orders, shop.items))
-    community_of = {product: community for product, community, _ in found}
-    assert set(community_of) == {1, *range(10, 91)}
-    assert [len({community_of[product] for product in shelf}) for shelf in shelves] == [1] * len(shelves)
-    assert len({community_of[shelf[0]] for shelf in shelves}) == len(shelves)
-    sizes = Counter(community_of.values())
-    assert all(size == sizes[community] and community <= product for product, community, size in found)
-
-
-def test_every_linked_product_gets_one_community_however_rows_are_partitioned(spark, odd_dir):
-    found = rows(queries.product_communities(spark, odd_dir))
-    linked = {end for *ends, _ in sql_rows(odd_dir, queries.PRODUCT_PAIRS_SQL) for end in ends}
-    assert [product for product, *_ in found] == sorted(linked)
-    with like_large_tables(spark):
-        assert rows(queries.product_communities(spark, odd_dir)) == found
-
-
-def test_communities_are_compared_with_the_catalogue(spark):
-    catalogue = [shops.product(key, category=name) for key, name in enumerate(["Toys", "Toys", "Audio", None, None])]
-    communities = [(0, 0, 4), (1, 0, 4), (2, 0, 4), (3, 0, 4), (4, 4, 2), (99, 4, 2)]
-    compared = network.community_categories(
-        spark.createDataFrame(communities, "product_id long, community_id long, community_size long"),
-        shops.shop(spark, products=catalogue).products,
-    )
-    assert rows(compared) == [(0, 4, "Toys", 2, 2 / 3), (4, 2, None, 0, None)]
-
-
 @pytest.mark.parametrize("query", [queries.product_centrality, queries.community_categories])
 def test_a_shop_without_sales_has_no_network(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []

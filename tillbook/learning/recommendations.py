@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import time_literal
 from tillbook.operators import windows
-from tillbook.operators.baskets import count_strong_pairs, customer_purchases, in_both_directions, order_baskets
+from tillbook.operators.baskets import customer_purchases, order_baskets
 from tillbook.operators.joins import spread
 from tillbook.operators.sales import with_customer
+from tillbook.operators.twins import best_partners
 from tillbook.session import materialize, run_together
 
 _OFFER = ["customer_id", "product_id"]
@@ -35,13 +36,15 @@ def recommend_products(
     count: int = 10,
     min_together: int = 3,
     min_confidence: float = 0.02,
+    rules_per_product: int = 30,
 ) -> Recommendations:
     """``count`` products that each customer has not bought, learned from the orders before ``cutoff``.
 
-    The model is the set of rules "who orders this also orders that" which hold in at least ``min_together`` orders
-    and ``min_confidence`` of the first product's. A product's score is its mean confidence over the customer's
-    products plus its share of all purchases. Only products that a rule leads to, and the best sellers that the
-    customer lacks, can reach the top, so no other pair of customer and product is formed.
+    The model is each product's nearest neighbours: its ``rules_per_product`` most confident rules "who orders this
+    also orders that", of those which hold in at least ``min_together`` orders and ``min_confidence`` of the first
+    product's. A product's score is its mean confidence over the customer's products plus its share of all purchases.
+    Only products that a rule leads to, and the best sellers that the customer lacks, can reach the top, so no other
+    pair of customer and product is formed.
     """
     spark = orders.sparkSession
     past = with_customer(orders).filter(F.col("order_date") < time_literal(cutoff))
@@ -49,7 +52,8 @@ def recommend_products(
     owned = materialize(customer_purchases(past, items))
 
     def learn_rules() -> DataFrame:
-        pairs = in_both_directions(count_strong_pairs(order_baskets(past, items), min_together=min_together))
+        best_first = [F.desc("together"), F.desc("other_support")]
+        pairs = best_partners(order_baskets(past, items), rules_per_product, best_first, min_together)
         rules = pairs.select("product_id", "other_id", (F.col("together") / F.col("support")).alias("confidence"))
         return rules.filter(F.col("confidence") >= min_confidence)
 

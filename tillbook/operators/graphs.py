@@ -1,18 +1,15 @@
-"""Grouping the nodes of a large undirected graph, by joins and aggregations alone.
+"""The connected components of a large undirected graph, by joins and aggregations alone.
 
-Both methods give each node a leader and improve on that step by step. No node's neighbours are ever gathered in one
-place, and each step is checkpointed.
+No node's neighbours are ever gathered in one place, and each step is checkpointed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_side
 from tillbook.session import materialize
 
 
@@ -49,55 +46,6 @@ def _turn(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step // 3), node) if step >= 3 else F.col(node)
 
 
-def modularity_communities(links: DataFrame, backbone: Column, passes: int = 4) -> DataFrame:
-    """``node, leader`` for links with a whole ``weight``. A leader's nodes are linked more densely than by chance.
-
-    In each pass every node may move to the neighbouring community that raises modularity most. This is the first
-    phase of the Louvain method (Blondel and others 2008); its second, which merges whole communities, is left out
-    because it lumps small ones together on the strength of chance links. Such links are also most of a large
-    network, so ``passes`` passes run on the ``backbone`` links alone. One more over all links then places the
-    remaining nodes and corrects the others.
-    """
-    edges = both_ways(materialize(links))
-    strong_edges = materialize(edges.filter(backbone).select("node", "other", "weight"))
-    return _move_nodes(edges, 1, start=_move_nodes(strong_edges, passes))
-
-
-def _move_nodes(edges: DataFrame, passes: int, start: DataFrame | None = None) -> DataFrame:
-    """``node, leader`` after some passes, from the leaders in ``start`` or with every node on its own."""
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    if start is not None:
-        nodes = nodes.join(start, "node", "left")
-    nodes = materialize(nodes.withColumn("leader", F.col("node") if start is None else F.coalesce("leader", "node")))
-    total_weight = nodes.agg(F.sum("degree")).first()[0]
-    # Only half of the nodes move at a time; otherwise two neighbours would swap places for ever.
-    for shuffle, half in product(range(passes), range(2)):
-        has_turn = F.pmod(F.xxhash64("node", F.lit(shuffle)), F.lit(2)) == half
-        nodes = materialize(_best_communities(edges.filter(has_turn), nodes, total_weight))
-    return nodes.select("node", "leader")
-
-
-def _best_communities(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """``node, degree, leader``: the community, its own or one that ``edges`` lead to, where a node adds most."""
-    volumes = lookup_side(nodes, "leader", volume=F.sum("degree"))
-    homes = materialize(nodes.join(volumes, "leader"))
-    reached = edges.filter(F.col("node") != F.col("other")).join(
-        homes.select(F.col("node").alias("other"), "leader", "volume"), "other"
-    )
-    ties = (
-        reached.select("node", "leader", "volume", "weight")
-        .union(homes.select("node", "leader", "volume", F.lit(0)))
-        .groupBy("node", "leader", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .join(nodes.withColumnRenamed("leader", "home"), "node")
-    )
-    stays = (F.col("leader") == F.col("home")).cast("int")
-    gain = F.col("weight") - F.col("degree") / F.lit(total_weight) * (F.col("volume") - stays * F.col("degree"))
-    # Far less than one unit of weight settles ties: for staying, else by a hash, but never by partitioning.
-    tie_break = (stays + F.xxhash64("leader") / 2.0**64) / 1000
-    return ties.groupBy("node", "degree").agg(F.max_by("leader", gain + tie_break).alias("leader"))
-
-
 def _relabel(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links with both ends replaced by their leaders."""
     for end in ("node", "other"):

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that ``narrowed`` broadcasts: a few tens of megabytes as a hash table of longs.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def lookup_side(rows: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
     """The distinct rows of ``columns`` with the named aggregates, as the "one" side of a many-to-one join.
@@ -27,14 +24,12 @@ def key_set(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.struct(*columns).alias("row")).distinct().select("row.*")
 
 
-def narrowed(rows: DataFrame, partners: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop, at the scan, the rows whose key is not among the stored ``partners``, where only the others matter.
+def narrowed(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the stored ``partners``.
 
-    That takes a broadcast, so it is done only if the partners are few; otherwise ``rows`` come back as they are.
+    By their measured size, Spark either broadcasts the partners and drops the other rows at the scan, or shuffles.
     """
-    if partners.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(partners.select(key)), key, "left_semi").select(*rows.columns)
+    return rows.join(partners.select(key), key, "left_semi").select(*rows.columns)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
