@@ -50,13 +50,16 @@ def fit_line_model(
     on a tie. Without any label, every line is as likely good as bad.
 
     Lines start with their document's label. But bad documents also hold good lines, so a first fit that sees lines
-    one by one relabels those that it finds good. From these labellings the chain learns how often labels change.
+    one by one relabels those that it finds good. Half of the documents are also joined two by two, which gives the
+    chain examples of a text whose quality changes part-way. From these labellings it learns how often that happens.
     """
     counts, good = _training_sample(docs, labels, label_column, sample_documents, sample_lines, id_column, text_column)
     features, lengths = line_features(counts)
     inherited = np.repeat(good, lengths)
     one_by_one = np.ones(len(inherited), np.int64)
     looks_good = fit_chains(features, inherited, one_by_one, penalty).marginals(features, one_by_one) > 0.5
+    half = len(counts) // 2
+    features, lengths = line_features([*counts[:half], *map(np.concatenate, batched(counts[half:], 2))])
     return fit_chains(features, inherited | looks_good, lengths, penalty)
 
 
