@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,8 @@ import pytest
 from tests.comparing import rows
 from tests.shops import AS_OF
 from tillbook import cli
-from tillbook.plans import batch, exports, reporting
+from tillbook.operators.audits import cleaning_review
+from tillbook.plans import batch, exports, imports, reporting
 from tillbook.queries.delivery import Delivery
 from tillbook.sources.parquet import open_tables, store_tables
 
@@ -89,6 +92,52 @@ def test_the_stages_also_run_one_by_one(spark, raw, tmp_path, capsys):
     assert rows(spark.read.parquet(f"{tmp_path}/sorted/order_items/kept=false"), "item_id") == [(4,)]
 
 
+UNTIDY_PRODUCTS = (
+    "product_id,product_name,category,subcategory,cost_price\n"
+    '1,Mug,Home,Cups, 5.00\n2,Disk 5",Tech,"a\nb",7"\n   \n3e0,Pot,Home,,1e3\n4,Lid,Home\n5,Jar,Home,Cups,12,50\n6,"Pan\n'
+)
+
+
+def test_every_record_and_value_that_is_not_loaded_is_accounted_for(spark, raw, tmp_path):
+    out = f"{tmp_path}/out"
+    assert cli.main(["import", raw, out]) == 0
+    Path(raw, "products.csv").write_text(UNTIDY_PRODUCTS)
+    receipt = imports.import_extracts(spark, raw, out).filter("table_name = 'shop_products'").drop("table_name")
+    assert rows(receipt) == [
+        (1, "loaded", None, Decimal(5), "Mug"),
+        (2, "value_lost", "cost_price", None, 'Disk 5"'),
+        (3, "loaded", None, Decimal(1000), "Pot"),
+        (4, "value_lost", "subcategory", None, "Lid"),
+        (5, "rejected", None, None, None),
+        (6, "rejected", None, None, None),
+    ]
+    assert rows(Delivery(spark, out).products, "product_id", "subcategory") == [(1, "Cups"), (2, "a\nb"), (3, None), (4, None)]
+    assert rows(spark.read.parquet(f"{out}/faulty_records"), "raw_text", "reason") == [
+        ('2,Disk 5",Tech,"a\nb",7"', "unconvertible"),
+        ("4,Lid,Home", "absent_field"),
+        ("5,Jar,Home,Cups,12,50", "too_many_fields"),
+        ('6,"Pan', "unclosed_quote"),
+    ]
+
+
+def test_cleaning_counts_what_it_cannot_read_and_is_reviewed_row_by_row(spark, raw, tmp_path):
+    Path(raw, "products.csv").write_text(UNTIDY_PRODUCTS)
+    review = cleaning_review(batch.clean_extracts(spark, raw, f"{tmp_path}/cleaned"))
+    assert rows(spark.read.parquet(f"{tmp_path}/cleaned/fault_counts")) == [
+        ("shop_products", "rejected", None, 2),
+        ("shop_products", "value_lost", "cost_price", 2),
+        ("shop_products", "value_lost", "subcategory", 1),
+    ]
+    assert [row for row in rows(review) if row[1] in (2, 4)] == [
+        ("order_items", 2, None, None, None),
+        ("order_items", 4, None, None, "orphan_item"),
+        ("shop_customers", 2, None, None, "invalid_email"),
+        ("shop_orders", 2, datetime(2026, 2, 28), None, "missing_customer"),
+        ("shop_products", 2, None, 'Disk 5"', None),
+        ("shop_products", 4, None, "Lid", None),
+    ]
+
+
 def test_bad_input_ends_with_its_reason(spark, raw, tables, tmp_path, capsys):
     mistakes = {
         "the start lies after the end": ["report", tables, "weekly", "2026-03-02", "2026-03-01"],

@@ -50,3 +50,24 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(r"\A-?\d++(?:\.0++)?\z"), F.substring_index(text, ".", 1).try_cast(data_type))
     return F.when(text.rlike(r"\A-?\d++(?:\.\d++)?\z"), text.try_cast(data_type))
+
+
+def parse_loose_number(text: Column, data_type: DataType) -> Column:
+    """``parse_number``, but also for numbers that are padded, signed with a plus or written with an exponent."""
+    bare = F.regexp_extract(text, r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?)\s*+\z", 1)
+    if isinstance(data_type, IntegralType):
+        exact = bare.try_cast("decimal(38,18)")
+        bare = F.when(exact % 1 == 0, exact)
+    return F.coalesce(parse_number(text, data_type), bare.try_cast(data_type))
+
+
+def plain_notation(number: Column) -> Column:
+    """A double as text with all its digits and no exponent, where Spark would write ``1.0E7`` or ``5.0E-4``."""
+    text = F.abs(number).cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(text, r"\.|0*E.*", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.concat(F.left(padded, exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+    signed = F.concat(F.when(number < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), signed).otherwise(number.cast("string"))

@@ -15,7 +15,8 @@ from tillbook.model import Shop
 from tillbook.operators import affinity, customer_habits, customer_value, products, retention, revenue
 from tillbook.operators.sales import order_totals, product_totals
 from tillbook.session import persisted, run_together, small_table
-from tillbook.sources.csv_files import read_csv_table, write_csv_table
+from tillbook.sources.csv_files import write_csv_table
+from tillbook.sources.csv_records import read_records
 from tillbook.sources.parquet import open_tables
 
 logger = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def export_analyses(
         try:
             result = analysis.run(shop, as_of)
             write_csv_table(result, path)
-            return analysis.number, analysis.name, read_csv_table(spark, path, result.schema).count(), None
+            return analysis.number, analysis.name, read_records(spark, path, result.columns).count(), None
         except Exception as error:
             logger.exception("The analysis %s failed", analysis.name)
             return analysis.number, analysis.name, None, f"{type(error).__name__}: {error}"
