@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import shops
 from tests.comparing import rows
@@ -18,6 +19,7 @@ from tests.shops import customer, order
 from tillbook.model import CLEAN_SCHEMAS, CUSTOMERS, ORDERS, RAW_SCHEMAS
 from tillbook.queries.cleaning import read_orders_csv
 from tillbook.session import session_settings, small_table
+from tillbook.sources import files
 from tillbook.sources.csv_files import read_csv_table, write_csv_table
 from tillbook.sources.csv_text import parse_item_lines, parse_order_lines
 from tillbook.sources.parquet import query_tables, store, store_tables
@@ -38,22 +40,26 @@ def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
     assert names == {key: name for key, name, *_ in written}
 
 
-def test_large_amounts_are_written_in_full_and_lose_nothing(spark, tmp_path):
-    amounts = [1e7, -123456789.12345679, 0.5, 1e300]
-    write_csv_table(small_table(spark, zip(amounts), "`sum(x * 1.5)` double").coalesce(1), str(tmp_path))
+def test_doubles_are_written_without_exponents_and_lose_nothing(spark, tmp_path):
+    texts = ["10000000.0", "-123456789.12345679", "0.5", "0.0005", "-0.000000012034", "1" + "0" * 300 + ".0", "NaN"]
+    write_csv_table(small_table(spark, zip(map(float, texts)), "`sum(x * 1.5)` double").coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("*.csv")
-    assert part.read_text().splitlines() == ["sum(x * 1.5)", "10000000.0", "-123456789.12345679", "0.5", "1.0E300"]
+    assert part.read_text().splitlines() == ["sum(x * 1.5)", *texts]
 
 
-@pytest.mark.parametrize(("status", "is_split"), [('says "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, status, is_split):
-    written = [*map(order, range(500)), order(500, status=status)]
-    write_csv_table(shops.table(spark, ORDERS, written).coalesce(1), str(tmp_path))
-    monkeypatch.setattr("tillbook.sources.csv_files.LARGE_FILE_BYTES", 4096)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        found = rows(read_csv_table(spark, str(tmp_path), RAW_SCHEMAS[ORDERS]).select("*", F.spark_partition_id()))
-    assert [row[:-1] for row in found] == written
-    assert (len({row[-1] for row in found}) > 1) == is_split
+@pytest.mark.parametrize("split_bytes", [150, 1001, 10**8])
+def test_a_file_with_quoted_line_breaks_gives_the_same_records_however_it_is_split(spark, tmp_path, split_bytes):
+    rng = random.Random(6)
+    fields = ["a", "", 'Disk 5"', '"x,y"', '"a\nb"', '"\n\n"', '"say ""hi""\r\n,"', '""', '"' + "long\n" * 80 + '"']
+    records = [",".join([str(key), *rng.choices(fields, [9] * 8 + [1], k=4)]) for key in range(200)]
+    text = "\n".join(["\ufeffkey,a,b,c,d", *records[:100], "   ", "", *records[100:]])
+    (path := tmp_path / "odd.csv").write_bytes(text.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        table = read_csv_table(spark, str(path), StructType.fromDDL("key int, a string, b string, c string, d string"))
+        found = rows(table.select("*", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == [(int(key), *(v or None for v in rest)) for key, *rest in csv.reader(records)]
+    assert (len({row[-1] for row in found}) > 5) == (split_bytes < len(text))
 
 
 def test_an_empty_table_keeps_its_header(spark, tmp_path):
@@ -75,11 +81,17 @@ def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, write):
 
 def test_a_file_from_another_tool_may_have_float_ids_and_windows_line_ends(spark, tmp_path):
     path = tmp_path / "orders.csv"
-    path.write_bytes(b"order_id,customer_id,order_date,status,region_code\r\n1,195.0,8-6-2026,A,B\r\n2,,x,,C\r\n")
+    path.write_bytes(b"order_id,customer_id,order_date,status,region_code\r\n1,195.0,8-6-2026,A,B\r\n2,,,,C\r\n")
     expected = [(1, 195, datetime(2026, 6, 8), "A", "B"), (2, None, None, None, "C")]
     assert rows(read_csv_table(spark, str(path), CLEAN_SCHEMAS[ORDERS])) == expected
 
 
+def test_a_plain_read_refuses_to_lose_a_value(spark, tmp_path):
+    (path := tmp_path / "orders.csv").write_text("order_id,customer_id,order_date,status,region_code\n2,,x,,C\n")
+    with pytest.raises(Exception, match=r"unconvertible\): 2,,x,,C"):
+        rows(read_csv_table(spark, str(path), CLEAN_SCHEMAS[ORDERS]))
+
+
 def test_columns_in_another_order_fail_the_read(spark, tmp_path):
     path = tmp_path / "orders.csv"
     path.write_text("customer_id,order_id,order_date,status,region_code\n1,2,,,\n")
@@ -125,8 +137,8 @@ def test_the_latest_write_of_each_key_wins_and_null_is_a_key(stock):
     stock.upsert(entries(stock, ("a", None), ("c", 3)))
     assert rows(stock.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
     assert rows(stock.read(version=2, keys=entries(stock, ("a", 0), ("c", 0)))) == [("a", 2)]
-    assert rows(stock.changed_keys(since=2)) == [("a",), ("c",)]
-    assert stock.changed_keys(since=0) is None
+    assert rows(stock.changed_rows(since=1)) == [(None, 2), ("a", None), ("c", 3)]
+    assert stock.changed_rows(since=0) is None
 
 
 def test_a_write_that_stops_half_way_does_not_count(spark, stock):
@@ -151,7 +163,7 @@ def test_a_table_that_is_mostly_changes_is_written_anew(stock):
     assert folders_read(stock) == {"3-full", "4-changes"}
     obsolete = {Path(path).name.lstrip("0") for path in stock.obsolete_folders(4)}
     assert obsolete == {"1-changes", "2-changes", "3-changes"}
-    assert set(rows(stock.changed_keys(since=2))) == {("2",), ("3",), ("a",)}
+    assert rows(stock.changed_rows(since=2)) == [("2", 2), ("3", 3), ("a", 3)]
 
 
 def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, stock):
@@ -164,4 +176,27 @@ def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, s
     wanted = entries(stock, ("0", 0), ("1", 0), ("5", 0))
     assert rows(stock.read(version=5, keys=wanted)) == [("0", 4), ("1", 1), ("5", 0)]
     assert stock.read().count() == 50_000
-    assert set(rows(stock.changed_keys(since=5))) == {("0",), ("5",), ("6",)}
+    assert rows(stock.changed_rows(since=5)) == [("0", 6), ("5", 5), ("6", 6)]
+
+
+def test_one_old_and_one_new_key_are_read_from_their_two_buckets(spark, as_if_large, tmp_path):
+    ledger = VersionedTable(spark, str(tmp_path), "id long, units long", key=["id"])
+    ledger.replace(spark.range(10_000).selectExpr("nullif(id, 0) AS id", "1 AS units"))
+    assert len(ledger.read().inputFiles()) == 5
+    found = ledger.read(keys=entries(ledger, (None, 0), (3, 0), (9_999, 0), (20_000, 0)))
+    assert rows(found) == [(None, 1), (3, 1), (9_999, 1)] and len(found.inputFiles()) == 2
+    assert ledger.read(keys=spark.range(1, 10_000, 7)).count() == 1429
+    assert rows(ledger.read(keys=entries(ledger))) == []
+
+
+def test_finding_the_live_folders_does_not_grow_with_the_history(stock, monkeypatch):
+    for units in range(8):
+        stock.replace(entries(stock, ("a", units)))
+    stock.upsert(entries(stock, ("b", 1)))
+    opened, read_text = [], files.read_text
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "list_names", None)
+        patched.setattr(files, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+        assert rows(stock.read()) == [("a", 7), ("b", 1)] and len(opened) == 3
+    files.write_text(stock.spark, f"{stock.root}/_LATEST", "")
+    assert rows(stock.read()) == [("a", 7), ("b", 1)]

@@ -30,11 +30,11 @@ def refresh_summary(
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*summary.key).agg(*(F.sum(name).alias(name) for name in amounts))
 
-    changed = source.changed_keys(since=reflected) if reflected else None
+    changed = source.changed_rows(since=reflected) if reflected else None
     if changed is None:
         summary.replace(summed(contribution(source.read(current))), version=current)
         return
-    added = contribution(source.read(current, changed))
+    added = contribution(changed)
     removed = contribution(source.read(reflected, changed)).withColumns({name: -F.col(name) for name in amounts})
     with cached(summed(added.unionByName(removed))) as moves:
         summary.upsert(summed(summary.read(keys=moves).unionByName(moves)), version=current)

@@ -31,11 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The total size and the number of the files at or under ``path``."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at or under ``path``."""
     file_system, hadoop_path = _locate(spark, path)
-    content = file_system.getContentSummary(hadoop_path)
-    return content.getLength(), content.getFileCount()
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tillbook.operators.joins import join_groups
-from tillbook.session import small_table
+from tillbook.session import persisted, small_table
 from tillbook.sources import files
+from tillbook.sources.key_buckets import Bucket, describe_buckets, key_spans, touched_files
 
 # What a folder holds: the rows of one upsert, those of all upserts since the last full folder, or the whole table.
 _CHANGES, _FOLDED, _FULL = "changes", "folded", "full"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_FOLDED}|{_FULL})")
-_FINISHED = "_FINISHED"
+_FINISHED, _LATEST = "_FINISHED", "_LATEST"
 
 # The whole table is written anew only once changes make up this share of its bytes.
 _REWRITE_SHARE = 0.2
 
 
 class _Write(NamedTuple):
+    """A finished folder, as its marker file describes it."""
+
+    name: str
     version: int
     kind: str
-    path: str
+    previous: str | None
+    """The write before this one."""
+    base: str | None
+    """The write that this one is laid over."""
+    buckets: list[Bucket] | None
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,10 @@ class VersionedTable:
 
     A folder holds the full table or the rows that changed, and a read lays the changes over the last full folder.
     A job that stops in mid-write therefore leaves the version before it. There must be one writer at a time.
-    Old folders are never removed here; ``obsolete_folders`` names them for a retention job.
+
+    A read costs the same however long the history: a pointer names the last write, and each write the one beneath it.
+    If the key starts with a long, all but the recent changes lie in files of one key range each, and a read of some
+    keys opens only their files. Old folders are never removed here; ``obsolete_folders`` names them.
     """
 
     spark: SparkSession
@@ -54,10 +64,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last finished write; 0 if there is none."""
-        return next((write.version for write in self._finished_writes()), 0)
+        return next((write.version for write in self._history()), 0)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was at ``version``; with ``keys``, only its rows that have one of those keys."""
+        """The table as it is now or was at ``version``. With ``keys``, which has the first or all of the key's
+        columns, only the rows that agree with one of them."""
         layers = self._layers(version)
         if keys is not None:
             return self._newest(layers, keys)
@@ -67,73 +78,88 @@ class VersionedTable:
         untouched = join_groups(self._newest(layers[-1:]), self._load(changes).select(*self.key), self.key, "left_anti")
         return untouched.union(self._newest(changes))
 
-    def changed_keys(self, since: int) -> DataFrame | None:
-        """The keys upserted after version ``since``, or None if the whole table has been replaced since then."""
-        later = list(takewhile(lambda write: write.version > since, self._finished_writes()))
+    def changed_rows(self, since: int) -> DataFrame | None:
+        """The current rows of the keys upserted after version ``since``; None if the table was replaced since."""
+        later = list(takewhile(lambda write: write.version > since, self._history()))
         upserts = [write for write in later if write.kind == _CHANGES]
         if {write.version for write in later} != {write.version for write in upserts}:
             return None
-        return self._load(upserts).select(*self.key)
+        return self._newest(upserts)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, as the next version or as a given later one."""
-        self._write(rows, self._next_version(version), _FULL)
+        self._write(rows, self._next_version(version), _FULL, [])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, whose keys must be distinct. When many changes have gathered, they are also
         folded into one folder, which keeps reads fast."""
-        version = self._next_version(version)
-        self._write(rows, version, _CHANGES)
-        layers = self._layers(version)
+        version, beneath = self._next_version(version), self._layers(None)
+        layers = [self._write(rows, version, _CHANGES, beneath), *beneath]
         if len(layers) > self.max_change_folders:
-            sizes = {write: files.bytes_and_files(self.spark, write.path)[0] for write in layers}
-            changes = [write for write in layers if write.kind != _FULL]
-            if sum(sizes[write] for write in changes) > _REWRITE_SHARE * sum(sizes.values()):
-                self._write(self.read(version), version, _FULL)
+            sizes = [files.total_bytes(self.spark, f"{self.root}/{write.name}") for write in layers]
+            if layers[-1].kind != _FULL or sum(sizes[:-1]) > _REWRITE_SHARE * sum(sizes):
+                self._write(self.read(), version, _FULL, [])
             else:
-                self._write(self._newest(changes), version, _FOLDED)
+                self._write(self._newest(layers[:-1]), version, _FOLDED, layers[-1:])
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that no read of version ``oldest_needed`` or a later one uses."""
-        needed = self._layers(oldest_needed)
-        older = [write for write in self._finished_writes() if write.version < oldest_needed]
-        return [write.path for write in older if write not in needed]
-
-    def _finished_writes(self) -> Iterator[_Write]:
-        """Newest first; of one version, a full or folded folder comes before the changes that went into it."""
-        for name in reversed(files.list_names(self.spark, self.root)):
-            if (match := _FOLDER_NAME.fullmatch(name)) and files.exists(self.spark, f"{self.root}/{name}/{_FINISHED}"):
-                yield _Write(int(match[1]), match[2], f"{self.root}/{name}")
+        """The folders that no read of version ``oldest_needed`` or a later one uses, for a retention job."""
+        needed = {write.name for write in self._layers(oldest_needed)}
+        older = [name for name in files.list_names(self.spark, self.root) if "0" < name < f"{oldest_needed:010d}"]
+        return [f"{self.root}/{name}" for name in older if name not in needed]
+
+    def _history(self) -> Iterator[_Write]:
+        """The finished writes, newest first. The folder is listed only if a stop has left the pointer unreadable."""
+        names = self._read_json(_LATEST) or reversed(files.list_names(self.spark, self.root))
+        write = next(filter(None, map(self._finished, names)), None)
+        while write:
+            yield write
+            write = self._finished(write.previous)
 
     def _layers(self, version: int | None) -> list[_Write]:
         """The folders that make up a version, newest first."""
-        layers: list[_Write] = []
-        for write in self._finished_writes():
-            if version is not None and write.version > version:
-                continue
-            if write.kind == _FULL:
-                return [*layers, write]
-            if not layers or layers[-1].kind != _FOLDED:
-                layers.append(write)
+        layers, write = [], next((w for w in self._history() if version is None or w.version <= version), None)
+        while write:
+            layers.append(write)
+            if (write := self._finished(write.base)) is None and layers[-1].base:
+                raise FileNotFoundError(f"{self.root}/{layers[-1].base} is still needed but gone")
         return layers
 
+    def _finished(self, name: str | None) -> _Write | None:
+        marker = self._read_json(f"{name}/{_FINISHED}") if name and name[0].isdigit() else None
+        return _Write(**marker) if marker else None
+
+    def _read_json(self, name: str) -> list | dict | None:
+        """A control file's content; None if it is missing or was cut short."""
+        path = f"{self.root}/{name}"
+        try:
+            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+        except json.JSONDecodeError:
+            return None
+
     def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._load(writes)
+        rows = self._load(writes, keys)
         if keys is not None:
-            # Files are sorted by key, so the bounds let Parquet skip most of a table whose recent rows are wanted.
-            leading = F.col(self.key[0])
-            in_bounds = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-            rows = join_groups(rows.filter(in_bounds), keys.select(*self.key), self.key, "left_semi")
+            given = [name for name in self.key if name in keys.columns]
+            rows = join_groups(rows, keys.select(*given), given, "left_semi")
         if len(writes) > 1:
             rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
         return rows.select(*self.columns)
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
-            return small_table(self.spark, [], f"{self.schema}, _version int")
-        reader = self.spark.read.schema(self.schema)
-        folders = [reader.parquet(write.path).withColumn("_version", F.lit(write.version)) for write in writes]
-        return reduce(DataFrame.union, folders)
+    def _load(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these folders with their ``_version``, leaving out the buckets that none of ``keys`` is in."""
+        buckets = [bucket for write in writes for bucket in write.buckets or ()]
+        spans = key_spans(keys, self._leading_key(), buckets) if buckets and keys is not None else None
+        folders = []
+        for write in writes:
+            names = touched_files(write.buckets, spans) if write.buckets and spans is not None else [""]
+            if paths := [f"{self.root}/{write.name}/{name}" for name in names]:
+                rows = self.spark.read.schema(self.schema).parquet(*paths)
+                folders.append(rows.withColumn("_version", F.lit(write.version)))
+        return reduce(DataFrame.union, folders or [small_table(self.spark, [], f"{self.schema}, _version int")])
+
+    def _leading_key(self) -> Column:
+        return F.coalesce(self.key[0], F.lit(-(2**63)))
 
     def _next_version(self, wanted: int | None) -> int:
         current = self.version()
@@ -141,7 +167,18 @@ class VersionedTable:
             raise ValueError(f"{self.root} is already at version {current}")
         return wanted or current + 1
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self.root}/{version:010d}-{kind}"
-        rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.key).write.parquet(path, mode="overwrite")
-        files.write_text(self.spark, f"{path}/{_FINISHED}", "")
+    def _write(self, rows: DataFrame, version: int, kind: str, beneath: Sequence[_Write]) -> _Write:
+        """The pointer moves before the marker is written, and names the previous write in case that never happens."""
+        name, schema, buckets = f"{version:010d}-{kind}", StructType.fromDDL(self.schema), None
+        path, rows = f"{self.root}/{name}", rows.to(schema)
+        if kind == _CHANGES or schema[self.key[0]].dataType != LongType():
+            rows.write.parquet(path, mode="overwrite")
+        else:
+            with persisted(rows):
+                rows.repartitionByRange(*self.key).write.parquet(path, mode="overwrite")
+            buckets = describe_buckets(self.spark.read.schema(schema).parquet(path), self._leading_key())
+        previous = next((write.name for write in self._history()), None)
+        write = _Write(name, version, kind, previous, beneath[0].name if beneath else None, buckets)
+        files.write_text(self.spark, f"{self.root}/{_LATEST}", json.dumps([name, previous]))
+        files.write_text(self.spark, f"{path}/{_FINISHED}", json.dumps(write._asdict()))
+        return write
