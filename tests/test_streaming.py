@@ -138,9 +138,38 @@ def test_an_alert_is_raised_when_overdue_and_withdrawn_when_the_order_comes(spar
     assert rows(job.read(), "item_id", "state") == [(3, "open"), (4, "open")]
 
     late = at(4, [order(3)], [line(1, 1)])
-    crash(failing_write("watched"), job, *late)
+    crash(failing_write("waiting"), job, *late)
     job.catch_up(*late)
     assert rows(job.read(), "item_id", "state", "overdue_at", "withdrawn_at") == [
         (3, "withdrawn", AS_OF.replace(hour=2), AS_OF.replace(hour=4)),
         (4, "open", AS_OF.replace(hour=2), None),
     ]
+
+
+@pytest.mark.parametrize("runs", [[(2, 4, 10)], [(10,), (4,), (2,)], [(4, 10), (2,)]], ids=str)
+def test_alerts_depend_on_the_stamps_and_not_on_the_order_of_delivery(spark, root, tmp_path, arrive, runs):
+    stamped = {
+        2: ([order(4)], [line(1, 1), line(2, 2), line(5, 5)]),
+        4: ([order(2)], [line(3, 3), line(4, 4), line(5, 5)]),
+        10: ([order(3), order(4)], [line(6, 6)]),
+    }
+    for hours in runs:
+        for hour in hours:
+            arrive(ORDERS, *stamped[hour][0], hour=hour)
+            arrive(ITEMS, *stamped[hour][1], hour=hour)
+        streams = (with_arrival_time(read_arrivals(spark, f"{tmp_path}/{table}", table)) for table in (ORDERS, ITEMS))
+        OrphanAlerts(spark, root).catch_up(*streams)
+    at = {hour: AS_OF.replace(hour=hour) for hour in stamped}
+    assert rows(OrphanAlerts(spark, root).read(), "item_id", "state", "arrived_at", "withdrawn_at") == [
+        (1, "open", at[2], None),
+        (2, "withdrawn", at[2], at[4]),
+        (3, "withdrawn", at[4], at[10]),
+        (5, "open", at[2], None),
+    ]
+
+
+def test_a_heartbeat_raises_alerts_while_the_feeds_are_silent(spark, root, arrive):
+    job = OrphanAlerts(spark, root)
+    streams = arrive(ORDERS, hour=0), arrive(ITEMS, line(1), hour=0), arrive(UPDATES, update(1, 0, 9), hour=2)
+    job.catch_up(*map(with_arrival_time, streams))
+    assert rows(job.read(), "item_id", "state") == [(1, "open")]

@@ -25,6 +25,8 @@ ITEMS = "order_items"
 UPDATES = "order_updates"
 CSV_LINES = "csv_lines"
 REQUESTS = "report_requests"
+ORDER_ARRIVALS = "order_arrivals"
+ITEM_ARRIVALS = "item_arrivals"
 
 SHOP_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
@@ -67,6 +69,8 @@ RAW_SCHEMAS = {
     ),
     CSV_LINES: _schema(line_id=_ID, feed=_TEXT, line_text=_TEXT),
     REQUESTS: _schema(request_id=_ID, report_type=_TEXT, start_date=_TEXT, end_date=_TEXT),
+    ORDER_ARRIVALS: _schema(arrival_id=_ID, order_id=_ID, arrived_at=TimestampNTZType()),
+    ITEM_ARRIVALS: _schema(arrival_id=_ID, item_id=_ID, arrived_at=TimestampNTZType()),
 }
 
 # Tables after cleaning: order times are timestamps without a zone.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,7 @@ from tillbook.sources.versioned import VersionedTable
 from tillbook.streaming.job import StreamJob
 
 ROUTES = ("accepted", "quarantine")
+_LINE = ["order_id", "item_id"]
 
 
 class ItemQuarantine(StreamJob):
@@ -62,54 +63,64 @@ class OrphanAlerts(StreamJob):
     """Raises an alert for a line that has waited longer than ``patience`` for its order, and withdraws it if the
     order still comes.
 
-    Both streams need an ``arrived_at`` column (see ``with_arrival_time``). The clock is the latest arrival seen, not
-    the wall clock, so catching up after a pause raises no false alarms. Only lines that had to wait are stored.
+    All streams need an ``arrived_at`` column (see ``with_arrival_time``), and a row counts from its earliest arrival.
+    The clock is the latest arrival ever seen, which is stored, and not the wall clock. So the alerts depend only on the
+    stamped rows, not on their order or batches, and catching up after a pause raises no false alarms. To be alerted
+    while both feeds are silent, pass a stream of ``heartbeats``, whose times move the clock too.
+
+    A batch reads the lines that are still within their patience, and otherwise only the stored rows of its own keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, patience: timedelta = timedelta(hours=1)) -> None:
         super().__init__(spark, root)
         self.patience = patience
-        self.orders = VersionedTable(
-            spark, f"{root}/orders", "order_id long, order_came_at timestamp_ntz", key=["order_id"]
-        )
-        self.watched = VersionedTable(
-            spark,
-            f"{root}/watched",
-            "item_id long, order_id long, arrived_at timestamp_ntz, order_came_at timestamp_ntz, state string",
-            key=["item_id"],
-        )
-
-    def writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        headers, lines = orders.select("order_id", "arrived_at"), items.select("item_id", "order_id", "arrived_at")
-        return lines.unionByName(headers, allowMissingColumns=True).writeStream.foreachBatch(self._advance)
+        line, came = "order_id long, item_id long, arrived_at timestamp_ntz", "order_came_at timestamp_ntz"
+        self.clock = VersionedTable(spark, f"{root}/clock", "arrived_at timestamp_ntz", key=["arrived_at"])
+        self.orders = VersionedTable(spark, f"{root}/orders", f"order_id long, {came}", key=["order_id"])
+        self.waiting = VersionedTable(spark, f"{root}/waiting", line, key=["arrived_at", "item_id"])
+        self.alerts = VersionedTable(spark, f"{root}/alerts", f"{line}, {came}, state string", key=_LINE)
+
+    def writer(self, orders: DataFrame, items: DataFrame, *heartbeats: DataFrame) -> DataStreamWriter:
+        streams = [items.select(*_LINE, "arrived_at"), orders.select("order_id", "arrived_at")]
+        streams += [beats.select("arrived_at") for beats in heartbeats]
+        arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        return arrivals.writeStream.foreachBatch(self._advance)
 
     def _advance(self, batch: DataFrame, _batch_id: int) -> None:
-        """Both steps write only what the tables do not say yet, so a replay changes nothing."""
-        with cached(batch.groupBy("order_id", "item_id").agg(F.min("arrived_at").alias("arrived_at"))) as arrivals:
-            headers = arrivals.filter(F.col("item_id").isNull()).withColumnRenamed("arrived_at", "order_came_at")
-            self.orders.upsert(headers.join(self.orders.read(keys=headers), "order_id", "left_anti"))
-            if now := arrivals.agg(F.max("arrived_at")).first()[0]:
-                self._review(arrivals.filter(F.col("item_id").isNotNull()), now)
-
-    def _review(self, lines: DataFrame, now: datetime) -> None:
-        """Move new and unresolved lines to the state that they are in now."""
-        new = lines.join(self.watched.read(keys=lines), "item_id", "left_anti")
-        unresolved = self.watched.read().filter(F.col("order_came_at").isNull()).drop("order_came_at")
-        deadline, came_at = F.col("arrived_at") + F.lit(self.patience), F.col("order_came_at")
-        state_now = (
-            F.when(came_at > deadline, "withdrawn")
-            .when(came_at.isNotNull(), "matched")
-            .when(time_literal(now) > deadline, "open")
-            .otherwise(F.coalesce("state", F.lit("waiting")))
-        )
-        with cached(unresolved.unionByName(new, allowMissingColumns=True)) as pending:
+        """Every table takes a minimum or a maximum of what it is given, so a replay changes nothing."""
+        times = F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+        with cached(batch.groupBy(*_LINE).agg(*times)) as arrivals:
+            seen = self.clock.read().union(arrivals.select("last"))
+            if (now := seen.agg(F.max("arrived_at")).first()[0]) is None:
+                return
+            headers = arrivals.filter("item_id IS NULL AND order_id IS NOT NULL")
+            known = headers.join(self.orders.read(keys=headers), "order_id", "left")
+            earlier = known.filter(F.isnull("order_came_at") | (F.col("first") < F.col("order_came_at")))
+            writes = [
+                partial(self.clock.replace, small_table(self.spark, [(now,)], self.clock.schema)),
+                partial(self.orders.upsert, earlier.withColumn("order_came_at", F.col("first"))),
+            ]
+            run_together(self.spark, writes)
+            lines = arrivals.dropna(subset="item_id").select(*_LINE, F.col("first").alias("arrived_at"))
+            self._review(lines, headers.select("order_id"), time_literal(now))
+
+    def _review(self, lines: DataFrame, order_ids: DataFrame, now: Column) -> None:
+        """Judge the batch's lines, the waiting ones, and those alerts whose line or order has just come."""
+        alerted = self.alerts.read(keys=lines).union(self.alerts.read(keys=order_ids))
+        sightings = lines.union(self.waiting.read()).unionByName(alerted, allowMissingColumns=True)
+        earliest = F.min("arrived_at").alias("arrived_at"), (F.count("state") > 0).alias("was_alerted")
+        deadline, came = F.col("arrived_at") + F.lit(self.patience), F.col("order_came_at")
+        state = F.when(came > deadline, "withdrawn").when(came.isNotNull(), "matched").when(now > deadline, "open")
+        with cached(sightings.groupBy(*_LINE).agg(*earliest)) as pending:
             known = key_set(self.orders.read(keys=pending.select("order_id").distinct()), *self.orders.columns)
-            moved = pending.join(known, "order_id", "left").filter(state_now != F.coalesce("state", F.lit("matched")))
-            self.watched.upsert(moved.withColumn("state", state_now))
+            with cached(pending.join(known, "order_id", "left").withColumn("state", state)) as judged:
+                # Alerts come first: after a stop in between, a line that is no longer waiting must have its alert.
+                self.alerts.upsert(judged.filter(F.col("was_alerted") | (F.col("state") != "matched")))
+                self.waiting.replace(judged.filter(F.col("state").isNull()))
 
     def read(self) -> DataFrame:
         """One row per alert: its line, its ``state`` (open or withdrawn), and when it fell due and was withdrawn."""
-        alerts = self.watched.read().filter(F.col("state").isin("open", "withdrawn"))
+        alerts = self.alerts.read().filter(F.col("state") != "matched")
         return alerts.select(
             *("item_id", "order_id", "state", "arrived_at"),
             (F.col("arrived_at") + F.lit(self.patience)).alias("overdue_at"),
