@@ -6,14 +6,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_scalable, plan_of
+from tests import shops
+from tests.comparing import assert_scalable, plan_of, rows
 from tests.shops import AS_OF
+from tillbook.model import REQUESTS
 from tillbook.operators import audits, quality, revenue, sales
 from tillbook.operators.joins import narrowed
-from tillbook.plans.fact_table import write_sales_facts
+from tillbook.operators.reports import period_report
+from tillbook.plans.fact_table import shop_in_month, write_sales_facts
+from tillbook.plans.order_updates import DailyRevenue
+from tillbook.plans.reporting import answer_requests
 from tillbook.queries.delivery import Delivery
+from tillbook.queries.stored_tables import query_stored_tables
 from tillbook.session import materialize, session_settings
 from tillbook.sources.parquet import store_tables
+from tillbook.sources.versioned import VersionedTable
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -61,25 +68,72 @@ def test_one_month_of_facts_is_read_alone(shop, tmp_path):
     assert "PartitionFilters: [isnotnull(order_month" in plan_of(march)
 
 
-def test_keys_are_broadcast_only_while_they_are_few(shop):
-    few, many = (narrowed(shop.items, shop.orders, "order_id", max_keys) for max_keys in (1_000_000, 10))
-    assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
-    assert few.columns == many.columns
+def test_rows_are_narrowed_with_or_without_a_broadcast(spark, shop):
+    chosen = materialize(shop.items.select("order_id").dropna().limit(1))
+    for threshold in ("-1", "10m"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            found = narrowed(shop.items, chosen, "order_id")
+            assert ("Broadcast" in plan_of(found)) == (threshold != "-1") and found.columns == shop.items.columns
+            assert set(rows(found, "order_id")) == set(rows(chosen))
+
+
+def test_short_reports_read_only_the_stored_lines_of_their_months(spark, shop, tmp_path):
+    store_tables(shop, str(tmp_path))
+    asked = [(1, "monthly", "2026-04-01", "2026-04-30"), (2, "daily", "2024-07-20", "2024-07-20")]
+    reports = answer_requests(spark, str(tmp_path), shops.table(spark, REQUESTS, asked)).reports
+    expected = rows(reports)
+    # The other months' files are corrupted on purpose, so that reading one of them would fail.
+    for file in tmp_path.glob("order_items/*/*.parquet"):
+        if not file.parent.name.endswith(("2026-03-01", "2026-04-01", "2024-07-01")):
+            file.write_bytes(b"unreadable")
+    assert rows(answer_requests(spark, str(tmp_path), shops.table(spark, REQUESTS, asked)).reports) == expected
+    assert rows(period_report(shops.table(spark, REQUESTS, asked), shop.orders, shop.items, shop.products)) == expected
+
+
+def first_step_on_lines(result) -> str:
+    """The first join or aggregation above the scan of the order lines."""
+    lines = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [(len(line) - len(step := line.lstrip(" :+-")), step) for line in lines]
+    at = next(at for at, (_, step) in enumerate(steps) if step.startswith("Relation [item_id"))
+    depth = steps[at][0]
+    for above, step in reversed(steps[:at]):
+        if above < depth and step.startswith(("Join", "Aggregate")):
+            return step
+        depth = min(depth, above)
+
+
+def test_lines_are_restricted_before_they_are_grouped(spark, shop, small_dir, tmp_path, monkeypatch):
+    month_of_facts = revenue.sales_facts(shop_in_month(shop, "2026-03"))
+    assert first_step_on_lines(month_of_facts).startswith("Join LeftSemi, (order_id")
+    assert first_step_on_lines(query_stored_tables(spark, small_dir)).startswith("Join Inner, (order_id")
+
+    daily, upserted = DailyRevenue(spark, str(tmp_path)), []
+    daily.build(shop.orders, shop.items)
+    monkeypatch.setattr(VersionedTable, "upsert", lambda table, changed: upserted.append(changed))
+    daily.refresh(Delivery(spark, small_dir).updates, shop.items)
+    assert first_step_on_lines(upserted[0]).startswith("Join LeftSemi, (order_id")
+
+
+def reconciled(shop):
+    return audits.revenue_reconciliation(shop.orders, shop.items, shop.products)
 
 
 @pytest.mark.parametrize(
-    "joined",
+    ("key", "joined"),
     [
-        pytest.param(lambda shop: quality.orphan_rows(shop.items, shop.orders, "order_id"), id="orphans"),
-        pytest.param(lambda shop: audits.revenue_reconciliation(shop.orders, shop.items, shop.products), id="links"),
-        pytest.param(revenue.sales_facts, id="facts"),
+        pytest.param("order_id", lambda shop: quality.orphan_rows(shop.items, shop.orders, "order_id"), id="orphans"),
+        ("order_id", reconciled),
+        ("order_id", revenue.sales_facts),
+        ("product_id", reconciled),
+        ("product_id", revenue.sales_facts),
+        ("product_id", audits.broken_references),
+        pytest.param("product_id", lambda s: revenue.revenue_cube(s.orders, s.items, s.products), id="cube"),
     ],
 )
-def test_an_order_with_a_third_of_all_lines_is_joined_by_many_tasks(spark, medium_dir, joined):
+def test_a_key_with_a_third_of_all_lines_is_joined_by_many_tasks(spark, medium_dir, key, joined):
     shop = Delivery(spark, medium_dir).shop
-    hot_order = F.when(F.col("item_id") % 3 == 0, 1).otherwise(F.col("order_id"))
-    in_many_files = materialize(shop.items.withColumn("order_id", hot_order).repartition(8))
-    result = joined(shop._replace(items=in_many_files))
+    hot_key = F.when(F.col("item_id") % 3 == 0, 1).otherwise(F.col(key))
+    result = joined(shop._replace(items=materialize(shop.items.withColumn(key, hot_key).repartition(8))))
     with session_settings(spark, SMALL_SKEW):
         result.collect()
-    assert "SortMergeJoin(skew=true) [order_id" in plan_of(result)
+    assert f"SortMergeJoin(skew=true) [{key}" in plan_of(result)

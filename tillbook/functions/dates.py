@@ -26,6 +26,28 @@ class TimeLayout(NamedTuple):
         return F.when(text.rlike(whole_text), iso_text.try_cast("timestamp_ntz"))
 
 
+class DaySpan(NamedTuple):
+    """The days from ``first`` to ``last``, both included, numbered from 1970-01-01."""
+
+    first: int
+    last: int
+
+    @property
+    def first_day(self) -> Column:
+        """The first day as a constant."""
+        return F.date_from_unix_date(F.lit(self.first))
+
+    @property
+    def last_day(self) -> Column:
+        """The last day as a constant."""
+        return F.date_from_unix_date(F.lit(self.last))
+
+    def holds(self, time: Column) -> Column:
+        """Whether a zoneless time lies in the span, as a test that can reach a Parquet scan."""
+        since, until = self.first_day, F.date_add(self.last_day, 1)
+        return (time >= since.cast("timestamp_ntz")) & (time < until.cast("timestamp_ntz"))
+
+
 _YEAR = r"(?!0000)\d{4}"
 
 # The layouts of order times and of the days in report requests.

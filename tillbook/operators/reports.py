@@ -6,13 +6,17 @@ same number of times whether one report is asked for or thousands.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import GRAINS, PLAIN_DAY, day_of, period_start
+from tillbook.functions.dates import GRAINS, PLAIN_DAY, DaySpan, day_of, period_start
 from tillbook.functions.money import gross, or_zero, percent_change, published
 from tillbook.functions.text import strip_space
-from tillbook.operators.joins import lookup_side, narrowed
+from tillbook.operators.joins import lookup_side
 from tillbook.operators.sales import order_totals, with_time
 from tillbook.session import materialize
 
@@ -22,8 +26,12 @@ _RANGE = ["first_day", "last_day"]
 _PERIOD = ["grain", "period_start"]
 _FIGURES = ("total_orders", "revenue", "unique_customers")
 
-# Days meet the ranges that hold them in an equi-join on blocks of this many days.
+# A range is made of cells: whole blocks of this many days, and single days at its edges.
 _BLOCK_DAYS = 32
+_CELL = ["cell_start", "cell_days"]
+
+# The ranges are merged into at most this many spans for the filter on order times.
+_MAX_SPANS = 16
 
 
 def previous_periods(requests: DataFrame) -> DataFrame:
@@ -58,9 +66,8 @@ def previous_periods(requests: DataFrame) -> DataFrame:
 def period_summary(requests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with lines, revenue and unique customers per valid request, once with and once without its end day."""
     asked = _valid(requests).withColumn("end_inclusive", F.explode(F.lit([True, False])))
-    asked = materialize(_with_range(asked, F.col("end_inclusive")))
-    ranges = asked.select(*_RANGE)
-    totals = _range_totals(ranges, *_within_reach(ranges, orders, items))
+    asked = _with_range(asked, F.col("end_inclusive"))
+    totals = _range_totals(_cells(asked), orders, items)
     filled = asked.join(totals, _RANGE, "left").withColumns({name: or_zero(name) for name in _FIGURES})
     return filled.select("request_id", "end_inclusive", "total_orders", *published("revenue"), "unique_customers")
 
@@ -74,9 +81,8 @@ def period_top_products(
     end_inclusive: bool = True,
 ) -> DataFrame:
     """The ``count`` product names with the largest revenue before discounts, per valid request."""
-    asked = materialize(_with_range(_valid(requests), F.lit(end_inclusive)))
-    ranges = asked.select(*_RANGE)
-    best = _range_best_sellers(ranges, *_within_reach(ranges, orders, items), products, count)
+    asked = _with_range(_valid(requests), F.lit(end_inclusive))
+    best = _range_best_sellers(_cells(asked), orders, items, products, count)
     return asked.join(best, _RANGE).select("request_id", "place", "product_name", *published("gross_revenue"))
 
 
@@ -89,16 +95,19 @@ def period_report(
     """
     asked = materialize(_with_range(_valid(requests), F.lit(end_inclusive)))
     earlier = _with_range(asked, F.lit(end_inclusive), "prev_start", "prev_end").select("request_id", *_RANGE)
-    ranges = asked.select(*_RANGE).union(earlier.select(*_RANGE))
-    orders, items = _within_reach(ranges, orders, items)
-    totals = materialize(_range_totals(ranges, orders, items))
+    totals = materialize(_range_totals(_cells(asked.select(*earlier.columns).union(earlier)), orders, items))
     bases = earlier.join(totals, _RANGE).select("request_id", F.col("revenue").alias("prev_revenue"))
-    best = _range_best_sellers(asked.select(*_RANGE), orders, items, products, TOP_PRODUCTS)
+    best = _range_best_sellers(_cells(asked), orders, items, products, TOP_PRODUCTS)
     report = asked.join(totals, _RANGE, "left").join(_as_list(best, _RANGE), _RANGE, "left")
     compared = report.join(bases, "request_id", "left")
     return _publish(compared, ["request_id", "report_type", "start_date", "end_date"], ["prev_start", "prev_end"])
 
 
+def reported_days(requests: DataFrame) -> list[DaySpan]:
+    """A few spans that cover all days which ``period_report`` looks at for these requests."""
+    return _merged_spans(_valid(requests).select(F.unix_date("prev_start"), F.unix_date("end_date")))
+
+
 def periodic_reports(
     orders: DataFrame, items: DataFrame, products: DataFrame, grains: tuple[str, ...] = GRAINS
 ) -> DataFrame:
@@ -112,7 +121,7 @@ def periodic_reports(
 
     dated = with_time(orders)
     totals = in_periods(_daily_activity(dated, items)).groupBy(*_PERIOD).agg(*_figures(F.col("period_start")))
-    best = _best_sellers(in_periods(_daily_product_sales(dated, items, products)), _PERIOD, TOP_PRODUCTS)
+    best = _best_sellers(in_periods(_daily_product_sales(dated, items)), products, _PERIOD, TOP_PRODUCTS)
     calendar = Window.partitionBy("grain").orderBy("period_start")
     period_before = period_start(F.col("grain"), F.date_sub("period_start", 1))
     follows_directly = F.lag("period_start").over(calendar) == period_before
@@ -137,37 +146,54 @@ def _with_range(asked: DataFrame, end_inclusive: Column, start: str = "start_dat
     return asked.withColumns({"first_day": F.col(start), "last_day": F.date_sub(end, (~end_inclusive).cast("int"))})
 
 
-def _within_reach(ranges: DataFrame, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The orders between the earliest and latest day of any range, and lines that include all of theirs.
+def _cells(ranges: DataFrame) -> DataFrame:
+    """The cells that make up each distinct range. They are stored, so that a join with them knows their size."""
+    first, last, block = F.unix_date("first_day"), F.unix_date("last_day"), F.col("block")
+    starts = F.sequence(first - F.pmod(first, F.lit(_BLOCK_DAYS)), last, F.lit(_BLOCK_DAYS))
+    blocks = ranges.filter(first <= last).select(*_RANGE).distinct().withColumn("block", F.explode(starts))
+    days = F.sequence(F.greatest(block, first), F.least(block + _BLOCK_DAYS - 1, last))
+    is_whole = F.size(days) == _BLOCK_DAYS
+    cells = F.explode(F.when(is_whole, F.array(block)).otherwise(days)), F.when(is_whole, _BLOCK_DAYS).otherwise(1)
+    return materialize(blocks.select(*_RANGE, *cells).toDF(*_RANGE, *_CELL))
+
 
-    The bounds are constants, so they reach the Parquet scan; a short report then shuffles only its own lines.
+def _merged_spans(ranges: DataFrame) -> list[DaySpan]:
+    """Spans that cover all rows of a first and a last day number, leaving out the widest gaps between them.
+
+    One row per first day is collected, a number that the calendar bounds.
     """
-    reach = ranges.agg(F.unix_date(F.min("first_day")), F.unix_date(F.max("last_day")) + 1).first()
-    since, until = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in reach)
-    in_reach = orders.filter((F.col("order_date") >= since) & (F.col("order_date") < until))
-    chosen = materialize(in_reach.select("order_id", "customer_id", "order_date"))
-    return chosen, narrowed(items, chosen, "order_id")
+    by_start = sorted(ranges.toDF("first", "last").groupBy("first").agg(F.max("last")).collect())
+    firsts, reaches = [first for first, _ in by_start], list(accumulate((last for _, last in by_start), max))
+    gaps = sorted((reaches[at - 1] - firsts[at], at) for at in range(1, len(firsts)) if firsts[at] > reaches[at - 1] + 1)
+    cuts = sorted({0, len(firsts), *(at for _, at in gaps[: _MAX_SPANS - 1])})
+    return [DaySpan(firsts[start], reaches[stop - 1]) for start, stop in pairwise(cuts)]
 
 
-def _range_totals(ranges: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    return _in_ranges(_daily_activity(orders, items), ranges).groupBy(*_RANGE).agg(*_figures(F.col("first_day")))
+def _within_reach(orders: DataFrame, cells: DataFrame) -> DataFrame:
+    """The orders in or near the cells. The bounds are constants, so they reach the Parquet scan."""
+    spans = _merged_spans(cells.select("cell_start", F.col("cell_start") + F.col("cell_days") - 1))
+    return orders.filter(reduce(or_, (span.holds(F.col("order_date")) for span in spans), F.lit(False)))
 
 
-def _range_best_sellers(
-    ranges: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
-    return _best_sellers(_in_ranges(_daily_product_sales(orders, items, products), ranges), _RANGE, count)
+def _in_cells(daily: DataFrame) -> DataFrame:
+    """Each row twice: in the cell of its ``day``, and in that of its block."""
+    day = F.unix_date("day")
+    sized = daily.withColumn("cell_days", F.explode(F.lit([1, _BLOCK_DAYS])))
+    return sized.withColumn("cell_start", day - F.pmod(day, "cell_days"))
 
 
-def _in_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each row of ``daily`` once per distinct range that holds its ``day``."""
+def _range_totals(cells: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    activity = _in_cells(_daily_activity(_within_reach(orders, cells), items))
+    return activity.join(cells, _CELL).groupBy(*_RANGE).agg(*_figures(F.col("first_day")))
 
-    def block(day: str) -> Column:
-        return F.floor(F.unix_date(day) / _BLOCK_DAYS)
 
-    blocks = ranges.distinct().withColumn("block", F.explode(F.sequence(block("first_day"), block("last_day"))))
-    nearby = daily.withColumn("block", block("day")).join(materialize(blocks), "block")
-    return nearby.filter(F.col("day").between(F.col("first_day"), F.col("last_day")))
+def _range_best_sellers(
+    cells: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
+    """Sales are summed per block before ranges multiply them, so a long range costs one row per product and block."""
+    daily = _in_cells(_daily_product_sales(_within_reach(orders, cells), items)).join(cells, _CELL, "left_semi")
+    sales = daily.groupBy(*_CELL, "product_id").agg(F.sum("gross_revenue").alias("gross_revenue"))
+    return _best_sellers(sales.join(cells, _CELL), products, _RANGE, count)
 
 
 def _daily_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -193,21 +219,21 @@ def _figures(first_day: Column) -> list[Column]:
     return [total.alias(name) for total, name in zip(sums, _FIGURES)]
 
 
-def _daily_product_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def _daily_product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     order_days = lookup_side(orders, "order_id", day_of("order_date").alias("day"), copies=F.count("*"))
     return (
         items.join(order_days, "order_id")
         .groupBy("day", "product_id")
         .agg(F.sum(gross() * F.col("copies")).alias("gross_revenue"))
-        .join(products.select("product_id", "product_name"), "product_id")
     )
 
 
-def _best_sellers(sales: DataFrame, period: list[str], count: int) -> DataFrame:
+def _best_sellers(sales: DataFrame, products: DataFrame, period: list[str], count: int) -> DataFrame:
     """The top names per period. Spark applies the limit before the shuffle, so no task gets a whole period."""
     best_first = Window.partitionBy(*period).orderBy(F.desc("gross_revenue"), "product_name")
     return (
-        sales.groupBy(*period, "product_name")
+        sales.join(products.select("product_id", "product_name"), "product_id")
+        .groupBy(*period, "product_name")
         .agg(F.sum("gross_revenue").alias("gross_revenue"))
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") <= count)

@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_label
 from tillbook.model import Shop
+from tillbook.operators.joins import key_set, narrowed
 from tillbook.operators.revenue import sales_facts
+from tillbook.operators.sales import with_time
+from tillbook.session import materialize
 from tillbook.sources.parquet import store
 
 # Spark's name for the folder of rows whose partition value is null.
@@ -26,9 +30,18 @@ def write_sales_facts(shop: Shop, path: str) -> DataFrame:
 def reload_sales_month(shop: Shop, path: str, month: str | None) -> None:
     """Replace the facts of one month (``yyyy-MM``, or None for lines without one) and touch no other folder.
 
-    The month's folder is written directly, so that it is also emptied if the month has lost all its lines.
+    The month's folder is written directly, so that it is also emptied if the month has lost all its lines. The other
+    months' lines are dropped first, before anything is made distinct or joined.
     """
     if month is not None:
         month = datetime.strptime(month, "%Y-%m").date().isoformat()[:-3]
-    in_month = F.col("order_month").isNull() if month is None else F.col("order_month") == month
-    store(sales_facts(shop).filter(in_month).drop("order_month"), f"{path}/order_month={month or _NO_MONTH}")
+    store(sales_facts(shop_in_month(shop, month)).drop("order_month"), f"{path}/order_month={month or _NO_MONTH}")
+
+
+def shop_in_month(shop: Shop, month: str | None) -> Shop:
+    """The shop with only the orders and lines of one ``yyyy-MM``; for None, those that belong to no month."""
+    orders = materialize(shop.orders.filter(month_label("order_date").eqNullSafe(F.lit(month))).distinct())
+    if month is not None:
+        return shop._replace(orders=orders, items=narrowed(shop.items, orders, "order_id"))
+    undated = shop.items.join(key_set(with_time(shop.orders), "order_id"), "order_id", "left_anti")
+    return shop._replace(orders=orders, items=undated)

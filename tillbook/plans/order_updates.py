@@ -11,7 +11,7 @@ from tillbook.operators.joins import narrowed
 from tillbook.operators.order_versions import first_versions, newest_updates, superseding
 from tillbook.operators.sales import distinct_line_totals
 from tillbook.plans.summaries import refresh_summary
-from tillbook.session import cached
+from tillbook.session import cached, materialize
 from tillbook.sources.versioned import VersionedTable
 
 
@@ -74,10 +74,16 @@ class DailyRevenue:
         refresh_summary(self.summary, self.ledger, _daily_contribution)
 
     def refresh(self, updates: DataFrame, items: DataFrame) -> None:
-        """Apply raw updates, rewriting only the groups that their orders leave or enter."""
+        """Apply raw updates, rewriting only the groups that their orders leave or enter.
+
+        The ledger knows what its orders are worth, so lines are summed only for the orders that are new to it.
+        """
         with cached(newest_updates(updates)) as newest:
-            winners = superseding(newest, self.ledger.read(keys=newest))
-            self.ledger.upsert(_valued(winners, narrowed(items, newest, "order_id")))
+            winners = materialize(superseding(newest, self.ledger.read(keys=newest)))
+        known = winners.filter(F.col("stored").isNotNull()).withColumn("revenue", F.col("stored.revenue"))
+        new = winners.filter(F.col("stored").isNull())
+        new_lines = narrowed(items, materialize(new.select("order_id")), "order_id")
+        self.ledger.upsert(known.unionByName(_valued(new, new_lines)))
         refresh_summary(self.summary, self.ledger, _daily_contribution)
 
     def read(self) -> DataFrame:

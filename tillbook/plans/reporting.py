@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import RAW_SCHEMAS, REQUESTS
-from tillbook.operators.reports import period_report, previous_periods
+from tillbook.operators.reports import period_report, previous_periods, reported_days
 from tillbook.session import small_table
 from tillbook.sources.parquet import open_tables
 
@@ -27,8 +27,8 @@ class Answers(NamedTuple):
 
 
 def answer_requests(spark: SparkSession, tables_root: str, requests: DataFrame, end_inclusive: bool = True) -> Answers:
-    """Answer a table of requests in one go. A bad request does not stand in the way of the others."""
-    shop = open_tables(spark, tables_root)
+    """Answer a table of requests in one go, from the months that they touch. A bad request stops no other."""
+    shop = open_tables(spark, tables_root, reported_days(requests))
     faults = previous_periods(requests).filter(F.col("outcome") != "ok").select("request_id", "outcome")
     return Answers(
         reports=period_report(requests, shop.orders, shop.items, shop.products, end_inclusive),

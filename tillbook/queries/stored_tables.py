@@ -55,11 +55,12 @@ SALES_BY_CUSTOMER_TYPE = """
         FROM shop_orders WHERE status = :status AND order_date >= :start AND order_date < :end
         GROUP BY order_id, customer_id, region_code
     ), order_values AS (
-        SELECT order_id, sum(quantity * unit_price * (100 - discount_percent) * 0.01) AS net
-        FROM order_items GROUP BY order_id
+        SELECT customer_id, region_code, copies, sum(quantity * unit_price * (100 - discount_percent) * 0.01) AS net
+        FROM chosen JOIN order_items USING (order_id)
+        GROUP BY order_id, customer_id, region_code, copies
     )
     SELECT region_code, customer_type, count(*) AS order_count, CAST(sum(net * copies) AS DOUBLE) AS revenue
-    FROM chosen JOIN order_values USING (order_id) LEFT JOIN shop_customers USING (customer_id)
+    FROM order_values LEFT JOIN shop_customers USING (customer_id)
     GROUP BY region_code, customer_type
 """
 DELIVERED_IN_MARCH = {"status": "DELIVERED", "start": datetime(2026, 3, 1), "end": datetime(2026, 4, 1)}

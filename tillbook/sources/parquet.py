@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import CLEAN_SCHEMAS, RAW_SCHEMAS, Shop
+from tillbook.functions.dates import DaySpan, month_of
+from tillbook.model import CLEAN_SCHEMAS, ITEMS, RAW_SCHEMAS, Shop
+from tillbook.operators.joins import lookup_side
 from tillbook.session import run_together
 from tillbook.sources import files
 
+_MONTH = "order_month"
+
 
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The delivered table ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
@@ -36,16 +41,36 @@ def store_tables(shop: Shop, root: str) -> Shop:
     """Create or replace the four cleaned tables under ``root`` and return them as read back.
 
     Each file of orders covers one stretch of time, so a filter on ``order_date`` skips the other files by their
-    statistics. Unlike folders per month, that needs no extra column in a caller's SQL.
+    statistics. Lines have no time of their own; they lie in one folder per month of their order, for ``open_tables``.
+    """
+    months = lookup_side(shop.orders, "order_id", **{_MONTH: month_of(F.min("order_date"))})
+    laid_out = shop._replace(
+        orders=shop.orders.repartitionByRange("order_date", "order_id", F.spark_partition_id()),
+        items=shop.items.join(months, "order_id", "left").select(*shop.items.columns, _MONTH).hint("rebalance", _MONTH),
+    )
+    writes = [
+        partial(store, rows, f"{root}/{name}", *({_MONTH} & set(rows.columns)))
+        for name, rows in laid_out.by_name().items()
+    ]
+    run_together(shop.orders.sparkSession, writes)
+    return open_tables(shop.orders.sparkSession, root)
+
+
+def open_tables(spark: SparkSession, root: str, days: Sequence[DaySpan] | None = None) -> Shop:
+    """The four cleaned tables that this or an earlier run stored under ``root``.
+
+    With ``days``, lines are read only from the months that these spans touch, which is enough for their orders.
     """
-    by_time = shop._replace(orders=shop.orders.repartitionByRange("order_date", "order_id", F.spark_partition_id()))
-    writes = [partial(store, rows, f"{root}/{name}") for name, rows in by_time.by_name().items()]
-    return Shop(*run_together(shop.orders.sparkSession, writes))
 
+    def table(name: str) -> DataFrame:
+        schema = CLEAN_SCHEMAS[name]
+        rows = spark.read.schema(f"{schema.toDDL()}, {_MONTH} date").parquet(f"{root}/{name}")
+        if name == ITEMS and days is not None:
+            touched = (F.col(_MONTH).between(month_of(span.first_day), span.last_day) for span in days)
+            rows = rows.filter(reduce(or_, touched, F.lit(False)))
+        return rows.select(*schema.names)
 
-def open_tables(spark: SparkSession, root: str) -> Shop:
-    """The four cleaned tables that this or an earlier run stored under ``root``."""
-    return Shop.build(lambda name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(f"{root}/{name}"))
+    return Shop.build(table)
 
 
 def query_tables(
