@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests import shops
 from tests.comparing import rows
 from tests.shops import AS_OF, line, order, update
-from tillbook.model import UPDATES
+from tillbook.model import ITEM_ARRIVALS, ITEMS, ORDER_ARRIVALS, ORDERS, UPDATES
 from tillbook.plans.fact_table import reload_sales_month, write_sales_facts
 from tillbook.plans.order_updates import DailyRevenue, OrderBook
 from tillbook.plans.quarantine import OrphanQuarantine
+from tillbook.queries.order_updates import daily_close_job
 
 
 def updates(spark, *versions):
@@ -28,7 +29,7 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
         book.merge(delivery)
         found = rows(book.read(), "order_id", "status", "update_id", "action")
         assert found == [(1, None, 5, "updated"), (2, "DELIVERED", None, "kept"), (3, "SHIPPED", 6, "inserted")]
-    assert rows(book.table.changed_keys(since=1)) == [(1,), (3,)]
+    assert rows(book.table.changed_rows(since=1), "order_id") == [(1,), (3,)]
 
 
 def test_a_refresh_writes_only_touched_groups_and_survives_a_stop(spark, tmp_path, failing_write):
@@ -48,7 +49,7 @@ def test_a_refresh_writes_only_touched_groups_and_survives_a_stop(spark, tmp_pat
     for _ in range(2):
         daily.refresh(updates(spark, update(2, 1, 4, region=None)), shop.items)
         assert rows(daily.read()) == [(None, day, 2, 100.0), ("WEST", day, 1, 5.0)]
-    assert rows(daily.summary.changed_keys(since=1)) == [(None, day), ("NORTH", day)]
+    assert rows(daily.summary.changed_rows(since=1), *daily.summary.key) == [(None, day), ("NORTH", day)]
 
 
 def test_a_line_is_released_once_even_after_a_stop(spark, tmp_path, failing_write):
@@ -82,3 +83,26 @@ def test_reloading_a_month_leaves_the_other_months_alone(spark, tmp_path):
     assert sorted(tmp_path.glob("order_month=2026-01/*")) == january_files
     with pytest.raises(ValueError):
         reload_sales_month(corrected, path, "../elsewhere")
+
+
+def test_late_rows_restate_a_closed_day_and_leave_its_earlier_versions(spark, tmp_path):
+    def log(*arrivals):
+        return [(number, key, datetime(2026, 3, day, 23, 59, 59)) for number, (key, day) in enumerate(arrivals)]
+
+    tables = {
+        ORDERS: [order(1), order(1), order(2), order(3, None), order(4, 4), order(5, 5, "09-03-2026"), order(6, 6)],
+        ITEMS: [line(1), line(1), line(2, 2, price=20), line(3, 3, price=None), *(line(n, n) for n in (4, 5, 6))],
+        ORDER_ARRIVALS: log((1, 1), (1, 8), (2, 3), (3, 1), (5, 1), (6, 1)),
+        ITEM_ARRIVALS: log((1, 1), (1, 6), (2, 1), (3, 4), (4, 1), (5, 1), (6, 1), (7, 4)),
+    }
+    tables[ITEMS].append(line(7, 6, quantity=-1, price=5))
+    folder, march = shops.write_delivery(tmp_path, tables), [None, *(date(2026, 3, day) for day in range(1, 10))]
+    expected = [
+        (march[1], march[1], 1, 2, 2, 200.0),
+        (march[1], march[3], 2, 3, 2, 220.0),
+        (march[1], march[4], 3, 4, 2, 215.0),
+        (march[9], march[9], 1, 1, 1, 100.0),
+    ]
+    for last_day, versions in [(2, 1), (4, 3), (4, 3), (1, 3), (9, 4)]:
+        assert rows(daily_close_job(spark, folder, f"{tmp_path}/books", march[last_day])) == expected[:versions]
+    assert rows(daily_close_job(spark, folder)) == expected

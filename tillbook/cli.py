@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -16,8 +16,9 @@ from tillbook.model import RAW_SCHEMAS
 from tillbook.operators.cleaning import repair_tables
 from tillbook.operators.defects import inject_defects
 from tillbook.operators.quality import FLAG_ONLY, STRICT, Action
-from tillbook.plans import batch, exports, reporting
+from tillbook.plans import batch, exports, imports, reporting
 from tillbook.plans.quarantine import quarantine_tables
+from tillbook.queries.order_updates import daily_close_job
 from tillbook.session import build_session
 from tillbook.sources.csv_files import read_extracts, write_csv_table, write_extracts
 from tillbook.sources.files import check_apart
@@ -26,6 +27,11 @@ from tillbook.sources.parquet import query_tables
 POLICIES = {"flag": FLAG_ONLY, "strict": STRICT, "cap": {**STRICT, "invalid_discount": Action.CAP}}
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Turn the raw CSV extracts into typed tables, accounting for every record and value that cannot be loaded."""
+    imports.import_extracts(spark, args.raw, args.out).groupBy("table_name", "outcome").count().show()
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Repair the raw CSV extracts and write the issue report."""
     batch.clean_extracts(spark, args.raw, args.cleaned, args.as_of, POLICIES[args.policy])
@@ -54,7 +60,7 @@ def _batch(spark: SparkSession, args: Namespace) -> None:
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split the raw CSV extracts into kept and quarantined rows, with reasons."""
     check_apart(spark, args.raw, args.out)
-    shop = repair_tables(read_extracts(spark, args.raw, RAW_SCHEMAS))
+    shop = repair_tables(imports.accepted_rows(imports.audit_extracts(spark, args.raw, RAW_SCHEMAS, args.out)))
     quarantine_tables(shop, args.out, args.as_of, POLICIES[args.policy])
 
 
@@ -70,6 +76,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     print(reporting.format_report(report.first()))
 
 
+def _close(spark: SparkSession, args: Namespace) -> None:
+    """Close the daily sales reports up to a day, keeping every earlier version."""
+    daily_close_job(spark, args.delivery, args.out, date.fromisoformat(args.last_day))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL question about the stored tables."""
     answer = query_tables(spark, args.tables, args.statement, dict(args.bind))
@@ -95,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--policy", choices=POLICIES, default=policy, help="default: %(default)s")
         return options
 
+    command(_import, "raw", "out")
     command(_clean, "raw", "cleaned", as_of=True, policy="flag")
     command(_load, "cleaned", "tables")
     command(_export, "tables", "out", as_of=True).add_argument("--only", nargs="+", metavar="ANALYSIS")
@@ -102,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_quarantine, "raw", "out", as_of=True, policy="strict")
     command(_dirty, "raw", "out")
     command(_report, "tables", "type", "start", "end").add_argument("--without-end-day", action="store_true")
+    command(_close, "delivery", "out", "last_day")
     sql = command(_sql, "tables", "statement")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a :NAME marker")
     sql.add_argument("--csv", metavar="FOLDER", help="write the whole answer here instead of showing its first rows")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.model import ITEM_ARRIVALS, ORDER_ARRIVALS
 from tillbook.operators import order_versions
+from tillbook.plans.daily_close import DailyClose
 from tillbook.plans.order_updates import DailyRevenue, OrderBook
 from tillbook.queries import sql_terms as sql
 from tillbook.queries.delivery import Delivery
@@ -61,3 +65,27 @@ def refresh_daily_revenue(spark: SparkSession, data_dir: str, out: str | None =
     summary.build(tables.orders, tables.items)
     summary.refresh(tables.updates, tables.items)
     return summary.read()
+
+
+DAILY_CLOSE_JOB_SQL = f"""
+    WITH counted AS (
+        SELECT order_id, customer_id, net, order_date::DATE AS order_day,
+               greatest(order_date, order_came, line_came)::DATE AS counts_from
+        FROM {sql.DISTINCT_ORDERS} JOIN {sql.DISTINCT_LINES} USING (order_id)
+        JOIN (SELECT order_id, min(arrived_at) AS order_came FROM order_arrivals GROUP BY ALL) USING (order_id)
+        JOIN (SELECT item_id, min(arrived_at) AS line_came FROM item_arrivals GROUP BY ALL) USING (item_id)
+        WHERE order_date IS NOT NULL
+    )
+    SELECT order_day, close_day, count(DISTINCT counts_from)::INTEGER AS version,
+           count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+           {sql.double("coalesce(sum(net), 0)")} AS revenue
+    FROM (SELECT DISTINCT order_day, counts_from AS close_day FROM counted) JOIN counted USING (order_day)
+    WHERE counts_from <= close_day GROUP BY ALL
+"""
+
+
+def daily_close_job(spark: SparkSession, data_dir: str, out: str | None = None, last_day: date = date.max) -> DataFrame:
+    """Close the days up to ``last_day`` that are still open, and return every stored version of each day's report."""
+    tables, books = Delivery(spark, data_dir), DailyClose(spark, out or work_folder(spark, "daily-close"))
+    books.close(tables.orders, tables.items, tables.raw(ORDER_ARRIVALS), tables.raw(ITEM_ARRIVALS), last_day)
+    return books.read()
