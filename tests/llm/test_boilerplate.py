@@ -47,13 +47,14 @@ def test_lines_are_counted_per_host_and_distinct_document(spark, as_if_large):
     found = rows(cleaned, "doc_id", "clean_text", "removed_lines", "removed_words", "depleted", "key")
     assert len(found) == len(given)
     assert found[1:201] == [(page, prose(page, 40) + "\n", 2, 8, False, "extra") for page in range(200)]
-    assert [row[1:5] for row in found[201:204]] == [("Too little left.", 1, 4, True), ("Short but whole.", 0, 0, False), ("", 0, 0, False)]
+    assert found[201][1:5] == ("Too little left.", 1, 4, True)
+    assert [row[1:5] for row in found[202:204]] == [("Short but whole.", 0, 0, False), ("", 0, 0, False)]
     assert all(row[2:5] == (0, 0, False) for row in found[204:])
 
 
 def test_a_line_must_be_above_both_limits(spark):
-    given = [(page, f"{prose(page, 30)}\n" + "rare\n" * (page < 10) + "often " * 99 * (page < 11), "a") for page in range(100)]
-    docs = documents(spark, given)
+    footers = ["rare\n" * (page < 10) + "often " * 99 * (page < 11) for page in range(100)]
+    docs = documents(spark, [(page, f"{prose(page, 30)}\n{footer}", "a") for page, footer in enumerate(footers)])
     found = rows(remove_boilerplate(docs, LineLimits(max_documents=2, max_share=0.1)), "removed_words", "depleted")
     assert Counter(found) == {(0, False): 89, (99, True): 11}
     assert remove_boilerplate(docs.limit(0)).isEmpty()

@@ -41,7 +41,9 @@ def plain_counts(text: str | None) -> tuple:
     lowered = re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    places = [(at, name) for name, run in phrases.items() for at in range(len(words)) if words[at : at + len(run)] == run]
+    places = [
+        (at, name) for name, run in phrases.items() for at in range(len(words)) if words[at : at + len(run)] == run
+    ]
     starts, labels = [at for at, _ in places], ",".join(sorted({name for _, name in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -65,9 +67,10 @@ def test_priority_and_containment_resolve_overlaps(spark):
         Rule(Priority.MENTION, "weaker after", "h", "g h"),
         Rule(Priority.TAG, "gated out", "z", "h"),
     ]
-    ((_, words, detections, labels, score),) = rows(scan_licenses(documents(spark, [(1, "A b, c d e f g h", "")]), rules))
+    docs = documents(spark, [(1, "A b, c d e f g h", "")])
+    ((_, words, detections, labels, score),) = rows(scan_licenses(docs, rules))
     assert (words, labels, score) == (8, ["merely overlapping", "outer", "strong"], 1.0)
-    assert [(found.first_word, found.last_word) for found in detections if not found.suppressed] == [(0, 2), (2, 3), (5, 6)]
+    assert [found[:2] for found in detections if not found.suppressed] == [(0, 2), (2, 3), (5, 6)]
     assert len(detections) == 7
 
 

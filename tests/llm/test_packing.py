@@ -93,7 +93,8 @@ def test_other_tokenizers_get_whole_texts(tokenizer):
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=30))
 def test_a_plan_places_every_piece_once(counts):
     plan = packing_plan.plan_patterns(np.array([0, *counts]))
-    placed = [sum(pattern.count(length) * times for pattern, times in plan.items()) for length in range(1, len(counts) + 1)]
+    lengths = range(1, len(counts) + 1)
+    placed = [sum(pattern.count(length) * times for pattern, times in plan.items()) for length in lengths]
     assert placed == counts and all(sum(pattern) <= len(counts) for pattern in plan)
 
 

@@ -32,7 +32,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    judged = url_filter.filter_urls(pages(spark, [(None, url, None) for url in expected] * 2), queries.URL_RULES, damping=0)
+    twice = pages(spark, [(None, url, None) for url in expected] * 2)
+    judged = url_filter.filter_urls(twice, queries.URL_RULES, damping=0)
     found = rows(judged, "url", "host", "path", "rule", "verdict")
     assert {row[0]: row[1:] for row in found} == expected and len(found) == 2 * len(expected)
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
@@ -41,7 +42,8 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_links_are_distinct_pairs_of_different_hosts(spark):
     html = """<A class=x HREF='HTTP://B.org/x'><a href="//c.org"><a href=https://b.org?y><a href="/own">
         <a rel="nofollow" href="http://d.org"><a href="http://www.a.org/"><img src="http://e.org">""" + "<a " * 50_000
-    links = url_filter.host_links(pages(spark, [(1, "http://www.a.org/", html), (2, None, html), (3, "x://1.2.3.4", "")]))
+    given = [(1, "http://www.a.org/", html), (2, None, html), (3, "x://1.2.3.4", "")]
+    links = url_filter.host_links(pages(spark, given))
     assert rows(links) == [("a.org", "www.a.org"), *(("www.a.org", f"{name}.org") for name in "abc")]
 
 
@@ -69,5 +71,6 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     table = pages(spark, given)
     seeds = url_filter.hosts_named_with(table, ["poker"])
     judged = url_filter.filter_urls(table, [UrlRule(BLOCK, "bad"), UrlRule(ALLOW, "good")], seeds, min_distrust=0.4)
-    assert {host for host, verdict in rows(judged, "host", "verdict") if verdict == BLOCK} == {"bad", "feeder", "far", "poker", "also"}
+    blocked = {host for host, verdict in rows(judged, "host", "verdict") if verdict == BLOCK}
+    assert blocked == {"bad", "feeder", "far", "poker", "also"}
     assert url_filter.filter_urls(table.limit(0), []).isEmpty()

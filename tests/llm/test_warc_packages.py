@@ -33,11 +33,13 @@ def pages(spark, given):
 
 def foreign_package(path: Path, payloads: list[bytes], archive_method: int = zipfile.ZIP_STORED) -> None:
     """A made-up package with plain records, a gzipped index, and a comment that imitates an end record."""
-    records = [b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(p), p) for p in payloads]
+    layout = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    records = [layout % (len(payload), payload) for payload in payloads]
     index = "!meta 0 {}\n"
     for place, record in enumerate(records):
         location = {"offset": str(sum(map(len, records[:place]))), "length": str(len(record)), "filename": "é.warc"}
-        index += f"org,example)/{place} 20200101000000 {json.dumps({'url': f'http://example.org/{place}', **location})}\n"
+        entry = json.dumps({"url": f"http://example.org/{place}", **location})
+        index += f"org,example)/{place} 20200101000000 {entry}\n"
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()), zipfile.ZIP_DEFLATED)
         package.writestr("archive/é.warc", b"".join(records), archive_method)
@@ -46,13 +48,15 @@ def foreign_package(path: Path, payloads: list[bytes], archive_method: int = zip
 
 def test_the_sample_pages_read_back(spark, medium_dir):
     expected = [(i, len(html.encode()), digest(html)) for i, html in read_rows(medium_dir, "pages", "page_id", "html")]
-    assert rows(queries.archived_pages(spark, medium_dir), "page_id", "payload_bytes", "payload_digest") == sorted(expected)
+    found = rows(queries.archived_pages(spark, medium_dir), "page_id", "payload_bytes", "payload_digest")
+    assert found == sorted(expected)
 
 
 def test_equal_payloads_revisit_the_largest_id(spark, as_if_large, tmp_path):
     tricky, long_html = "é\r\n\r\nWARC/1.1\r\n\x00", prose(1, 300_000)
-    given = [(1, "http://a/", tricky), (3, "http://b/ x\r\n", tricky), (None, "", tricky), (4, None, None), (-5, "u", "")]
-    given += [(6, "v", long_html), (7, "w", "twice"), (7, "w", "twice"), *((i, "h", "hot") for i in range(100, 400))]
+    given = [(1, "http://a/", tricky), (3, "http://b/ x\r\n", tricky), (None, "", tricky), (4, None, None)]
+    given += [(-5, "u", ""), (6, "v", long_html), (7, "w", "twice"), (7, "w", "twice")]
+    given += [(page_id, "h", "hot") for page_id in range(100, 400)]
     packages = write_packages(pages(spark, given), str(tmp_path), FETCHED, package_records=40)
     records = read_records(read_index(packages.union(packages)))
     found = rows(records, "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest")
@@ -91,7 +95,8 @@ def test_directories_agree_with_the_standard_library(tmp_path, monkeypatch, zip6
     foreign_package(path := tmp_path / "other.wacz", [b"one", b"two"])
     assert (b"PK\6\6" in path.read_bytes()) == zip64
     with pa.OSFile(str(path)) as file:
-        found = {member.name: zip_directory.open_member(file, member).read() for member in zip_directory.read_directory(file)}
+        members = zip_directory.read_directory(file)
+        found = {member.name: zip_directory.open_member(file, member).read() for member in members}
     # The standard library is misled by the comment, so it reads a copy without one.
     (plain := tmp_path / "plain.zip").write_bytes(path.read_bytes()[:-36] + b"\0\0")
     with zipfile.ZipFile(plain) as package:
@@ -104,7 +109,8 @@ def test_only_the_wanted_ranges_are_read_and_damage_is_reported(spark, tmp_path)
     path.write_bytes(path.read_bytes().replace(b"WARC/1.0", b"JUNK/1.0", 1))
     index = read_index(list_packages(spark, str(tmp_path)))
     assert rows(read_records(index.filter(F.col("url").endswith("/2"))), "payload", "error") == [(b"three", None)]
-    assert rows(read_records(index), "payload", "error") == [(None, "Not a whole WARC record"), (b"three", None), (b"two", None)]
+    found = rows(read_records(index), "payload", "error")
+    assert found == [(None, "Not a whole WARC record"), (b"three", None), (b"two", None)]
 
 
 def test_unreadable_packages_are_refused(spark, tmp_path):

@@ -118,6 +118,13 @@ _PASSAGES = _rules(
     ("ofl", "reserved font", "with reserved font names?"),
     ("artistic", "perl itself", "under the same terms as perl(?: 5)? itself"),
     ("php", "php freely", "this product includes php software freely available"),
+    ("epl", "accompanying materials", "this program and the accompanying materials are made available under"),
+    ("ms-pl", "governs accompanying", "this license governs use of the accompanying software"),
+    ("unicode", "unicode obtaining", "to any person obtaining a copy of the unicode data files"),
+    ("ijg", "jpeg independent", "based in part on the work of the independent jpeg group"),
+    ("fair", "instrument retained", "usage of the works is permitted provided that this instrument is retained"),
+    ("verbatim-copying", "verbatim entire", "verbatim copying and distribution of this entire ... permitted"),
+    ("cc-by", "unrestricted cited", "permits unrestricted use ... provided the original work is properly cited"),
     ("us-government-work", "government copyright", "work of the (?:u s|us|united states) government ... copyright"),
     ("ogl-uk", "sector information", "contains public sector information licensed under"),
     ("proprietary", "part reproduced", r"no part of this \S+ may be reproduced"),
@@ -232,6 +239,8 @@ _NAMES = _rules(
     ("ogl-canada", "government canada license|licence", f"open government {_LICENSE} canada"),
     ("etalab", "licence ouverte", "licence ouverte"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
+    ("iodl", "italian open data", f"italian open data {_LICENSE}"),
+    ("open-parliament", "open parliament license|licence", f"open parliament {_LICENSE}"),
     ("nlod", "norwegian licence", "norwegian licence for open government data"),
     ("opubl", "open publication license|licence", f"open publication {_LICENSE}"),
     ("open-game", "open game|gaming license|licence", f"open (?:game|gaming) {_LICENSE}"),
@@ -252,10 +261,20 @@ _NAMES = _rules(
     ("proprietary", "direitos reservados", "todos os direitos reservados"),
     ("proprietary", "rechten voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "prawa zastrzeżone", "wszelkie prawa zastrzeżone"),
+    ("proprietary", "rättigheter förbehållna", "alla rättigheter förbehållna"),
+    ("proprietary", "rettigheder forbeholdes", "alle rettigheder forbeholdes"),
+    ("proprietary", "rettigheter forbeholdt|reservert", "alle rettigheter (?:forbeholdt|reservert)"),
+    ("proprietary", "oikeudet pidätetään", "kaikki oikeudet pidätetään"),
+    ("proprietary", "práva vyhrazena", "všechna práva vyhrazena"),
+    ("proprietary", "jog fenntartva", "minden jog fenntartva"),
+    ("proprietary", "drepturile rezervate", "toate drepturile(?: sunt)? rezervate"),
+    ("proprietary", "hakları saklıdır", "tüm hakları saklıdır"),
+    ("proprietary", "cipta dilindungi", "hak cipta dilindungi"),
     ("proprietary", "права защищены", "[Вв]се права защищены"),
     ("proprietary", "proprietary confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "end user agreement", f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial|noncommercial only", "for (?:personal )?non ?commercial (?:use|purposes) only"),
+    ("no-data-mining", "mining prohibited|reserved", "text and data mining ... (?:is|are) (?:prohibited|reserved)"),
     ("research-only", "research|academic only", "for (?:research|academic) (?:use|purposes) only"),
 )
 

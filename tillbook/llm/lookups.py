@@ -9,38 +9,28 @@ from tillbook.llm.columns import unused_names
 from tillbook.session import materialize
 
 
-def look_up(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts``, which has one row per ``key``; they are null where a key has no row.
-
-    The facts are stored first. Spark then broadcasts them if their measured size allows, and no text is shuffled.
-    """
-    return _left_join(rows, key, materialize(facts))
-
-
 def look_up_salted(rows: DataFrame, key: Column, facts: DataFrame, scatter_by: Column) -> DataFrame:
-    """``look_up`` for keys of which one may hold much of ``rows``. In ``facts``, ``key_rows`` says how many it holds.
+    """Add the columns of ``facts``, which has one row per ``key``; they are null where a key has no row.
 
-    A key with more than a quarter of a shuffle partition's share is cut by a hash of ``scatter_by`` into parts of
-    that size. Fewer than four keys per shuffle partition can be so large, which bounds the list that is broadcast.
+    The facts are stored first, so Spark broadcasts them if their measured size allows and no text is shuffled.
+    Otherwise one key may hold much of ``rows``; the column ``key_rows`` of ``facts`` says how many. A key with more
+    than a quarter of a shuffle partition's share is cut by a hash of ``scatter_by`` into parts of that size. Fewer
+    than four keys per shuffle partition can be so large, which bounds the list of them that is broadcast.
     """
     facts = materialize(facts)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part_rows = (facts.agg(F.sum("key_rows")).first()[0] or 0) // (4 * partitions) + 1
     part_count = F.greatest(F.ceil(F.col("key_rows") / part_rows), F.lit(1))
-    hot_key, parts, salt = unused_names(rows, "hot_key", "parts", "salt")
-
-    hot = facts.filter(part_count > 1).select(F.col("key").alias(hot_key), part_count.alias(parts))
-    marked = rows.withColumn(hot_key, key).join(F.broadcast(hot), hot_key, "left")
-    marked = marked.withColumn(salt, F.pmod(F.xxhash64(scatter_by), F.coalesce(parts, F.lit(1))))
-    copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), part_count - 1)))
-    copies = copies.withColumn("key", F.struct("key", "_part")).drop("_part", "key_rows")
-    salted_key = F.struct(F.col(hot_key).alias("key"), F.col(salt).alias("_part"))
-    return _left_join(marked, salted_key, copies).drop(hot_key, parts, salt)
-
-
-def _left_join(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
-    names = [name for name in facts.columns if name != "key"]
-    join_key, found = unused_names(rows, "key", "found")
-    packed = facts.select(F.col("key").alias(join_key), F.struct(*names).alias(found))
-    joined = rows.withColumn(join_key, key).join(packed, join_key, "left")
-    return joined.withColumns({name: F.col(found)[name] for name in names}).drop(join_key, found)
+    join_key, parts, salt, found = unused_names(rows, "key", "parts", "salt", "found")
+
+    hot = facts.filter(part_count > 1).select(F.col("key").alias(join_key), part_count.alias(parts))
+    marked = rows.withColumn(join_key, key).join(F.broadcast(hot), join_key, "left")
+    # The input partition scatters even those rows that are exact repeats of each other.
+    scatter = F.xxhash64(scatter_by, F.spark_partition_id())
+    salted = marked.withColumn(salt, F.pmod(scatter, F.coalesce(parts, F.lit(1))))
+
+    names = [name for name in facts.columns if name not in ("key", "key_rows")]
+    every_part = F.explode(F.sequence(F.lit(0), part_count - 1))
+    copies = facts.select("key", every_part, F.struct(*names)).toDF(join_key, salt, found)
+    joined = salted.join(copies, [join_key, salt], "left")
+    return joined.withColumns({name: F.col(found)[name] for name in names}).drop(join_key, parts, salt, found)

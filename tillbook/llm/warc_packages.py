@@ -32,6 +32,7 @@ from tillbook.llm.lookups import look_up_salted
 from tillbook.llm.warc_records import Record, decode_record, encode_record, payload_digest, target_uri
 from tillbook.operators.joins import spread
 from tillbook.session import materialize
+from tillbook.sources.files import qualified
 
 _PACKAGES = "path string, records long"
 _INDEX = "package string, member string, position long, length long, url string, captured string, mime string"
@@ -76,7 +77,7 @@ def write_packages(
     )
     planned = look_up_salted(rows, content, repeated, F.struct("id", "url"))
     planned = planned.withColumn("original", F.when(~F.col("original.id").eqNullSafe(F.col("id")), F.col("original")))
-    schema = _arrow_schema(_PACKAGES)
+    folder, schema = qualified(pages.sparkSession, folder), _arrow_schema(_PACKAGES)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (page for batch in batches for page in batch.to_pylist())

@@ -40,7 +40,8 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
     directory = io.BytesIO(file.read_at(size, position))
     members = []
     for _ in range(count):
-        flags, method, crc32, stored_size, size, *lengths, header = _unpack(_ENTRY, directory.read(calcsize(_ENTRY)), 1, 2)
+        entry = directory.read(calcsize(_ENTRY))
+        flags, method, crc32, stored_size, size, *lengths, header = _unpack(_ENTRY, entry, 1, 2)
         name, extra, _ = map(directory.read, lengths)
         if flags & _ENCRYPTED:
             raise ValueError("Encrypted ZIP members cannot be read")
