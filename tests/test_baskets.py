@@ -90,7 +90,8 @@ def test_giant_orders_give_rules_without_being_paired(giant_shop):
     rules = affinity.cross_sell_rules(giant_shop.orders, giant_shop.items).toPandas().sort_values("place")
     assert len(rules) == 500_000
     assert list(rules[rules.product_id == 2].other_id) == [0, 1, 3, 4, 8]
-    assert rules[rules.product_id == 5][["other_id", "together"]].values.tolist() == [[6, 5], [7, 4], [0, 3], [1, 3], [2, 3]]
+    partners = rules[rules.product_id == 5][["other_id", "together"]]
+    assert partners.values.tolist() == [[6, 5], [7, 4], [0, 3], [1, 3], [2, 3]]
 
 
 def test_giant_orders_form_a_group_without_being_paired(giant_shop):

@@ -94,7 +94,8 @@ def test_the_stages_also_run_one_by_one(spark, raw, tmp_path, capsys):
 
 UNTIDY_PRODUCTS = (
     "product_id,product_name,category,subcategory,cost_price\n"
-    '1,Mug,Home,Cups, 5.00\n2,Disk 5",Tech,"a\nb",7"\n   \n3e0,Pot,Home,,1e3\n4,Lid,Home\n5,Jar,Home,Cups,12,50\n6,"Pan\n'
+    '1,Mug,Home,Cups, 5.00\n2,Disk 5",Tech,"a\nb",7"\n   \n3e0,Pot,Home,,1e3\n'
+    '4,Lid,Home\n5,Jar,Home,Cups,12,50\n6,"Pan\n'
 )
 
 
@@ -111,7 +112,8 @@ def test_every_record_and_value_that_is_not_loaded_is_accounted_for(spark, raw,
         (5, "rejected", None, None, None),
         (6, "rejected", None, None, None),
     ]
-    assert rows(Delivery(spark, out).products, "product_id", "subcategory") == [(1, "Cups"), (2, "a\nb"), (3, None), (4, None)]
+    stored = rows(Delivery(spark, out).products, "product_id", "subcategory")
+    assert stored == [(1, "Cups"), (2, "a\nb"), (3, None), (4, None)]
     assert rows(spark.read.parquet(f"{out}/faulty_records"), "raw_text", "reason") == [
         ('2,Disk 5",Tech,"a\nb",7"', "unconvertible"),
         ("4,Lid,Home", "absent_field"),

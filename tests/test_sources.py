@@ -54,8 +54,8 @@ def test_a_file_with_quoted_line_breaks_gives_the_same_records_however_it_is_spl
     records = [",".join([str(key), *rng.choices(fields, [9] * 8 + [1], k=4)]) for key in range(200)]
     text = "\n".join(["\ufeffkey,a,b,c,d", *records[:100], "   ", "", *records[100:]])
     (path := tmp_path / "odd.csv").write_bytes(text.encode())
-    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with session_settings(spark, settings):
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), **small_batches}):
         table = read_csv_table(spark, str(path), StructType.fromDDL("key int, a string, b string, c string, d string"))
         found = rows(table.select("*", F.spark_partition_id()))
     assert [row[:-1] for row in found] == [(int(key), *(v or None for v in rest)) for key, *rest in csv.reader(records)]

@@ -7,6 +7,7 @@ same number of times whether one report is asked for or thousands.
 from __future__ import annotations
 
 from functools import reduce
+from heapq import nlargest
 from itertools import accumulate, pairwise
 from operator import or_
 
@@ -164,8 +165,8 @@ def _merged_spans(ranges: DataFrame) -> list[DaySpan]:
     """
     by_start = sorted(ranges.toDF("first", "last").groupBy("first").agg(F.max("last")).collect())
     firsts, reaches = [first for first, _ in by_start], list(accumulate((last for _, last in by_start), max))
-    gaps = sorted((reaches[at - 1] - firsts[at], at) for at in range(1, len(firsts)) if firsts[at] > reaches[at - 1] + 1)
-    cuts = sorted({0, len(firsts), *(at for _, at in gaps[: _MAX_SPANS - 1])})
+    widest = nlargest(_MAX_SPANS - 1, ((firsts[at] - reaches[at - 1], at) for at in range(1, len(firsts))))
+    cuts = sorted({0, len(firsts), *(at for gap, at in widest if gap > 1)})
     return [DaySpan(firsts[start], reaches[stop - 1]) for start, stop in pairwise(cuts)]
 
 

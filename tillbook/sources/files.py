@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system on which Spark would look for it, for libraries that have other defaults."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -51,9 +57,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 def check_apart(spark: SparkSession, source: str, target: str) -> None:
     """Raise ``ValueError`` if both name the same folder, in which a job would replace the tables it is reading."""
-    located = _locate(spark, source), _locate(spark, target)
-    one, other = (file_system.makeQualified(hadoop_path) for file_system, hadoop_path in located)
-    if one.equals(other):
+    if qualified(spark, source) == qualified(spark, target):
         raise ValueError(f"{target} is the input folder; choose another for the output")
 
 
