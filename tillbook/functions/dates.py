@@ -42,11 +42,6 @@ class DaySpan(NamedTuple):
         """The last day as a constant."""
         return F.date_from_unix_date(F.lit(self.last))
 
-    def holds(self, time: Column) -> Column:
-        """Whether a zoneless time lies in the span, as a test that can reach a Parquet scan."""
-        since, until = self.first_day, F.date_add(self.last_day, 1)
-        return (time >= since.cast("timestamp_ntz")) & (time < until.cast("timestamp_ntz"))
-
 
 _YEAR = r"(?!0000)\d{4}"
 
@@ -70,6 +65,15 @@ def time_literal(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_spans(time: Column, spans: Sequence[DaySpan]) -> Column:
+    """Whether a zoneless time lies in one of the spans, as a test that can reach a Parquet scan."""
+    found = F.lit(False)
+    for span in spans:
+        since, until = (day.cast("timestamp_ntz") for day in (span.first_day, F.date_add(span.last_day, 1)))
+        found |= (time >= since) & (time < until)
+    return found
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a time."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")

@@ -6,15 +6,13 @@ same number of times whether one report is asked for or thousands.
 
 from __future__ import annotations
 
-from functools import reduce
 from heapq import nlargest
 from itertools import accumulate, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import GRAINS, PLAIN_DAY, DaySpan, day_of, period_start
+from tillbook.functions.dates import GRAINS, PLAIN_DAY, DaySpan, day_of, in_spans, period_start
 from tillbook.functions.money import gross, or_zero, percent_change, published
 from tillbook.functions.text import strip_space
 from tillbook.operators.joins import lookup_side
@@ -122,7 +120,8 @@ def periodic_reports(
 
     dated = with_time(orders)
     totals = in_periods(_daily_activity(dated, items)).groupBy(*_PERIOD).agg(*_figures(F.col("period_start")))
-    best = _best_sellers(in_periods(_daily_product_sales(dated, items)), products, _PERIOD, TOP_PRODUCTS)
+    daily_sales = _product_sales(_order_days(dated), items, ["day"])
+    best = _best_sellers(in_periods(daily_sales), products, _PERIOD, TOP_PRODUCTS)
     calendar = Window.partitionBy("grain").orderBy("period_start")
     period_before = period_start(F.col("grain"), F.date_sub("period_start", 1))
     follows_directly = F.lag("period_start").over(calendar) == period_before
@@ -171,9 +170,9 @@ def _merged_spans(ranges: DataFrame) -> list[DaySpan]:
 
 
 def _within_reach(orders: DataFrame, cells: DataFrame) -> DataFrame:
-    """The orders in or near the cells. The bounds are constants, so they reach the Parquet scan."""
+    """The orders in or near the cells. A time that is still to be parsed is parsed once, not once per span."""
     spans = _merged_spans(cells.select("cell_start", F.col("cell_start") + F.col("cell_days") - 1))
-    return orders.filter(reduce(or_, (span.holds(F.col("order_date")) for span in spans), F.lit(False)))
+    return orders.filter(F.exists(F.array("order_date"), lambda time: in_spans(time, spans)))
 
 
 def _in_cells(daily: DataFrame) -> DataFrame:
@@ -192,9 +191,8 @@ def _range_best_sellers(
     cells: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
     """Sales are summed per block before ranges multiply them, so a long range costs one row per product and block."""
-    daily = _in_cells(_daily_product_sales(_within_reach(orders, cells), items)).join(cells, _CELL, "left_semi")
-    sales = daily.groupBy(*_CELL, "product_id").agg(F.sum("gross_revenue").alias("gross_revenue"))
-    return _best_sellers(sales.join(cells, _CELL), products, _RANGE, count)
+    orders_in_cells = _in_cells(_order_days(with_time(orders))).join(cells, _CELL, "left_semi")
+    return _best_sellers(_product_sales(orders_in_cells, items, _CELL).join(cells, _CELL), products, _RANGE, count)
 
 
 def _daily_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -220,13 +218,13 @@ def _figures(first_day: Column) -> list[Column]:
     return [total.alias(name) for total, name in zip(sums, _FIGURES)]
 
 
-def _daily_product_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    order_days = lookup_side(orders, "order_id", day_of("order_date").alias("day"), copies=F.count("*"))
-    return (
-        items.join(order_days, "order_id")
-        .groupBy("day", "product_id")
-        .agg(F.sum(gross() * F.col("copies")).alias("gross_revenue"))
-    )
+def _order_days(orders: DataFrame) -> DataFrame:
+    return lookup_side(orders, "order_id", day_of("order_date").alias("day"), copies=F.count("*"))
+
+
+def _product_sales(order_days: DataFrame, items: DataFrame, period: list[str]) -> DataFrame:
+    sold = items.join(order_days, "order_id").groupBy(*period, "product_id")
+    return sold.agg(F.sum(gross() * F.col("copies")).alias("gross_revenue"))
 
 
 def _best_sellers(sales: DataFrame, products: DataFrame, period: list[str], count: int) -> DataFrame:

@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import DaySpan, month_of
-from tillbook.model import CLEAN_SCHEMAS, ITEMS, RAW_SCHEMAS, Shop
+from tillbook.functions.dates import DaySpan, in_spans, month_of
+from tillbook.model import CLEAN_SCHEMAS, ITEMS, ORDERS, RAW_SCHEMAS, Shop
 from tillbook.operators.joins import lookup_side
 from tillbook.session import run_together
 from tillbook.sources import files
@@ -59,12 +59,14 @@ def store_tables(shop: Shop, root: str) -> Shop:
 def open_tables(spark: SparkSession, root: str, days: Sequence[DaySpan] | None = None) -> Shop:
     """The four cleaned tables that this or an earlier run stored under ``root``.
 
-    With ``days``, lines are read only from the months that these spans touch, which is enough for their orders.
+    With ``days``, only the orders in these spans are read, and only the lines of the months that they touch.
     """
 
     def table(name: str) -> DataFrame:
         schema = CLEAN_SCHEMAS[name]
         rows = spark.read.schema(f"{schema.toDDL()}, {_MONTH} date").parquet(f"{root}/{name}")
+        if name == ORDERS and days is not None:
+            rows = rows.filter(in_spans(F.col("order_date"), days))
         if name == ITEMS and days is not None:
             touched = (F.col(_MONTH).between(month_of(span.first_day), span.last_day) for span in days)
             rows = rows.filter(reduce(or_, touched, F.lit(False)))
