@@ -78,10 +78,11 @@ def test_empty_tables_pack_and_impossible_lengths_do_not(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
 def test_tokenizing_by_words_changes_no_id(tokenizer, texts):
-    encoder = tokens.WordEncoder(tokenizer)
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encoder.encode(pa.array(texts[:1])).to_pylist() == expected[:1]
-    assert encoder.encode(pa.array(["skipped", *texts]).slice(1)).to_pylist() == expected
+    by_words = tokens.WordEncoder(tokenizer)
+    for encoder in (tokens.TextEncoder(tokenizer), by_words, by_words):
+        ids, ends = encoder.encode(pa.array(["skipped", *texts]).slice(1))
+        assert [own.tolist() for own in np.split(ids, ends)] == [*expected, []]
 
 
 def test_other_tokenizers_get_whole_texts(tokenizer):

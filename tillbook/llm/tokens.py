@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
+from array import array
 from collections.abc import Iterator
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.columns import or_empty
 
-_STEP = 4096
-_REMEMBERED_BYTES = 32 << 20
-_ID_LISTS = pa.large_list(pa.uint32())
+# Texts tokenized in one step and words remembered by a worker. Together they take about a hundred megabytes.
+_STEP, _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 512, 340_000, 14
 
 _PUNCTUATION = b".,;:!?"
 _VISIBLE, _LETTER, _MARK, _MAYBE_SPACE = range(4)
@@ -50,13 +50,12 @@ def cut_into_pieces(
     shipped = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
         encoder = shipped.value.setdefault("encoder", make_encoder(shipped.value["tokenizer"]))
         for batch in (whole.slice(at, _STEP) for whole in batches for at in range(0, len(whole), _STEP)):
-            encoded = encoder.encode(batch["text"])
-            sizes = encoded.value_lengths().to_numpy()
-            ids = np.insert(encoded.flatten().to_numpy(), sizes.cumsum(), end_id)
-            yield _pieces(batch["id"], ids, sizes + 1, piece_tokens)
+            ids, ends = encoder.encode(batch["text"])
+            yield _pieces(batch["id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, piece_tokens)
 
     texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(or_empty(text_column)).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
@@ -82,22 +81,21 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text."""
-        parts = []
-        for start in range(0, len(texts), _STEP):
-            some = texts.slice(start, _STEP).to_pylist()
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], _ID_LISTS))
-        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        return _ids_and_ends(pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary()))
+
+    def _packed_ids(self, text: str) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, by tokenizing each distinct word once and remembering it."""
+    """Gives the same ids several times faster, by tokenizing each distinct word once and remembering short ones."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self.known: dict[bytes, bytes] = {}
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
@@ -113,25 +111,33 @@ class WordEncoder(TextEncoder):
             and not any(set(token["content"].encode()) & set(b" \n" + _PUNCTUATION) for token in added)
         )
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        texts = texts.cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = _bytes_and_bounds(texts)
         cuts = _word_starts(data, bounds)
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        encoded = self._recall(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
-
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self.known_ids, super().encode(new_words)])
-        if ids.nbytes < _REMEMBERED_BYTES:
-            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new_words]), ids
-        return ids.take(places)
+        packed = [self.known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids, ends = _ids_and_ends(pa.array(packed, pa.large_binary()).take(coded.indices))
+        return ids, np.append(0, ends)[cuts.searchsorted(bounds[1:])]
+
+    def _learn(self, word: bytes) -> bytes:
+        packed = self._packed_ids(word.decode())
+        if len(word) <= _REMEMBERED_WORD_BYTES and len(self.known) < _REMEMBERED_WORDS:
+            self.known[word] = packed
+        return packed
+
+
+def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, without a copy, and the places between the values, from 0 to the end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _ids_and_ends(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = _bytes_and_bounds(packed)
+    return data.view(np.uint32), bounds[1:] // 4
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
