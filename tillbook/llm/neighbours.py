@@ -23,8 +23,8 @@ class IndexSettings:
     and ``sample_vectors`` other vectors. It gets the cheapest shape that finds the share ``recall`` of them."""
 
     recall: float = 0.96
-    tables: int = 16
-    max_probes: int = 128
+    tables: int = 4
+    max_probes: int = 512
     sample_queries: int = 200
     sample_vectors: int = 2_000
 
