@@ -45,6 +45,8 @@ def test_links_are_distinct_pairs_of_different_hosts(spark):
     given = [(1, "http://www.a.org/", html), (2, None, html), (3, "x://1.2.3.4", "")]
     links = url_filter.host_links(pages(spark, given))
     assert rows(links) == [("a.org", "www.a.org"), *(("www.a.org", f"{name}.org") for name in "abc")]
+    chain = url_filter.host_links(pages(spark, [(1, "http://c.b.a.org", None)])).filter("source < target")
+    assert rows(chain) == [("a.org", "b.a.org"), ("b.a.org", "c.b.a.org")]
 
 
 def test_scores_solve_the_pagerank_equations_with_a_split_hub(spark, as_if_large, monkeypatch):

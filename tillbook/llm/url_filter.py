@@ -22,8 +22,8 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _ANCHOR = r"(?i)<a\s[^<>]*+"
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
 _NO_ENDORSEMENT = r"""(?i)\srel\s*+=\s*+["']?[\w ]{0,80}\b(?:nofollow|ugc|sponsored)\b"""
-# All but the first label of a name, if that leaves more than a top-level domain and is no numeric address.
-_PARENT_DOMAIN = r"^[^.]+\.([^.]+\..*[a-z].*)"
+# A valid domain name, not a numeric address, that lies below a second-level domain.
+_SUBDOMAIN = r"\A(?=.{1,253}\z)(?:[^.]++\.){2,}[a-z][^.]*\z"
 _TARGETS_PER_ROW = 10_000
 
 
@@ -96,16 +96,17 @@ def hosts_named_with(pages: DataFrame, words: Sequence[str], url_column: str = "
 def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """The distinct ``source, target`` pairs of different hosts, so that a site-wide link counts once.
 
-    They are the pages' hyperlinks, except those marked as no endorsement, and a link each way between a page's host
-    and its parent domain, since whoever runs one answers for the other.
+    They are the pages' hyperlinks, except those marked as no endorsement, and links each way from a page's host
+    up through its parent domains, short of the top-level one, since whoever runs a domain answers for those below it.
     """
     anchors = F.regexp_extract_all(or_empty(html_column), F.lit(_ANCHOR), 0)
     endorsing = F.filter(anchors, lambda a: ~a.rlike(_NO_ENDORSEMENT))
     targets = F.array_distinct(F.transform(endorsing, lambda a: ascii_lower(F.regexp_extract(a, _LINKED_HOST, 1))))
     linked = pages.select(url_host(url_column).alias("source"), F.explode(targets).alias("target"))
-    hosts = pages.select(url_host(url_column).alias("host")).distinct()
-    host, parent = F.col("host"), F.regexp_extract("host", _PARENT_DOMAIN, 1)
-    links = linked.union(hosts.select(F.stack(F.lit(2), host, parent, parent, host)))
+    hosts = pages.select(url_host(url_column).alias("host")).distinct().filter(F.col("host").rlike(_SUBDOMAIN))
+    levels = hosts.withColumn("labels", F.explode(F.sequence(F.lit(3), F.size(F.split("host", r"\.")))))
+    child, parent = F.expr("substring_index(host, '.', -labels)"), F.expr("substring_index(host, '.', 1 - labels)")
+    links = linked.union(levels.select(F.stack(F.lit(2), child, parent, parent, child)))
     return links.filter("source != target AND source != '' AND target != ''").distinct()
 
 
