@@ -20,8 +20,8 @@ class LineLimits:
     """A line goes if it is in more distinct documents of a host than this ..."""
     max_share: float = 0.001
     """... and in more than this share of them, so that a large host keeps the lines that merely happen to agree."""
-    min_words_left: int = 25
-    min_share_left: float = 0.25
+    min_words_left: int = 50
+    min_share_left: float = 0.5
 
 
 def remove_boilerplate(
