@@ -74,7 +74,7 @@ def test_equal_payloads_revisit_the_largest_id(spark, as_if_large, tmp_path):
     assert dict(restored) == {page_id: (html or "").encode() for page_id, _, html in given}
 
     for path, count in packages.collect():
-        with zipfile.ZipFile(path) as package:
+        with zipfile.ZipFile(path.removeprefix("file:")) as package:
             assert package.testzip() is None and count <= 40
             for resource in json.loads(package.read("datapackage.json"))["resources"]:
                 assert resource["hash"] == "sha256:" + hashlib.sha256(package.read(resource["path"])).hexdigest()
