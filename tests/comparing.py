@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -37,6 +38,12 @@ def like_large_tables(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def side_by_side(**work: Callable[[], object]) -> dict[str, Future]:
+    """The finished outcome of each piece of work. They run together, as each leaves most cores idle."""
+    with ThreadPoolExecutor(len(work)) as pool:
+        return {name: pool.submit(piece) for name, piece in work.items()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the tables of a delivery."""
     with duckdb.connect() as connection:

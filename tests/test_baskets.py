@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.comparing import rows, sql_rows
+from tests.comparing import rows, side_by_side, sql_rows
 from tillbook.learning.recommendations import recommend_products
 from tillbook.model import ITEMS, ORDERS
 from tillbook.operators import affinity, network, twins
@@ -21,6 +21,7 @@ from tillbook.operators.baskets import count_all_pairs, count_strong_pairs, orde
 from tillbook.operators.graphs import connected_components
 from tillbook.queries import affinity as queries
 from tillbook.queries.estimates import approx_frequent_pairs
+from tillbook.session import materialize
 
 
 def pair_counts(baskets):
@@ -81,39 +82,47 @@ def test_classes_of_twins_give_the_answers_of_all_pairs(spark, as_if_large, seed
 
 
 @pytest.fixture(scope="module")
-def giant_shop(spark):
-    """Each large order holds five billion pairs, so a test would not end if they were listed."""
-    return shops.basket_shop(spark, [*[range(100_000)] * 3, [5, 6], [5, 6, 7], [-1]])
+def from_giant_orders(spark):
+    """Each large order holds five billion pairs, so this would not end if they were listed."""
+
+    def sales(*baskets):
+        shop = shops.basket_shop(spark, baskets)
+        return shop.orders, materialize(shop.items)
+
+    equal = sales(*[range(100_000)] * 3, [5, 6], [5, 6, 7], [-1])
+    lone = sales(range(100_000), [70_000, 80_000])
+    overlapping = sales(range(100_000), range(50_000, 150_000), [5, -1], [5, 6])
+    return side_by_side(
+        rules=lambda: affinity.cross_sell_rules(*equal).toPandas().sort_values("place"),
+        groups=lambda: rows(network.product_groups(*equal).groupBy("group_id", "group_size").count()),
+        offers=lambda: rows(recommend_products(*equal, date(2027, 1, 1)).model.groupBy("customer_id").count()),
+        pairs=lambda: set(rows(affinity.most_frequent_pairs(*lone))),
+        neighbours=lambda: rows(network.product_centrality(*overlapping).groupBy("neighbours").count()),
+    )
 
 
-def test_giant_orders_give_rules_without_being_paired(giant_shop):
-    rules = affinity.cross_sell_rules(giant_shop.orders, giant_shop.items).toPandas().sort_values("place")
+def test_giant_orders_give_rules_without_being_paired(from_giant_orders):
+    rules = from_giant_orders["rules"].result()
     assert len(rules) == 500_000
     assert list(rules[rules.product_id == 2].other_id) == [0, 1, 3, 4, 8]
     partners = rules[rules.product_id == 5][["other_id", "together"]]
     assert partners.values.tolist() == [[6, 5], [7, 4], [0, 3], [1, 3], [2, 3]]
 
 
-def test_giant_orders_form_a_group_without_being_paired(giant_shop):
-    groups = network.product_groups(giant_shop.orders, giant_shop.items)
-    assert rows(groups.groupBy("group_id", "group_size").count()) == [(0, 100_000, 100_000)]
+def test_giant_orders_form_a_group_without_being_paired(from_giant_orders):
+    assert from_giant_orders["groups"].result() == [(0, 100_000, 100_000)]
 
 
-def test_giant_orders_are_learned_from_without_being_paired(giant_shop):
-    offers = recommend_products(giant_shop.orders, giant_shop.items, date(2027, 1, 1)).model
-    assert rows(offers.groupBy("customer_id").count()) == [(0, 1), (1, 1), (2, 1), (3, 10), (4, 10), (5, 10)]
+def test_giant_orders_are_learned_from_without_being_paired(from_giant_orders):
+    assert from_giant_orders["offers"].result() == [(0, 1), (1, 1), (2, 1), (3, 10), (4, 10), (5, 10)]
 
 
-def test_a_lone_giant_order_gives_frequent_pairs_without_being_paired(spark):
-    shop = shops.basket_shop(spark, [range(100_000), [70_000, 80_000]])
-    found = set(rows(affinity.most_frequent_pairs(shop.orders, shop.items)))
-    assert Counter(count for *_, count in found) == {1: 99, 2: 1}
+def test_a_lone_giant_order_gives_frequent_pairs_without_being_paired(from_giant_orders):
+    assert Counter(count for *_, count in from_giant_orders["pairs"].result()) == {1: 99, 2: 1}
 
 
-def test_giant_orders_that_half_overlap_are_ranked_without_being_paired(spark):
-    shop = shops.basket_shop(spark, [range(100_000), range(50_000, 150_000), [5, -1], [5, 6]])
-    ranked = network.product_centrality(shop.orders, shop.items)
-    assert rows(ranked.groupBy("neighbours").count()) == [(1, 1), (99_999, 99_999), (100_000, 1), (149_999, 50_000)]
+def test_giant_orders_that_half_overlap_are_ranked_without_being_paired(from_giant_orders):
+    assert from_giant_orders["neighbours"].result() == [(1, 1), (99_999, 99_999), (100_000, 1), (149_999, 50_000)]
 
 
 def test_the_pairs_of_one_wide_basket_are_made_by_many_tasks(spark):
