@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +31,13 @@ def tokenizer(tokenizer_file) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file)
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer) -> list:
+    """Whole texts; words, learnt and then remembered; and words with a memory so small that they evict each other."""
+    by_words, forgetful = tokens.WordEncoder(tokenizer), tokens.WordEncoder(tokenizer, slot_bits=2)
+    return [tokens.TextEncoder(tokenizer), by_words, by_words, forgetful, forgetful]
+
+
 def plain_pieces(tokenizer, given_rows, capacity) -> Counter:
     pieces = Counter()
     for doc_id, text, *_ in given_rows:
@@ -77,10 +84,11 @@ def test_empty_tables_pack_and_impossible_lengths_do_not(spark):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
-def test_tokenizing_by_words_changes_no_id(tokenizer, texts):
+@example(["a" * length for length in range(30)])
+@example(["\x00" * length for length in range(30)])
+def test_tokenizing_by_words_changes_no_id(tokenizer, encoders, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    by_words = tokens.WordEncoder(tokenizer)
-    for encoder in (tokens.TextEncoder(tokenizer), by_words, by_words):
+    for encoder in encoders:
         ids, ends = encoder.encode(pa.array(["skipped", *texts]).slice(1))
         assert [own.tolist() for own in np.split(ids, ends)] == [*expected, []]
 

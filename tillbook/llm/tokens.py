@@ -6,6 +6,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import batched
 from string import ascii_letters
 
 import numpy as np
@@ -13,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.columns import or_empty
+from tillbook.llm.word_memory import WordMemory, word_keys
 
-# Texts tokenized in one step and words remembered by a worker. Together they take about a hundred megabytes.
-_STEP, _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 512, 340_000, 14
+# Texts tokenized in one step, and unknown words given to the tokenizer in one call.
+_STEP, _CALL_WORDS = 512, 256
 
 _PUNCTUATION = b".,;:!?"
 _VISIBLE, _LETTER, _MARK, _MAYBE_SPACE = range(4)
@@ -52,7 +55,9 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
-        encoder = shipped.value.setdefault("encoder", make_encoder(shipped.value["tokenizer"]))
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = make_encoder(shipped.value["tokenizer"])
+        encoder = shipped.value["encoder"]
         for batch in (whole.slice(at, _STEP) for whole in batches for at in range(0, len(whole), _STEP)):
             ids, ends = encoder.encode(batch["text"])
             yield _pieces(batch["id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, piece_tokens)
@@ -90,20 +95,28 @@ class TextEncoder:
         return array("I", encoding.ids).tobytes()
 
 
-class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, by tokenizing each distinct word once and remembering short ones."""
+class WordEncoder:
+    """Gives the same ids several times faster, by tokenizing only the distinct words that it does not remember."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__(tokenizer)
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 20) -> None:
+        vocabulary = tokenizer.get_vocab()
+        self.tokenizer, self.memory = tokenizer, WordMemory(max(vocabulary.values()), slot_bits)
+        # A byte-level token is spelt with one character per byte; only added tokens are spelt as plain text.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in tokenizer.get_added_tokens_decoder().items():
+            self.token_bytes[token_id] = len(token.content.encode())
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
-        """Whether the tokenizer is a byte-level one that splits wherever ``_word_starts`` cuts."""
+        """Whether the tokenizer is a byte-level one that loses no byte and splits wherever ``_word_starts`` cuts."""
         config = json.loads(tokenizer.to_str())
-        splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
+        model, splitter, added = config["model"], config["pre_tokenizer"] or {}, config["added_tokens"]
         return (
             config["normalizer"] is None
+            and model["type"] == "BPE"
+            and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+            and model["vocab"].keys() >= set(ByteLevel.alphabet())
             and splitter.get("type") == "ByteLevel"
             and splitter["use_regex"]
             and not splitter["add_prefix_space"]
@@ -112,19 +125,36 @@ class WordEncoder(TextEncoder):
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
         data, bounds = _bytes_and_bounds(texts)
         cuts = _word_starts(data, bounds)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = words.dictionary_encode()
-        packed = [self.known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        ids, ends = _ids_and_ends(pa.array(packed, pa.large_binary()).take(coded.indices))
+        coded = _binary_array(data, cuts).dictionary_encode()
+        ids, ends = _ids_and_ends(self._packed_ids(coded.dictionary).take(coded.indices))
         return ids, np.append(0, ends)[cuts.searchsorted(bounds[1:])]
 
-    def _learn(self, word: bytes) -> bytes:
-        packed = self._packed_ids(word.decode())
-        if len(word) <= _REMEMBERED_WORD_BYTES and len(self.known) < _REMEMBERED_WORDS:
-            self.known[word] = packed
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        keys = word_keys(*_bytes_and_bounds(words))
+        known_ids, counts = self.memory.recall(keys)
+        unknown = counts == 0
+        new_ids, counts[unknown] = self._tokenize(words.filter(unknown))
+        self.memory.remember(keys[unknown], new_ids, counts[unknown])
+        ids, is_new = np.empty(counts.sum(), np.uint32), unknown.repeat(counts)
+        ids[is_new], ids[~is_new] = new_ids, known_ids
+        return _binary_array(ids, 4 * np.append(0, counts.cumsum()))
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has, which the bytes of the tokens tell."""
+        ids = array("I")
+        for some in batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), _CALL_WORDS):
+            (encoding,) = self.tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+        ids = np.frombuffer(ids, np.uint32)
+        return ids, np.diff(self.token_bytes[ids].cumsum().searchsorted(_bytes_and_bounds(words)[1], "right"))
+
+
+def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two ``bounds`` as one value, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
