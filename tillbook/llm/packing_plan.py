@@ -15,6 +15,7 @@ Pattern = tuple[int, ...]
 # Amounts added to the fitted repeat counts before they are rounded down. The lower ones leave more short pieces to
 # fill the gaps among the residuals, which pays when there are few pieces of each length.
 _ROUNDINGS = (0.5, 1e-6, -0.5, -1.0)
+_WAITING_UPDATES = 32
 
 
 def plan_patterns(histogram: np.ndarray) -> Counter[Pattern]:
@@ -81,16 +82,17 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
 
 class _ActiveSet:
-    """The patterns in use, with the inverse of their Gram matrix kept current as patterns come and go."""
+    """The patterns in use, with the inverse of their Gram matrix kept current as patterns come and go.
+
+    Each change is a rank-one update. Adding one rewrites the whole matrix, so they wait and are added in blocks.
+    Products use ``einsum``, which stays on one core: they are too small to repay waking the threads of BLAS.
+    """
 
     def __init__(self, patterns: np.ndarray, wanted: np.ndarray) -> None:
         self.patterns, self.wanted = patterns, wanted
         self.chosen = np.empty(0, np.int64)
         self._inverse = np.zeros((len(wanted), len(wanted)))
-
-    @property
-    def inverse(self) -> np.ndarray:
-        return self._inverse[: len(self.chosen), : len(self.chosen)]
+        self._directions, self._scales = np.zeros((_WAITING_UPDATES, len(wanted))), np.empty(0)
 
     def residual(self, values: np.ndarray) -> np.ndarray:
         """Per length, the pieces that these repeat counts leave without a place. Padding is free."""
@@ -100,33 +102,47 @@ class _ActiveSet:
 
     def solve(self, values: np.ndarray) -> np.ndarray:
         """The unconstrained optimum, as a correction of ``values`` so that rounding errors do not pile up."""
-        return values + self.inverse @ self.residual(values)[self.patterns[self.chosen]].sum(axis=1)
+        return values + self._inverse_times(self.residual(values)[self.patterns[self.chosen]].sum(axis=1))
 
     def add(self, index: int) -> bool:
         """Take a pattern in, unless it is a combination of the chosen ones."""
         column = np.bincount(self.patterns[index], minlength=len(self.wanted)).astype(float)
         column[0] = 0
         overlaps = column[self.patterns[self.chosen]].sum(axis=1)
-        combination = self.inverse @ overlaps
+        combination = self._inverse_times(overlaps)
         if (novelty := column @ column - overlaps @ combination) < 1e-9:
             return False
+        place = len(self.chosen)
         self.chosen = np.append(self.chosen, index)
-        self.inverse[-1, :] = self.inverse[:, -1] = 0
+        self._inverse[place, :] = self._inverse[:, place] = self._directions[:, place] = 0
         self._update(np.append(combination, -1.0), 1 / novelty)
         return True
 
     def remove(self, place: int, values: np.ndarray) -> np.ndarray:
         """Drop the pattern at ``place``, moving the last one there; returns ``values`` in the new order."""
-        inverse = self.inverse
-        self._update(inverse[place].copy(), -1 / inverse[place, place])
-        inverse[place, :] = inverse[-1, :]
-        inverse[:, place] = inverse[:, -1]
-        self.chosen[place], values[place] = self.chosen[-1], values[-1]
-        self.chosen = self.chosen[:-1]
-        return values[:-1]
+        last = len(self.chosen) - 1
+        row = self._inverse_times(np.eye(1, last + 1, place)[0])
+        self._update(row, -1 / row[place])
+        for by_pattern in (self._inverse, self._inverse.T, self._directions.T, self.chosen, values):
+            by_pattern[place] = by_pattern[last]
+        self.chosen = self.chosen[:last]
+        return values[:last]
+
+    def _inverse_times(self, vector: np.ndarray) -> np.ndarray:
+        """The vectors of the fit have few entries beyond rounding noise, so few rows of the matrix are read."""
+        used = np.flatnonzero(np.abs(vector) > 1e-7)
+        waiting = self._directions[: len(self._scales), : len(vector)]
+        amounts = self._scales * np.einsum("ij,j", waiting[:, used], vector[used])
+        return np.einsum("i,ij", vector[used], self._inverse[used, : len(vector)]) + np.einsum("i,ij", amounts, waiting)
 
     def _update(self, direction: np.ndarray, scale: float) -> None:
-        self.inverse[...] += np.outer(direction * scale, direction)
+        size = len(direction)
+        waiting = self._directions[:, :size]
+        waiting[len(self._scales)] = direction
+        self._scales = np.append(self._scales, scale)
+        if len(self._scales) == _WAITING_UPDATES:
+            self._inverse[:size, :size] += np.einsum("ik,kj", np.ascontiguousarray(waiting.T * self._scales), waiting)
+            self._scales = np.empty(0)
 
 
 def best_fit(histogram: np.ndarray) -> Counter[Pattern]:
