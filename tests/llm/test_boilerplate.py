@@ -6,11 +6,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows
 from tests.llm.corpora import documents, odd_documents, prose, read_rows, write_corpus
 from tillbook.llm import queries
 from tillbook.llm.boilerplate import LineLimits, remove_boilerplate
+from tillbook.llm.text_statistics import with_text_statistics
 
 
 def plain_statistics(text: str | None) -> tuple:
@@ -37,6 +39,13 @@ def test_statistics_match_plain_python(spark, medium_dir, tmp_path, corpus):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    window = F.col("id").cast("string"), F.lit("b"), F.lit("c")
+    by_hash = spark.range(300_000).groupBy(F.hash(*window)).agg(F.collect_list(F.concat_ws(" ", *window)).alias("all"))
+    docs = by_hash.filter(F.size("all") > 1).select(F.concat_ws(" ", "all").alias("text"))
+    assert set(rows(with_text_statistics(docs), "n_repeat_words")) == {(0,)}
+
+
 def test_lines_are_counted_per_host_and_distinct_document(spark, as_if_large):
     given = [(page, f"HOME  |  Page {page}\n{prose(page, 40)}\n\nhome | page 1", None) for page in range(200)]
     given += [(200, "Home | page 7\nToo little left.", None), (201, "Short but whole.", None), (202, None, None)]

@@ -21,9 +21,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words(text: Column | str, word: str = WORD) -> Column:
-    """The matches of the pattern ``word``, by default the runs between ASCII white space."""
-    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+def words(text: Column | str) -> Column:
+    """The runs between ASCII white space. Splitting at one character is about twice as fast as matching ``WORD``."""
+    spaced = or_empty(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column | str) -> Column:

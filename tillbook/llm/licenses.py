@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import ascii_lower, document_key, let, words
+from tillbook.llm.columns import ascii_lower, document_key, let, or_empty
 from tillbook.llm.license_rules import CONFIDENCE, RULES, Priority, Rule
 
 # Digits, lower-case letters and everything beyond ASCII.
@@ -30,7 +30,7 @@ def scan_licenses(
     text has no words, no labels and the score zero. Rows that agree in id and text are one document with one row;
     a null id is an id like any other.
     """
-    split = words(ascii_lower(F.col(text_column)), LICENSE_WORD)
+    split = F.regexp_extract_all(ascii_lower(or_empty(text_column)), F.lit(LICENSE_WORD), 0)
     scanned = docs.select(document_key(id_column, text_column).alias("document"), split.alias("words")).select(
         "document",
         F.size("words").cast("long").alias("n_words"),

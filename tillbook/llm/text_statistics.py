@@ -30,11 +30,32 @@ def with_text_statistics(docs: DataFrame, window_words: int = 3, text_column: st
     return with_words.withColumns({name: count.cast("long") for name, count in counts.items()}).drop(word_list)
 
 
+def _hashed_windows(found: Column, width: int) -> Column:
+    """One long per window, in sorted order: a hash of its words in the upper half and its start in the lower."""
+
+    def entry(word: Column, start: Column) -> Column:
+        hashed = F.hash(word, *(found[start + step] for step in range(1, width)))
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(start.cast("long"))
+
+    return F.sort_array(F.transform(F.slice(found, 1, F.greatest(F.size(found) - width + 1, F.lit(0))), entry))
+
+
+def _suspect_starts(entries: Column) -> Column:
+    """The starts of the windows that share their hash with another. All repeated windows are among them."""
+
+    def shares_hash(entry: Column, at: Column) -> Column:
+        before, after = (entry.bitwiseXOR(F.get(entries, beside)) for beside in (at - 1, at + 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    return F.transform(F.filter(entries, shares_hash), lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"))
+
+
 def _repeated_words(found: Column, width: int) -> Column:
-    """Each window is written out with its position behind it. Sorting then puts equal windows side by side."""
+    """Hashes rule out most windows. The rest are written out with their start and sorted, which puts the equal ones
+    side by side, so a collision of hashes never changes the count."""
 
-    def written_out(word: Column, start: Column) -> Column:
-        return F.concat_ws(" ", word, *(found[start + step] for step in range(1, width)), start.cast("string"))
+    def written_out(start: Column) -> Column:
+        return F.concat_ws(" ", *(found[start + step] for step in range(width)), start.cast("string"))
 
     def repeated(entries: Column) -> Column:
         def with_equal_neighbour(windows: Column) -> Column:
@@ -42,8 +63,8 @@ def _repeated_words(found: Column, width: int) -> Column:
 
         return let(F.transform(entries, lambda entry: F.substring_index(entry, " ", width)), with_equal_neighbour)
 
-    first_words = F.slice(found, 1, F.greatest(F.size(found) - width + 1, F.lit(0)))
-    entries = let(F.sort_array(F.transform(first_words, written_out)), repeated)
+    suspects = let(_hashed_windows(found, width), _suspect_starts)
+    entries = let(F.sort_array(F.transform(suspects, written_out)), repeated)
     starts = F.transform(entries, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(width))))
     return F.size(F.array_distinct(F.flatten(covered)))
