@@ -56,6 +56,16 @@ def test_queries_that_probes_leave_short_are_completed(spark):
     assert recall(rows(found), vectors, range(5), 299) == 1
 
 
+def test_a_scan_of_floats_is_exact_in_doubles(spark):
+    vectors = np.random.default_rng(5).standard_normal((500, 8), np.float32).astype(np.float64)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    stored = table.selectExpr("vec_id AS id", "CAST(embedding AS array<float>) AS vector")
+    found = vector_shards.scan_vectors(stored, stored.filter("id < 3").toArrow(), 5)
+    scores = (vectors[:3, None] * vectors).cumsum(axis=2)[:, :, -1]
+    best = np.sort(np.argsort(-scores)[:, :5])
+    assert rows(found) == [(query, other, scores[query, other]) for query in range(3) for other in best[query]]
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [2.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]

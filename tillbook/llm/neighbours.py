@@ -6,12 +6,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.lookups import look_up_salted
 from tillbook.llm.multiprobe import HashTables, tune_tables
-from tillbook.llm.vector_shards import search_tables
+from tillbook.llm.vector_shards import scan_vectors, search_tables
 from tillbook.session import materialize, small_table
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -45,19 +46,21 @@ def nearest_neighbours(
     Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component.
     Shorter vectors are padded with zeros. Of rows with the same id, the one with the smallest vector counts.
     """
-    vectors, asked = (materialize(_usable(table, id_column, vector_column)) for table in (rows, queries))
+    # Floats are stored and shuffled as they are, at half the size, and only widened for arithmetic.
+    floats = all(table.select(vector_column).dtypes[0][1] == "array<float>" for table in (rows, queries))
+    component = "float" if floats else "double"
+    vectors, asked = (materialize(_usable(table, id_column, vector_column, component)) for table in (rows, queries))
     if vectors.isEmpty() or asked.isEmpty():
         return small_table(rows.sparkSession, [], _RESULT)
     dimensions = vectors.union(asked).agg(F.max(F.size("vector"))).first()[0]
-    max_norm = math.sqrt(vectors.agg(F.max("squared_norm")).first()[0])
-    padded = F.concat("vector", F.array_repeat(F.lit(0.0), dimensions - F.size("vector"))).alias("vector")
-    asked = asked.select("id", padded)
+    max_norm = math.sqrt(vectors.agg(F.max(_squared_norm())).first()[0])
+    zeros = F.array_repeat(F.lit(0).cast(component), dimensions - F.size("vector"))
+    vectors, asked = (table.withColumn("vector", F.concat("vector", zeros)) for table in (vectors, asked))
 
     # One more than ``count`` is sought, as a query may find its own row. Copies of a vector always tie, so beyond
     # that many they can be in no answer; and copies of a query share one search.
     sought = count + 1
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id")).alias("copy")
-    vectors = materialize(vectors.select("*", copy).filter(F.col("copy") <= sought).select("id", padded))
+    vectors = materialize(_first_rows(vectors, "vector", "id", sought))
     searches = materialize(asked.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("key_rows")))
     size = vectors.count()
 
@@ -66,12 +69,11 @@ def nearest_neighbours(
         best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "id", "score"))).alias("found")
         return materialize(found.groupBy(F.col("query").alias("id")).agg(best_first))
 
-    one_bucket = HashTables.draw(dimensions, max_norm, 1, 0, 1.0, 1)
-    sample = materialize(_sample(searches, settings.sample_queries))
-    tables = _tuned(sample.join(search(sample, one_bucket), "id"), vectors, size, max_norm, settings)
+    tables = _tuned(searches, vectors, size, sought, max_norm, settings)
     answers = search(searches, tables).filter(F.size("found") == min(sought, size))
     unanswered = materialize(searches.join(answers, "id", "left_anti"))
     if not unanswered.isEmpty():
+        one_bucket = HashTables.draw(dimensions, max_norm, 1, 0, 1.0, 1)
         answers = answers.union(search(unanswered, one_bucket))
 
     by_vector = searches.join(answers, "id").select(F.col("vector").alias("key"), "key_rows", "found")
@@ -80,23 +82,40 @@ def nearest_neighbours(
     return listed.select("id", F.col("pos") + 1, "col.id", "col.score").toDF("query_id", "rank", "vec_id", "score")
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
+def _usable(rows: DataFrame, id_column: str, vector_column: str, component: str) -> DataFrame:
+    typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast(f"array<{component}>"))
     # A null component makes the sum null, and Spark orders NaN above infinity.
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    finite = typed.filter(F.col("id").isNotNull() & (F.nullif(squared_norm, F.lit(0.0)) < math.inf))
-    return finite.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("squared_norm", squared_norm)
+    takes_part = F.col("id").isNotNull() & (F.nullif(_squared_norm(), F.lit(0.0)) < math.inf)
+    return _first_rows(typed.toDF("id", "vector").filter(takes_part), "id", "vector", 1)
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.select("id", "vector").orderBy(F.xxhash64("id")).limit(size)
+def _squared_norm() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
 
 
-def _tuned(truth: DataFrame, vectors: DataFrame, size: int, max_norm: float, settings: IndexSettings) -> HashTables:
-    """Tables for ``truth``, the sampled queries with all that an exhaustive search ``found`` for them."""
-    pairs = truth.select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.explode("found.id").alias("id"))
-    pairs = sorted(vectors.join(F.broadcast(pairs), "id").select("query", "id", "asked", "vector").collect())
+def _first_rows(rows: DataFrame, key: str, order: str, most: int) -> DataFrame:
+    """The first ``most`` rows of each key. Hashes of the keys are counted, so that only fuller groups are shuffled."""
+    hashed = F.xxhash64(key)
+    sizes = rows.groupBy(hashed.alias("key")).agg(F.count("*").alias("key_rows"), F.lit(True).alias("full"))
+    marked = look_up_salted(rows, hashed, sizes.filter(F.col("key_rows") > most), F.col(order))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    leading = marked.filter("full").withColumn("place", place).filter(F.col("place") <= most)
+    return marked.filter(F.isnull("full")).select(rows.columns).union(leading.select(rows.columns))
+
+
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    return rows.select("id", "vector").orderBy(F.xxhash64("id")).limit(size).toArrow()
+
+
+def _tuned(
+    queries: DataFrame, vectors: DataFrame, size: int, count: int, max_norm: float, settings: IndexSettings
+) -> HashTables:
+    """Tables that find enough of the ``count`` true neighbours of a sample of the queries."""
+    sample = _sample(queries, settings.sample_queries)
+    truth = F.broadcast(materialize(scan_vectors(vectors, sample, count)))
+    pairs = sorted(vectors.join(truth, "id").select("query", "id", "vector").collect())
     pairs = [pair for pair in pairs if pair.query != pair.id] or pairs
-    background = np.array([row.vector for row in _sample(vectors, settings.sample_vectors).collect()])
-    asked, near = np.array([pair.asked for pair in pairs]), np.array([pair.vector for pair in pairs])
+    by_id = dict(zip(sample["id"].to_pylist(), sample["vector"].to_pylist()))
+    asked, near = np.array([by_id[pair.query] for pair in pairs]), np.array([pair.vector for pair in pairs])
+    background = np.array(_sample(vectors, settings.sample_vectors)["vector"].to_pylist())
     return tune_tables(asked, near, background, size, max_norm, settings.tables, settings.max_probes, settings.recall)

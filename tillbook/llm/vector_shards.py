@@ -20,7 +20,8 @@ from tillbook.llm.multiprobe import HashTables
 
 # Vector components per shard (32 MB), rows hashed or searched in one step, and scores computed in one step.
 SHARD_VALUES, _STEP_ROWS, _STEP_SCORES = 1 << 22, 512, 1 << 21
-_ROUTED = "shard int, is_query boolean, id long, vector array<double>, buckets array<long>"
+_ROUTED = "shard int, is_query boolean, id long, vector {}, buckets array<long>"
+_FOUND = "query long, id long, score double"
 
 
 class _Layout(NamedTuple):
@@ -40,7 +41,7 @@ class _Layout(NamedTuple):
 def search_tables(vectors: DataFrame, size: int, queries: DataFrame, tables: HashTables, count: int) -> DataFrame:
     """``query, id, score``: each query's ``count`` largest inner products in the buckets that it probes.
 
-    Both inputs have a distinct ``id`` and a ``vector`` of one length; ``size`` is the number of the stored ``vectors``.
+    Both inputs have a distinct ``id`` and a ``vector`` of one type and length; ``size`` counts the stored ``vectors``.
     """
     layout = _lay_out(vectors, size, tables)
 
@@ -59,9 +60,27 @@ def search_tables(vectors: DataFrame, size: int, queries: DataFrame, tables: Has
                 shard = shard or _Shard(pa.concat_batches(members))
                 yield shard.nearest(rows, count)
 
-    routed = vectors.mapInArrow(place, _ROUTED).union(queries.mapInArrow(send, _ROUTED))
+    columns = _ROUTED.format(vectors.schema["vector"].dataType.simpleString())
+    routed = vectors.mapInArrow(place, columns).union(queries.mapInArrow(send, columns))
     by_shard = routed.repartitionById(layout.shards, "shard").sortWithinPartitions("is_query")
-    found = by_shard.mapInArrow(answer, "query long, id long, score double").repartition("query").distinct()
+    return _best(by_shard.mapInArrow(answer, _FOUND).repartition("query").distinct(), count)
+
+
+def scan_vectors(vectors: DataFrame, queries: pa.Table, count: int) -> DataFrame:
+    """The exact answers to a few queries, in the form of ``search_tables``. They go to every task; no vector moves."""
+
+    def in_one_bucket(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("buckets", pa.repeat([0], len(rows)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = [in_one_bucket(rows) for rows in _steps(queries.combine_chunks().to_batches())]
+        shards = (_Shard(in_one_bucket(batch)) for batch in batches if len(batch))
+        return (shard.nearest(rows, count) for shard in shards for rows in asked)
+
+    return _best(vectors.mapInArrow(answer, _FOUND), count)
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= count).drop("rank")
 
@@ -153,7 +172,7 @@ def _counting_up(lengths: np.ndarray) -> np.ndarray:
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
 
 
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
