@@ -70,7 +70,7 @@ _ANY_CLUE = re.compile("[0-9@=:_-]|A[KS]IA|Bearer |eyJ")
 
 _CAPITALISED = "[A-ZÀ-ÖØ-ÞΆ-ΩЁА-Я][a-zß-öø-ÿά-ώа-яё]{1,30}+"
 _NAME = rf"(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})?(?!\w)"
-_NAME_WORD = re.compile(rf"(?<!\w){_NAME}")
+_NAME_WORD = re.compile(r"(?<!\w)((?:O')?[^\W\d_]++)(?:-[^\W\d_]++)?(?!\w)")
 _NAME_AFTER_CUE = re.compile(rf"({_CAPITALISED})(?=(\.?) (?:[A-Z]\. )?({_NAME})(?: ({_NAME}))?)")
 
 
@@ -121,7 +121,20 @@ def _is_plausible(kind: str, value: str) -> bool:
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    """A person is introduced by a title or a known given name. Each part of the name then counts wherever it stands."""
+    """Each part of an introduced name counts wherever it stands: also in capitals, or joined to another word."""
+    parts = _introduced_names(text)
+    spellings = {name.upper(): entity for name, entity in parts.items()} | parts
+    done = 0
+    while spellings and (match := _NAME_WORD.search(text, done)):
+        # A double name is one entity if it was introduced as one; otherwise its halves are looked up in turn.
+        written = match[0] if match[0] in spellings else match[1]
+        done = match.start() + len(written)
+        if written in spellings:
+            yield Mention(match.start(), done, spellings[written])
+
+
+def _introduced_names(text: str) -> dict[str, Entity]:
+    """The parts of the names that follow a title or begin with a known given name."""
     parts: dict[str, Entity] = {}
     for match in _NAME_AFTER_CUE.finditer(text):
         cue, stop, second, third = match.groups()
@@ -136,6 +149,4 @@ def _name_mentions(text: str) -> Iterator[Mention]:
             parts.setdefault(family, Entity("family_name", family, family_gender(family)))
             for name in given:
                 parts.setdefault(name, Entity("given_name", name, GENDER_OF_NAME.get(name, gender)))
-    for match in _NAME_WORD.finditer(text) if parts else ():
-        if match[0] in parts:
-            yield Mention(*match.span(), parts[match[0]])
+    return parts

@@ -69,7 +69,9 @@ def in_layout_of(written: str, kind: str, surrogate: str) -> str:
     if kind in SEPARATED_KINDS:
         characters = iter(surrogate)
         return "".join([*(next(characters) if old.isalnum() else old for old in written), *characters])
-    if kind in NAME_KINDS or kind == "secret":
+    if kind in NAME_KINDS:
+        return surrogate.upper() if written.isupper() else surrogate
+    if kind == "secret":
         return surrogate
     return "".join(new.upper() if old.isupper() else new for old, new in zip_longest(written, surrogate, fillvalue=""))
 
