@@ -67,3 +67,17 @@ def test_a_line_must_be_above_both_limits(spark):
     found = rows(remove_boilerplate(docs, LineLimits(max_documents=2, max_share=0.1)), "removed_words", "depleted")
     assert Counter(found) == {(0, False): 89, (99, True): 11}
     assert remove_boilerplate(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("line_words", [60, 4])
+def test_a_shared_passage_gets_the_same_verdicts_in_a_small_and_a_large_source(spark, tmp_path, line_words):
+    passage = prose(1000, 60, line_words).replace("\n", "\n\n")
+    texts = [f"{passage}\n{prose(page, 20)}\nThank you." for page in range(20)]
+    given = [(page, text, "small") for page, text in enumerate(texts)]
+    given += [(page, text, "large") for page, text in enumerate(texts, 20)]
+    others = spark.range(40, 30_000).selectExpr("id", "translate(string(id), '0123456789', 'abcdefghij')", "'large'")
+    docs = documents(spark, given).select("doc_id", "text", "source").union(others)
+    verdicts = queries.quality_verdicts(spark, write_corpus(tmp_path, documents=docs))
+    found = rows(verdicts.filter("doc_id < 40 OR removed_lines > 0"), "doc_id", "base_failed", "kept", "removed_words")
+    # Only the two words of thanks may agree by chance in the large source.
+    assert found == [(page, False, False, 62 if page < 20 else 60) for page in range(40)]

@@ -17,11 +17,13 @@ class LineLimits:
     """When a line is boilerplate, and when too little of a document is left without it."""
 
     max_documents: int = 5
-    """A line goes if it is in more distinct documents of a host than this ..."""
+    """A line is shared if it is in more distinct documents of a host than this. Only shared lines go."""
     max_share: float = 0.001
-    """... and in more than this share of them, so that a large host keeps the lines that merely happen to agree."""
+    """Outside a passage, a line must also be in more than this share of them, as short lines agree by chance."""
     min_words_left: int = 50
     min_share_left: float = 0.5
+    min_passage_words: int = 8
+    """A shared line, or an unbroken run of them, with so many words is a passage. It goes however large the host."""
 
 
 def remove_boilerplate(
@@ -44,13 +46,15 @@ def remove_boilerplate(
     host = F.xxhash64(host_column, F.isnull(host_column))
     document = F.struct(F.xxhash64(host, text).alias("hash"), F.octet_length(text).alias("bytes"))
     occurrences = _line_occurrences(docs.select(host.alias("host"), document.alias("document"), text.alias("text")))
-    judged = look_up_salted(occurrences, F.col("line"), _frequent_lines(occurrences, limits), F.col("document"))
-    losses = judged.groupBy(F.col("document").alias("key")).agg(
+    judged = look_up_salted(occurrences, F.col("line"), _shared_lines(occurrences, limits), F.col("document"))
+    shared = F.when(F.col("frequent").isNotNull(), F.struct("place", "number", "words", "frequent"))
+    gathered = judged.groupBy(F.col("document").alias("key")).agg(
         F.max("copies").alias("key_rows"),
-        F.collect_list(F.when(F.col("frequent"), F.col("number"))).alias("removed_lines"),
-        F.sum(F.when(F.col("frequent"), F.col("words"))).alias("removed_words"),
+        let(F.sort_array(F.collect_list(shared)), lambda found: _boilerplate(found, limits)).alias("lost"),
         F.sum("words").alias("words"),
     )
+    lost = F.col("lost")
+    losses = gathered.withColumns({"removed_lines": lost["number"], "removed_words": _total_words(lost)}).drop("lost")
     left = F.col("words") - F.col("removed_words")
     too_little = (left < limits.min_words_left) | (left < limits.min_share_left * F.col("words"))
     losses = losses.filter(F.col("removed_words") > 0).withColumn("depleted", too_little).drop("words")
@@ -67,7 +71,10 @@ def remove_boilerplate(
 
 
 def _line_occurrences(docs: DataFrame) -> DataFrame:
-    """``host, document, copies, number, line, words`` for each line with a word of each distinct document."""
+    """``host, document, copies, place, number, line, words`` for each line with a word of each distinct document.
+
+    ``number`` counts all lines of the document, and ``place`` only those with a word.
+    """
 
     def described(found: Column, number: Column) -> Column:
         normalised = F.regexp_replace(F.lower(F.concat_ws(" ", found)), "[0-9]+", "0")
@@ -77,22 +84,46 @@ def _line_occurrences(docs: DataFrame) -> DataFrame:
     all_lines = F.transform(F.transform(lines("text"), lambda line: words(line)), described)
     hashed = docs.select("host", "document", F.filter(all_lines, lambda line: line["words"] > 0).alias("lines"))
     distinct = hashed.groupBy("host", "document").agg(F.count("*").alias("copies"), F.first("lines").alias("lines"))
-    return materialize(distinct).select("host", "document", "copies", F.inline("lines"))
+    placed = materialize(distinct).select("host", "document", "copies", F.posexplode("lines").alias("place", "found"))
+    return placed.select("host", "document", "copies", "place", "found.*")
 
 
-def _frequent_lines(occurrences: DataFrame, limits: LineLimits) -> DataFrame:
-    """``key, key_rows, frequent`` for the lines above both limits. A line's hash includes its host."""
+def _shared_lines(occurrences: DataFrame, limits: LineLimits) -> DataFrame:
+    """``key, key_rows, frequent`` for shared lines; frequent ones exceed the share. A hash includes the host."""
     documents = F.countDistinct("document")
     counted = occurrences.groupBy("host", "line").agg(documents.alias("documents"), F.count("*").alias("times"))
     hosts = occurrences.groupBy(F.col("host").alias("key")).agg(documents.alias("key_rows"), documents.alias("total"))
     common = counted.filter(F.col("documents") > limits.max_documents)
-    return (
-        look_up_salted(common, F.col("host"), hosts, F.col("line"))
-        .filter(F.col("documents") > limits.max_share * F.col("total"))
-        .select(F.col("line").alias("key"), F.col("times").alias("key_rows"), F.lit(True).alias("frequent"))
+    frequent = F.col("documents") > limits.max_share * F.col("total")
+    return look_up_salted(common, F.col("host"), hosts, F.col("line")).select(
+        F.col("line").alias("key"), F.col("times").alias("key_rows"), frequent.alias("frequent")
     )
 
 
+def _boilerplate(shared: Column, limits: LineLimits) -> Column:
+    """Of a document's shared lines, sorted by place, those that are frequent or part of a passage.
+
+    A frequent line may stand beside any other, so it neither breaks a run nor adds to its words. Every line has a
+    word, so ``min_passage_words`` lines to either side are enough to tell a passage.
+    """
+    reach = limits.min_passage_words
+
+    def in_passages(rare: Column) -> Column:
+        def in_passage(line: Column, at: Column) -> Column:
+            nearby = F.slice(rare, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
+            return _total_words(F.filter(nearby, lambda other: other["run"] == line["run"])) >= reach
+
+        return F.filter(rare, in_passage)
+
+    in_runs = F.transform(shared, lambda line, at: line.withField("run", line["place"] - at))
+    passages = let(F.filter(in_runs, lambda line: ~line["frequent"]), in_passages)
+    return F.concat(F.filter(in_runs, lambda line: line["frequent"]), passages)
+
+
+def _total_words(found: Column) -> Column:
+    return F.aggregate(found, F.lit(0).cast("long"), lambda total, line: total + line["words"])
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(found: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), numbers)
