@@ -76,3 +76,18 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     blocked = {host for host, verdict in rows(judged, "host", "verdict") if verdict == BLOCK}
     assert blocked == {"bad", "feeder", "far", "poker", "also"}
     assert url_filter.filter_urls(table.limit(0), []).isEmpty()
+
+
+def test_unrelated_trusted_hosts_do_not_cut_distrust_short(spark):
+    given = [(1, "http://far.org/", '<a href="//feeder.org">'), (2, "http://feeder.org/", '<a href="//casino.org">')]
+    table = pages(spark, [*given, (3, "http://casino.org/", ""), *((4, f"http://h{n}.com/", "") for n in range(90))])
+    judged = url_filter.filter_urls(table, queries.URL_RULES, url_filter.hosts_named_with(table, ["casino"]))
+    assert rows(judged.filter("host = 'far.org'"), "verdict", "distrust") == [(BLOCK, pytest.approx(0.85**2))]
+
+
+def test_the_tolerance_holds_for_each_host_however_many_seeds_there_are(spark):
+    links = [("0", f"bad{n}") for n in range(1000)] + [(str(n + 1), str(n)) for n in range(8)] + [("7", "8")]
+    seeds = small_table(spark, [(f"bad{n}", BLOCK) for n in range(1000)], "host string, verdict string")
+    scores = url_filter.reputation(small_table(spark, links, "source string, target string"), seeds, damping=0.5)
+    # The walks take nine steps to the last host, and a quarter of them is back there after every two more.
+    assert rows(scores.filter("host = '8'"), "distrust") == [(pytest.approx(1000 * 0.5**9 / 0.75, abs=0.01),)]

@@ -130,9 +130,13 @@ def reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolera
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``node, score``: the expected visits of random walks, one from each seed, that go on with chance ``damping``.
 
-    Each step passes the walks that are still under way along the edges, and is checkpointed. It ends when no more
-    than the share ``tolerance`` of them is left. A node's targets are kept in rows of bounded length, so a hub is
-    spread over many tasks, and what arrives at a hub is summed before it is shuffled.
+    Each step passes the walks that are still under way along the edges, and is checkpointed. A node's targets are
+    kept in rows of bounded length, so a hub is spread over many tasks, and what arrives at a hub is summed before it
+    is shuffled.
+
+    The errors of all scores add up to at most ``tolerance`` visits, however many seeds there are. Once two steps only
+    scale each node's walks by ``damping ** 2``, the visits still to come are a geometric series, which is added
+    (power extrapolation; Haveliwala et al. 2003). How far the walks drift from that scaling bounds the error.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive")
@@ -148,18 +152,24 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, to
 
     def gathered(nodes: DataFrame, arrivals: DataFrame) -> DataFrame:
         both = nodes.unionByName(arrivals.withColumn("score", F.col("walks")), allowMissingColumns=True)
-        sums = F.max("degree").alias("degree"), F.sum("score").alias("score"), F.sum("walks").alias("walks")
+        sums = (F.sum(name).alias(name) for name in both.columns if name != "node")
         return materialize(both.groupBy("node").agg(*sums))
 
-    state = gathered(degrees, seeds.toDF("node").withColumn("walks", F.lit(1.0)))
-    started = under_way = state.agg(F.sum("walks")).first()[0] or 0.0
-    while under_way > tolerance * started:
-        walking = state.dropna().withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    def step(state: DataFrame) -> DataFrame:
+        walking = state.select("node", "degree", "walks").dropna()
+        walking = walking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         share = (damping * F.col("walks") / F.col("degree")).alias("walks")
         arrivals = walking.join(adjacency, ["node", "part"]).select(F.explode("targets").alias("node"), share)
-        state = gathered(state.drop("walks"), arrivals)
-        under_way = state.agg(F.sum("walks")).first()[0] or 0.0
-    return state.select("node", "score").dropna()
+        return gathered(state.drop("walks"), arrivals)
+
+    state, decay = gathered(degrees, seeds.toDF("node").withColumn("walks", F.lit(1.0))), damping**2
+    while True:
+        state = step(step(state.withColumns({"earlier_score": F.col("score"), "earlier_walks": F.col("walks")})))
+        reached = state.dropna(subset="score").fillna(0.0)
+        drift = reached.agg(F.sum(F.abs(F.col("walks") - decay * F.col("earlier_walks")))).first()[0] or 0.0
+        if damping * drift / ((1 - decay) * (1 - damping)) <= tolerance:
+            to_come = (F.col("score") - F.col("earlier_score")) * decay / (1 - decay)
+            return reached.select("node", (F.col("score") + to_come).alias("score"))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
