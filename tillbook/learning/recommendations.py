@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import time_literal
 from tillbook.operators import windows
 from tillbook.operators.baskets import customer_purchases, order_baskets
-from tillbook.operators.joins import spread
+from tillbook.operators.joins import lookup_side, spread
 from tillbook.operators.sales import with_customer
-from tillbook.operators.twins import best_partners
+from tillbook.operators.twins import Rules, strong_rules
 from tillbook.session import materialize, run_together
 
 _OFFER = ["customer_id", "product_id"]
@@ -36,45 +36,45 @@ def recommend_products(
     count: int = 10,
     min_together: int = 3,
     min_confidence: float = 0.02,
-    rules_per_product: int = 30,
 ) -> Recommendations:
     """``count`` products that each customer has not bought, learned from the orders before ``cutoff``.
 
-    The model is each product's nearest neighbours: its ``rules_per_product`` most confident rules "who orders this
-    also orders that", of those which hold in at least ``min_together`` orders and ``min_confidence`` of the first
-    product's. A product's score is its mean confidence over the customer's products plus its share of all purchases.
-    Only products that a rule leads to, and the best sellers that the customer lacks, can reach the top, so no other
-    pair of customer and product is formed.
+    The model is all rules "who orders this also orders that" which hold in at least ``min_together`` orders and
+    ``min_confidence`` of the first product's. A product's score is its mean confidence over the customer's products
+    plus its share of all purchases. Rules from bulk orders are scored once per class of twins. Only products with a
+    rule of their own, and the best sellers that the customer lacks, overall and in each class that a rule leads to,
+    can reach the top, so no other pair of customer and product is formed.
     """
     spark = orders.sparkSession
     past = with_customer(orders).filter(F.col("order_date") < time_literal(cutoff))
     past = materialize(past.select("order_id", "customer_id"))
     owned = materialize(customer_purchases(past, items))
 
-    def learn_rules() -> DataFrame:
-        best_first = [F.desc("together"), F.desc("other_support")]
-        pairs = best_partners(order_baskets(past, items), rules_per_product, best_first, min_together)
-        rules = pairs.select("product_id", "other_id", (F.col("together") / F.col("support")).alias("confidence"))
-        return rules.filter(F.col("confidence") >= min_confidence)
-
     rules, chart, customers = run_together(
         spark,
         [
-            learn_rules,
+            lambda: strong_rules(order_baskets(past, items), min_together, min_confidence),
             lambda: materialize(_best_seller_chart(owned)),
             lambda: materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns"))),
         ],
     )
-    by_rule = owned.join(rules, "product_id").select("customer_id", F.col("other_id").alias("product_id"), "confidence")
+    classed = chart.join(rules.twins.drop("support"), "product_id", "left")
+    classes = materialize(_reached_classes(owned, rules))
+    by_rule = owned.join(rules.by_product, "product_id").withColumn("product_id", F.col("other_id"))
     by_chart = _chart_places(customers, count).join(chart, "chart_place").select(*_OFFER, F.lit(0.0))
+    by_class = _class_best_sellers(classes, classed, count).select(*_OFFER, F.lit(0.0))
+    confidence = F.col("confidence") + F.coalesce("class_confidence", F.lit(0.0))
     candidates = materialize(
-        by_rule.union(by_chart)
+        by_rule.select(*_OFFER, "confidence")
+        .union(by_chart)
+        .union(by_class)
         .groupBy(*_OFFER)
         .agg(F.sum("confidence").alias("confidence"))
         .join(owned, _OFFER, "left_anti")
-        .join(chart, "product_id")
+        .join(classed, "product_id")
+        .join(classes.drop("owns"), ["customer_id", "twin"], "left")
         .join(customers, "customer_id")
-        .select(*_OFFER, "chart_place", (F.col("confidence") / F.col("owns") + F.col("share")).alias("score"))
+        .select(*_OFFER, "chart_place", (confidence / F.col("owns") + F.col("share")).alias("score"))
     )
 
     def top(*order: Column | str) -> DataFrame:
@@ -96,12 +96,33 @@ def _best_seller_chart(owned: DataFrame) -> DataFrame:
     return ranked.select("product_id", "chart_place", (F.col("buyers") / F.col("all_buyers")).alias("share"))
 
 
-def _chart_places(customers: DataFrame, count: int) -> DataFrame:
+def _reached_classes(owned: DataFrame, rules: Rules) -> DataFrame:
+    """``customer_id, twin, class_confidence, owns``: the summed rules to a class, and how much of it is owned."""
+    members = owned.join(rules.twins, "product_id")
+    alike = lookup_side(members, "customer_id", "twin", "support", products=F.count("*"))
+    return (
+        alike.join(rules.by_class, ["twin", "support"])
+        .groupBy("customer_id", F.col("other_twin").alias("twin"))
+        .agg(F.sum(F.col("products") * F.col("confidence")).alias("class_confidence"))
+        .join(lookup_side(alike, "customer_id", "twin", owns=F.sum("products")), ["customer_id", "twin"], "left")
+        .fillna(0, "owns")
+    )
+
+
+def _class_best_sellers(classes: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The leading members of each class that a customer reaches. Only a rule of its own can lift a later one."""
+    members = chart.select("product_id", "twin", F.col("chart_place").alias("overall")).dropna()
+    ranked = windows.sliced_window(members, ["twin"], ["overall"], chart_place=windows.row_number())
+    return _chart_places(classes, count, "twin").join(ranked, ["twin", "chart_place"])
+
+
+def _chart_places(customers: DataFrame, count: int, *charts: str) -> DataFrame:
     """The top ``owns + count`` places for each customer, which must hold ``count`` products that are new to them."""
+    keys = "customer_id", *charts
     last = F.col("owns") + count
     stretches = customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
     places = F.sequence("first", F.least(F.col("first") + _STRETCH - 1, last))
-    return spread(stretches, "customer_id", "first").select("customer_id", F.explode(places).alias("chart_place"))
+    return spread(stretches, *keys, "first").select(*keys, F.explode(places).alias("chart_place"))
 
 
 def recommendation_quality(

@@ -21,7 +21,7 @@ from tillbook.operators.baskets import (
     similarity_margin,
     tiled_pairs,
 )
-from tillbook.operators.joins import lookup_side
+from tillbook.operators.joins import key_set, lookup_side
 from tillbook.session import materialize
 
 
@@ -34,6 +34,17 @@ class _TwinPairs(NamedTuple):
     """``twin, other_twin, together, least_support`` both ways, and from a class of several products to itself."""
 
 
+class Rules(NamedTuple):
+    """A rule's confidence is the sum of what ``by_class`` and ``by_product`` hold for it."""
+
+    twins: DataFrame
+    """``product_id, twin, support``."""
+    by_class: DataFrame
+    """``twin, support, other_twin, confidence``: from each member with that support to all of the other class."""
+    by_product: DataFrame
+    """``product_id, other_id, confidence``: what narrow baskets add."""
+
+
 def twin_classes(baskets: Baskets, min_wide: int = 1) -> DataFrame:
     """``product_id, support, wide, twin, class_size`` for the products in at least ``min_wide`` wide baskets.
 
@@ -66,6 +77,24 @@ def best_partners(baskets: Baskets, count: int, best_first: Sequence[Column], mi
     return _leading(merged.agg(F.max("together").alias("together")), "product_id", order, count)
 
 
+def strong_rules(baskets: Baskets, min_together: int, min_confidence: float) -> Rules:
+    """Every rule that holds in at least ``min_together`` baskets and ``min_confidence`` of its first product's."""
+
+    def confidence(together: str) -> Column:
+        share = F.col(together) / F.col("support")
+        return F.when((F.col(together) >= min_together) & (share >= min_confidence), share).otherwise(0.0)
+
+    listed, twins, between = _twin_pairs(baskets, min_together)
+    by_class = key_set(twins, "twin", "support").join(between, "twin")
+    by_class = by_class.select("twin", "support", "other_twin", confidence("together").alias("confidence"))
+    ends = F.stack(F.lit(2), *PAIR, "support_a", *reversed(PAIR), "support_b")
+    both_ways = listed.select("together", "in_wide", ends.alias("product_id", "other_id", "support"))
+    added = confidence("together") - confidence("in_wide")
+    by_product = both_ways.select("product_id", "other_id", added.alias("confidence"))
+    parts = (materialize(part.filter(F.col("confidence") > 0)) for part in (by_class, by_product))
+    return Rules(twins.select("product_id", "twin", "support"), *parts)
+
+
 def best_pairs(baskets: Baskets, count: int, min_together: int = 1) -> DataFrame:
     """``product_a, product_b, together`` for ``count`` pairs, such that no pair left out shares more baskets."""
     listed, twins, between = _twin_pairs(baskets, min_together)
