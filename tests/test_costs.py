@@ -5,8 +5,9 @@ from __future__ import annotations
 from contextlib import contextmanager
 from uuid import uuid4
 
+from tests import shops
 from tests.comparing import rows
-from tillbook.operators import communities
+from tillbook.operators import communities, network
 from tillbook.session import small_table
 
 
@@ -48,3 +49,12 @@ def test_a_step_of_the_community_search_shuffles_nodes_and_not_links(spark, monk
     found = communities.modularity_communities(two_cliques(spark))
     assert rows(found) == [(node, node // 300 * 300, 300) for node in range(600)]
     assert max(steps) < 10 * 600
+
+
+def test_communities_are_the_same_when_their_links_lie_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.link_blocks._PACK_LINKS", 20)
+    monkeypatch.setattr("tillbook.operators.link_blocks._MAX_BLOCK_LINKS", 60)
+    shop = shops.basket_shop(spark, [range(8), range(8, 16), range(16, 24), [0, 8], [9, 16]])
+    found = network.product_communities(shop.orders, shop.items, shop.products).products
+    assert rows(found, "product_id", "community_id") == [(product, product // 8 * 8) for product in range(24)]
+    assert rows(network.community_categories(found), "community_id", "community_size") == [(0, 8), (8, 8), (16, 8)]
