@@ -5,10 +5,14 @@ from __future__ import annotations
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pytest
+
 from tests import shops
 from tests.comparing import rows
 from tillbook.operators import communities, network
+from tillbook.queries.delivery import Delivery
 from tillbook.session import small_table
+from tillbook.sources.parquet import store
 
 
 @contextmanager
@@ -58,3 +62,18 @@ def test_communities_are_the_same_when_their_links_lie_in_many_blocks(spark, mon
     found = network.product_communities(shop.orders, shop.items, shop.products).products
     assert rows(found, "product_id", "community_id") == [(product, product // 8 * 8) for product in range(24)]
     assert rows(network.community_categories(found), "community_id", "community_size") == [(0, 8), (8, 8), (16, 8)]
+
+
+@pytest.fixture
+def shop(spark, medium_dir):
+    return Delivery(spark, medium_dir).shop
+
+
+def bytes_in(folder) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+
+def test_stored_tables_are_smaller_than_with_the_default_codec(shop, tmp_path):
+    shop.items.write.parquet(f"{tmp_path}/default")
+    store(shop.items, f"{tmp_path}/stored")
+    assert bytes_in(tmp_path / "stored") < 0.8 * bytes_in(tmp_path / "default")

@@ -34,7 +34,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Repair the raw CSV extracts and write the issue report."""
-    batch.clean_extracts(spark, args.raw, args.cleaned, args.as_of, POLICIES[args.policy])
+    batch.clean_extracts(spark, args.raw, args.cleaned, args.as_of, POLICIES[args.policy], args.gzip)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -53,7 +53,7 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Clean, load and export, resuming after the last finished stage."""
-    stages = batch.run_batch(spark, args.raw, args.out, args.as_of, POLICIES[args.policy])
+    stages = batch.run_batch(spark, args.raw, args.out, args.as_of, POLICIES[args.policy], compressed=args.gzip)
     print(f"Stages run: {', '.join(stages) or 'none, all were finished'}")
 
 
@@ -67,7 +67,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 def _dirty(spark: SparkSession, args: Namespace) -> None:
     """Copy CSV extracts with the known defects put in, to rehearse a run."""
     check_apart(spark, args.raw, args.out)
-    write_extracts(inject_defects(read_extracts(spark, args.raw, RAW_SCHEMAS)), args.out)
+    write_extracts(inject_defects(read_extracts(spark, args.raw, RAW_SCHEMAS)), args.out, compressed=False)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -107,10 +107,12 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command(_import, "raw", "out")
-    command(_clean, "raw", "cleaned", as_of=True, policy="flag")
+    clean = command(_clean, "raw", "cleaned", as_of=True, policy="flag")
     command(_load, "cleaned", "tables")
     command(_export, "tables", "out", as_of=True).add_argument("--only", nargs="+", metavar="ANALYSIS")
-    command(_batch, "raw", "out", as_of=True, policy="flag")
+    whole_batch = command(_batch, "raw", "out", as_of=True, policy="flag")
+    for options in (clean, whole_batch):
+        options.add_argument("--gzip", action="store_true", help="compress the cleaned extracts")
     command(_quarantine, "raw", "out", as_of=True, policy="strict")
     command(_dirty, "raw", "out")
     command(_report, "tables", "type", "start", "end").add_argument("--without-end-day", action="store_true")
