@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
@@ -13,6 +14,7 @@ from tillbook.operators import communities, network
 from tillbook.queries.delivery import Delivery
 from tillbook.session import small_table
 from tillbook.sources.parquet import store
+from tillbook.streaming.quality import OrphanAlerts
 
 
 @contextmanager
@@ -77,3 +79,21 @@ def test_stored_tables_are_smaller_than_with_the_default_codec(shop, tmp_path):
     shop.items.write.parquet(f"{tmp_path}/default")
     store(shop.items, f"{tmp_path}/stored")
     assert bytes_in(tmp_path / "stored") < 0.8 * bytes_in(tmp_path / "default")
+
+
+def test_a_batch_of_lines_that_have_their_orders_is_shuffled_once_for_alerts(spark, as_if_large, tmp_path):
+    stamp = F.lit("2026-07-08").cast("timestamp_ntz").alias("arrived_at")
+    lines = spark.range(20_000).select(F.floor(F.col("id") / 20).alias("order_id"), F.col("id").alias("item_id"), stamp)
+    lines.write.parquet(f"{tmp_path}/lines")
+    orders, items = (spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/lines") for _ in range(2))
+    shuffled = []
+
+    class Measured(OrphanAlerts):
+        def _advance(self, *arguments):
+            with stages_run(spark) as stages:
+                super()._advance(*arguments)
+            shuffled.append(shuffled_rows(stages))
+
+    job = Measured(spark, f"{tmp_path}/job")
+    job.catch_up(orders, items)
+    assert rows(job.read()) == [] and 0 < sum(shuffled) < 1.5 * 20_000

@@ -34,6 +34,8 @@ _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Rows cached under this setting stay in their hash partitions, so that joins on the same key do not shuffle them again.
+KEEP_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"}
 
 _settings_lock = threading.RLock()
 
@@ -86,15 +88,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[None]:
+def persisted(rows: DataFrame, settings: Mapping[str, str] | None = None) -> Iterator[None]:
     """For the length of a block, every plan that contains ``rows`` shares one computation of them.
 
-    A cache that the caller made is left alone.
+    That computation runs under the given SQL ``settings``. A cache that the caller made is left alone.
     """
     if rows.storageLevel != StorageLevel.NONE:
         yield
         return
-    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+    with session_settings(rows.sparkSession, {**_CACHE_SETTINGS, **(settings or {})}):
         rows.persist()
     try:
         yield
@@ -103,9 +105,9 @@ def persisted(rows: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, settings: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the length of a block, in which joins know their measured size."""
-    with persisted(rows):
+    with persisted(rows, settings):
         rows.count()
         yield rows
 

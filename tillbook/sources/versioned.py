@@ -66,12 +66,13 @@ class VersionedTable:
         """The number of the last finished write; 0 if there is none."""
         return next((write.version for write in self._history()), 0)
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, keys: DataFrame | None = None, match_nulls: bool = True) -> DataFrame:
         """The table as it is now or was at ``version``. With ``keys``, which has the first or all of the key's
-        columns, only the rows that agree with one of them."""
+        columns, only the rows that agree with one of them. Without ``match_nulls`` a null agrees with nothing, which
+        saves shuffles where the keys or the rows found are also grouped or joined by these columns."""
         layers = self._layers(version)
         if keys is not None:
-            return self._newest(layers, keys)
+            return self._newest(layers, keys, match_nulls)
         changes = [write for write in layers if write.kind != _FULL]
         if len(changes) in (0, len(layers)):
             return self._newest(layers)
@@ -137,13 +138,15 @@ class VersionedTable:
         except json.JSONDecodeError:
             return None
 
-    def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(self, writes: Sequence[_Write], keys: DataFrame | None = None, match_nulls: bool = True) -> DataFrame:
         rows = self._load(writes, keys)
         if keys is not None:
             given = [name for name in self.key if name in keys.columns]
-            rows = join_groups(rows, keys.select(*given), given, "left_semi")
+            wanted = keys.select(*given), given, "left_semi"
+            rows = join_groups(rows, *wanted) if match_nulls else rows.join(*wanted)
         if len(writes) > 1:
-            rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
+            values = [F.max_by(name, "_version").alias(name) for name in rows.columns if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*values)
         return rows.select(*self.columns)
 
     def _load(self, writes: Sequence[_Write], keys: DataFrame | None = None) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.dates import time_literal
 from tillbook.model import ITEMS, RAW_SCHEMAS
-from tillbook.operators.joins import key_set
 from tillbook.operators.quality import line_issues, with_order_found
-from tillbook.session import cached, materialize, run_together, small_table
+from tillbook.session import KEEP_PARTITIONS, cached, materialize, persisted, run_together, small_table
 from tillbook.sources import files
 from tillbook.sources.versioned import VersionedTable
 from tillbook.streaming.job import StreamJob
@@ -68,7 +67,7 @@ class OrphanAlerts(StreamJob):
     stamped rows, not on their order or batches, and catching up after a pause raises no false alarms. To be alerted
     while both feeds are silent, pass a stream of ``heartbeats``, whose times move the clock too.
 
-    A batch reads the lines that are still within their patience, and otherwise only the stored rows of its own keys.
+    A batch reads the lines that are still within their patience, and otherwise only stored rows of its own orders.
     """
 
     def __init__(self, spark: SparkSession, root: str, patience: timedelta = timedelta(hours=1)) -> None:
@@ -88,35 +87,43 @@ class OrphanAlerts(StreamJob):
 
     def _advance(self, batch: DataFrame, _batch_id: int) -> None:
         """Every table takes a minimum or a maximum of what it is given, so a replay changes nothing."""
-        times = F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
-        with cached(batch.groupBy(*_LINE).agg(*times)) as arrivals:
-            seen = self.clock.read().union(arrivals.select("last"))
+        is_line = F.col("item_id").isNotNull()
+        first = F.min(F.when(~is_line, F.col("arrived_at"))).alias("first")
+        with persisted(batch), cached(batch.groupBy("order_id").agg(first), KEEP_PARTITIONS) as touched:
+            seen = self.clock.read().union(batch.select("arrived_at"))
             if (now := seen.agg(F.max("arrived_at")).first()[0]) is None:
                 return
-            headers = arrivals.filter("item_id IS NULL AND order_id IS NOT NULL")
-            known = headers.join(self.orders.read(keys=headers), "order_id", "left")
-            earlier = known.filter(F.isnull("order_came_at") | (F.col("first") < F.col("order_came_at")))
+            stored = self.orders.read(keys=touched, match_nulls=False)
+            came = F.least("first", "order_came_at")
+            is_news = ~came.eqNullSafe(F.col("order_came_at"))
+            merged = touched.join(stored, "order_id", "left").select("order_id", came, is_news)
+            known = materialize(merged.toDF(*self.orders.columns, "is_news").dropna())
             writes = [
                 partial(self.clock.replace, small_table(self.spark, [(now,)], self.clock.schema)),
-                partial(self.orders.upsert, earlier.withColumn("order_came_at", F.col("first"))),
+                partial(self.orders.upsert, known.filter("is_news")),
             ]
             run_together(self.spark, writes)
-            lines = arrivals.dropna(subset="item_id").select(*_LINE, F.col("first").alias("arrived_at"))
-            self._review(lines, headers.select("order_id"), time_literal(now))
-
-    def _review(self, lines: DataFrame, order_ids: DataFrame, now: Column) -> None:
-        """Judge the batch's lines, the waiting ones, and those alerts whose line or order has just come."""
-        alerted = self.alerts.read(keys=lines).union(self.alerts.read(keys=order_ids))
-        sightings = lines.union(self.waiting.read()).unionByName(alerted, allowMissingColumns=True)
-        earliest = F.min("arrived_at").alias("arrived_at"), (F.count("state") > 0).alias("was_alerted")
+            self._review(batch.filter(is_line), touched, known.drop("is_news"), time_literal(now))
+
+    def _review(self, lines: DataFrame, touched: DataFrame, known: DataFrame, now: Column) -> None:
+        """Judge the batch's lines, the waiting ones, and the alerts of the ``touched`` orders.
+
+        Only these orders need to be ``known``: a line that waits for any other has not got it yet.
+        """
+        no_order = F.col("order_id").isNull()
+        alerted = self.alerts.read(keys=touched, match_nulls=False)
+        alerted = alerted.union(self.alerts.read(keys=lines.filter(no_order)).filter(no_order))
+        sightings = lines.union(self.waiting.read()).withColumn("was_alerted", F.lit(False))
+        sightings = sightings.union(alerted.select(*lines.columns, F.lit(True))).join(known, "order_id", "left")
         deadline, came = F.col("arrived_at") + F.lit(self.patience), F.col("order_came_at")
         state = F.when(came > deadline, "withdrawn").when(came.isNotNull(), "matched").when(now > deadline, "open")
-        with cached(sightings.groupBy(*_LINE).agg(*earliest)) as pending:
-            known = key_set(self.orders.read(keys=pending.select("order_id").distinct()), *self.orders.columns)
-            with cached(pending.join(known, "order_id", "left").withColumn("state", state)) as judged:
-                # Alerts come first: after a stop in between, a line that is no longer waiting must have its alert.
-                self.alerts.upsert(judged.filter(F.col("was_alerted") | (F.col("state") != "matched")))
-                self.waiting.replace(judged.filter(F.col("state").isNull()))
+        # If the order came in time for one sighting of a line, only an earlier sighting can make it overdue.
+        unsettled = sightings.filter(F.col("was_alerted") | ~state.eqNullSafe("matched"))
+        earliest = unsettled.groupBy(*_LINE, "order_came_at").agg(F.min("arrived_at").alias("arrived_at"))
+        with cached(earliest.withColumn("state", state)) as judged:
+            # Alerts come first: after a stop in between, a line that is no longer waiting must have its alert.
+            self.alerts.upsert(judged.filter(F.col("state").isNotNull()))
+            self.waiting.replace(judged.filter(F.col("state").isNull()))
 
     def read(self) -> DataFrame:
         """One row per alert: its line, its ``state`` (open or withdrawn), and when it fell due and was withdrawn."""
