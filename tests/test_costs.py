@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
-from tillbook.operators import communities, network
+from tillbook.operators import communities, network, reports
 from tillbook.queries.delivery import Delivery
 from tillbook.session import small_table
 from tillbook.sources.parquet import store
@@ -97,3 +97,12 @@ def test_a_batch_of_lines_that_have_their_orders_is_shuffled_once_for_alerts(spa
     job = Measured(spark, f"{tmp_path}/job")
     job.catch_up(orders, items)
     assert rows(job.read()) == [] and 0 < sum(shuffled) < 1.5 * 20_000
+
+
+def test_daily_sales_are_not_shuffled_again_for_each_grain(spark, as_if_large, shop):
+    def shuffled(*grains):
+        with stages_run(spark) as stages:
+            reports.periodic_reports(shop.orders, shop.items, shop.products, grains).collect()
+        return shuffled_rows(stages)
+
+    assert shuffled("daily", "weekly", "monthly") - shuffled("daily") < shop.items.count() / 5

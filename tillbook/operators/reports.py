@@ -17,7 +17,7 @@ from tillbook.functions.money import gross, or_zero, percent_change, published
 from tillbook.functions.text import strip_space
 from tillbook.operators.joins import lookup_side
 from tillbook.operators.sales import order_totals, with_time
-from tillbook.session import materialize
+from tillbook.session import in_small_tasks, materialize, task_count
 
 TOP_PRODUCTS = 3
 
@@ -120,13 +120,13 @@ def periodic_reports(
 
     dated = with_time(orders)
     totals = in_periods(_daily_activity(dated, items)).groupBy(*_PERIOD).agg(*_figures(F.col("period_start")))
-    daily_sales = _product_sales(_order_days(dated), items, ["day"])
-    best = _best_sellers(in_periods(daily_sales), products, _PERIOD, TOP_PRODUCTS)
+    daily_sales = _product_sales(_order_days(dated), items, products, ["day"])
+    best = _best_sellers(in_periods(daily_sales), _PERIOD, TOP_PRODUCTS)
     calendar = Window.partitionBy("grain").orderBy("period_start")
     period_before = period_start(F.col("grain"), F.date_sub("period_start", 1))
     follows_directly = F.lag("period_start").over(calendar) == period_before
     compared = totals.withColumn("prev_revenue", F.when(follows_directly, F.lag("revenue").over(calendar)))
-    return _publish(compared.join(_as_list(best, _PERIOD), _PERIOD, "left"), _PERIOD, [])
+    return in_small_tasks(_publish(compared.join(_as_list(best, _PERIOD), _PERIOD, "left"), _PERIOD, []))
 
 
 def flatten_report(report: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def _range_best_sellers(
 ) -> DataFrame:
     """Sales are summed per block before ranges multiply them, so a long range costs one row per product and block."""
     orders_in_cells = _in_cells(_order_days(with_time(orders))).join(cells, _CELL, "left_semi")
-    return _best_sellers(_product_sales(orders_in_cells, items, _CELL).join(cells, _CELL), products, _RANGE, count)
+    return _best_sellers(_product_sales(orders_in_cells, items, products, _CELL).join(cells, _CELL), _RANGE, count)
 
 
 def _daily_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -222,17 +222,19 @@ def _order_days(orders: DataFrame) -> DataFrame:
     return lookup_side(orders, "order_id", day_of("order_date").alias("day"), copies=F.count("*"))
 
 
-def _product_sales(order_days: DataFrame, items: DataFrame, period: list[str]) -> DataFrame:
+def _product_sales(order_days: DataFrame, items: DataFrame, products: DataFrame, period: list[str]) -> DataFrame:
+    """Sales per period and product, partitioned by ``product_name``: summing them into longer periods, however many,
+    then takes no further shuffle."""
     sold = items.join(order_days, "order_id").groupBy(*period, "product_id")
-    return sold.agg(F.sum(gross() * F.col("copies")).alias("gross_revenue"))
+    named = sold.agg(F.sum(gross() * F.col("copies")).alias("gross_revenue")).join(products, "product_id")
+    return named.select(*period, "product_name", "gross_revenue").repartition(task_count(items), "product_name")
 
 
-def _best_sellers(sales: DataFrame, products: DataFrame, period: list[str], count: int) -> DataFrame:
+def _best_sellers(sales: DataFrame, period: list[str], count: int) -> DataFrame:
     """The top names per period. Spark applies the limit before the shuffle, so no task gets a whole period."""
     best_first = Window.partitionBy(*period).orderBy(F.desc("gross_revenue"), "product_name")
     return (
-        sales.join(products.select("product_id", "product_name"), "product_id")
-        .groupBy(*period, "product_name")
+        sales.groupBy(*period, "product_name")
         .agg(F.sum("gross_revenue").alias("gross_revenue"))
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") <= count)

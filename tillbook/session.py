@@ -37,6 +37,10 @@ _CACHE_SETTINGS = {
 # Rows cached under this setting stay in their hash partitions, so that joins on the same key do not shuffle them again.
 KEEP_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"}
 
+# The compressed bytes of a small task, and the size from which Spark's figure for a table is taken to be a guess.
+_TASK_BYTES = 6 << 20
+_UNKNOWN_BYTES = 1 << 40
+
 _settings_lock = threading.RLock()
 
 Result = TypeVar("Result")
@@ -112,17 +116,38 @@ def cached(rows: DataFrame, settings: Mapping[str, str] | None = None) -> Iterat
         yield rows
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once, now, into a checkpoint in the shared folder.
 
     The rows pass through the cache on their way, which gives the result its measured size instead of an estimate.
     Later joins therefore broadcast it only if it really is small, and shuffle it otherwise.
     """
     shared_folder(rows.sparkSession)
-    with persisted(rows):
+    with persisted(rows, settings):
         return rows.select("*").checkpoint()
 
 
+def task_count(rows: DataFrame) -> int:
+    """A number of partitions that keeps all cores busy, and grows with the tables that ``rows`` are made from."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    fewest = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max([fewest, *(size // _TASK_BYTES for size in sizes if size < _UNKNOWN_BYTES)])
+
+
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``materialize`` with more tasks for more input, rather than larger ones.
+
+    Adaptive execution goes by compressed bytes, and rows of a few ids take twenty times that in a hash table.
+    """
+    partitions = max(task_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return materialize(rows, settings)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
