@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
-from tillbook.operators import communities, network, reports
+from tillbook.operators import audits, communities, network, reports
 from tillbook.queries.delivery import Delivery
-from tillbook.session import small_table
+from tillbook.session import session_settings, small_table
 from tillbook.sources.parquet import store
 from tillbook.streaming.quality import OrphanAlerts
 
@@ -106,3 +106,12 @@ def test_daily_sales_are_not_shuffled_again_for_each_grain(spark, as_if_large, s
         return shuffled_rows(stages)
 
     assert shuffled("daily", "weekly", "monthly") - shuffled("daily") < shop.items.count() / 5
+
+
+def test_the_reference_audit_takes_more_tasks_for_more_orders(spark, shop, monkeypatch):
+    expected = rows(audits.broken_references(shop))
+    monkeypatch.setattr("tillbook.session._TASK_BYTES", 20_000)
+    tiny = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with session_settings(spark, tiny), stages_run(spark) as stages:
+        assert rows(audits.broken_references(shop)) == expected
+    assert max(stage.numCompleteTasks() for stage in stages) > 24

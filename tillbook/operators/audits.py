@@ -16,7 +16,7 @@ from tillbook.operators import windows
 from tillbook.operators.joins import key_set, lookup_side, narrowed
 from tillbook.operators.quality import capped_discount, has_invalid_discount, with_order_found
 from tillbook.operators.sales import count_copies, distinct_lines, with_customer
-from tillbook.session import materialize, small_table
+from tillbook.session import in_small_tasks, materialize, small_table
 
 
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
@@ -102,12 +102,13 @@ def broken_references(shop: Shop) -> DataFrame:
     )
     bad_accounts = orders.join(accounts, "customer_id", "left").select(account_issue.alias("issue"), "order_id")
 
-    order_ids, ids_on_lines = (table.select("order_id").distinct() for table in (shop.orders, shop.items))
-    empty_orders = order_ids.join(ids_on_lines, "order_id", "left_anti")
+    ids = shop.orders.select("order_id", F.lit(False).alias("has_lines"))
+    ids = ids.union(shop.items.select("order_id", F.lit(True)).dropna())
+    empty_orders = ids.groupBy("order_id").agg(F.max("has_lines").alias("has_lines")).filter(~F.col("has_lines"))
+    bad_orders = bad_accounts.union(empty_orders.select(F.lit("order_without_lines"), "order_id"))
     unknown_products = shop.items.join(shop.products, "product_id", "left_anti").select("item_id").distinct()
     return (
-        bad_accounts.filter(F.col("issue").isNotNull())
-        .union(empty_orders.select(F.lit("order_without_lines"), "order_id"))
+        in_small_tasks(bad_orders.filter(F.col("issue").isNotNull()))
         .union(unknown_products.select(F.lit("unknown_product"), "item_id"))
         .toDF("issue", "row_id")
     )
