@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
-from tillbook.operators import audits, communities, network, reports
+from tillbook.operators import audits, communities, network, reports, revenue
 from tillbook.queries.delivery import Delivery
 from tillbook.session import session_settings, small_table
 from tillbook.sources.parquet import store
@@ -115,3 +115,9 @@ def test_the_reference_audit_takes_more_tasks_for_more_orders(spark, shop, monke
     with session_settings(spark, tiny), stages_run(spark) as stages:
         assert rows(audits.broken_references(shop)) == expected
     assert max(stage.numCompleteTasks() for stage in stages) > 24
+
+
+def test_the_subtotals_of_the_cube_are_not_shuffled_per_customer(spark, shop):
+    with stages_run(spark) as stages:
+        revenue.revenue_cube(shop.orders, shop.items, shop.products).collect()
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= shop.items.count()
