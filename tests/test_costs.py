@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
+from tillbook.learning.recommendations import recommend_products
 from tillbook.operators import audits, communities, network, reports, revenue
 from tillbook.queries.delivery import Delivery
 from tillbook.session import session_settings, small_table
@@ -121,3 +123,13 @@ def test_the_subtotals_of_the_cube_are_not_shuffled_per_customer(spark, shop):
     with stages_run(spark) as stages:
         revenue.revenue_cube(shop.orders, shop.items, shop.products).collect()
     assert max(stage.shuffleWriteRecords() for stage in stages) <= shop.items.count()
+
+
+def test_finished_recommendations_are_read_without_another_shuffle(spark, as_if_large):
+    shop = shops.basket_shop(spark, [[1, 2]] * 3 + [[1], [3]])
+    orders = shop.orders.withColumn("customer_id", F.col("order_id"))
+    offers = recommend_products(orders, shop.items, date(2027, 1, 1), count=1)
+    with stages_run(spark) as stages:
+        for offered in offers:
+            assert rows(offered, "product_id") == [(1,), (2,), (3,), (3,), (3,)]
+    assert shuffled_rows(stages) == 0

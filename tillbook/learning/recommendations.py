@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from tillbook.operators.baskets import customer_purchases, order_baskets
 from tillbook.operators.joins import lookup_side, spread
 from tillbook.operators.sales import with_customer
 from tillbook.operators.twins import Rules, strong_rules
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, run_together, task_count
 
 _OFFER = ["customer_id", "product_id"]
 
@@ -58,30 +59,55 @@ def recommend_products(
             lambda: materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns"))),
         ],
     )
-    classed = chart.join(rules.twins.drop("support"), "product_id", "left")
+    classed = materialize(chart.join(rules.twins.drop("support"), "product_id", "left"))
     classes = materialize(_reached_classes(owned, rules))
-    by_rule = owned.join(rules.by_product, "product_id").withColumn("product_id", F.col("other_id"))
-    by_chart = _chart_places(customers, count).join(chart, "chart_place").select(*_OFFER, F.lit(0.0))
-    by_class = _class_best_sellers(classes, classed, count).select(*_OFFER, F.lit(0.0))
-    confidence = F.col("confidence") + F.coalesce("class_confidence", F.lit(0.0))
-    candidates = materialize(
-        by_rule.select(*_OFFER, "confidence")
-        .union(by_chart)
-        .union(by_class)
-        .groupBy(*_OFFER)
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(owned, _OFFER, "left_anti")
-        .join(classed, "product_id")
-        .join(classes.drop("owns"), ["customer_id", "twin"], "left")
-        .join(customers, "customer_id")
-        .select(*_OFFER, "chart_place", (confidence / F.col("owns") + F.col("share")).alias("score"))
+    charted_rules = rules.by_product.toDF("bought", "product_id", "confidence").join(classed, "product_id")
+    by_rule = owned.toDF("customer_id", "bought").join(charted_rules, "bought")
+    by_chart = _chart_best_sellers(customers, classed, count)
+    by_class = _class_best_sellers(classes, classed, count).select(*_OFFER).join(classed, "product_id")
+    offer = "customer_id", *classed.columns
+    clues = [
+        by_rule.select(*offer, "confidence"),
+        *(offers.select(*offer, F.lit(0.0).alias("confidence")) for offers in (by_chart, by_class)),
+        owned.withColumn("is_owned", F.lit(True)),
+        classes.drop("owns"),
+    ]
+    ranked = _ranked(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), clues), 2 * task_count(items))
+    leading = materialize(ranked.filter(F.least("by_score", "by_chart") <= count))
+
+    def top(place: str) -> DataFrame:
+        return leading.select("customer_id", F.col(place).alias("place"), "product_id").filter(F.col("place") <= count)
+
+    return Recommendations(top("by_score"), top("by_chart"))
+
+
+def _ranked(clues: DataFrame, tasks: int) -> DataFrame:
+    """``customer_id, product_id, by_score, by_chart``: the places of each offered product that is not owned.
+
+    The ``clues`` are offers, owned products and reached classes. They are shuffled once, by customer, for all steps.
+    """
+    of_customer, of_class = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "twin")
+    facts = (F.max(name).alias(name) for name in ("chart_place", "share", "twin", "is_owned", "class_confidence"))
+    confidence = F.col("confidence") + F.coalesce(F.max("class_confidence").over(of_class), F.lit(0.0))
+    score = confidence / F.count("is_owned").over(of_customer) + F.col("share")
+    orders = {"by_score": [F.col("score").cast("float").desc(), "chart_place"], "by_chart": ["chart_place"]}
+    return (
+        clues.repartition(tasks, "customer_id")
+        .groupBy(*_OFFER, F.when(F.isnull("product_id"), F.col("twin")).alias("reached"))
+        .agg(F.sum("confidence").alias("confidence"), *facts)
+        .withColumn("score", score)
+        .filter(F.isnotnull("product_id") & F.isnull("is_owned"))
+        .select(*_OFFER, *(F.row_number().over(of_customer.orderBy(*by)).alias(name) for name, by in orders.items()))
     )
 
-    def top(*order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order))
-        return candidates.select("customer_id", place.alias("place"), "product_id").filter(F.col("place") <= count)
 
-    return Recommendations(top(F.col("score").cast("float").desc(), "chart_place"), top("chart_place"))
+def _chart_best_sellers(customers: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The leading products for each customer. The first stretch, which is all that most need, is broadcast."""
+    is_early = F.col("chart_place") <= _STRETCH
+    early = F.explode(F.sequence(F.lit(1), F.least(F.col("owns") + count, F.lit(_STRETCH))))
+    first = customers.select("customer_id", early.alias("chart_place"))
+    later = _chart_places(customers.filter(F.col("owns") + count > _STRETCH), count).filter(~is_early)
+    return first.join(F.broadcast(chart.filter(is_early)), "chart_place").union(later.join(chart, "chart_place"))
 
 
 def _best_seller_chart(owned: DataFrame) -> DataFrame:
