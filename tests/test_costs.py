@@ -15,7 +15,7 @@ from tillbook.learning.recommendations import recommend_products
 from tillbook.operators import audits, communities, network, reports, revenue
 from tillbook.queries.delivery import Delivery
 from tillbook.session import session_settings, small_table
-from tillbook.sources.parquet import store
+from tillbook.sources.parquet import store, store_tables
 from tillbook.streaming.quality import OrphanAlerts
 
 
@@ -133,3 +133,10 @@ def test_finished_recommendations_are_read_without_another_shuffle(spark, as_if_
         for offered in offers:
             assert rows(offered, "product_id") == [(1,), (2,), (3,), (3,), (3,)]
     assert shuffled_rows(stages) == 0
+
+
+def test_lines_are_shuffled_once_on_their_way_into_monthly_folders(spark, as_if_large, shop, tmp_path):
+    with stages_run(spark) as stages:
+        stored = store_tables(shop, str(tmp_path))
+    assert stored.items.count() == shop.items.count()
+    assert shuffled_rows(stages) <= shop.items.count() + 3 * shop.orders.count()
