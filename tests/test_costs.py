@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.comparing import rows
 from tillbook.learning.recommendations import recommend_products
-from tillbook.operators import audits, communities, network, reports, revenue
+from tillbook.operators import affinity, audits, communities, network, reports, revenue
 from tillbook.queries.delivery import Delivery
 from tillbook.session import session_settings, small_table
 from tillbook.sources.parquet import store, store_tables
@@ -140,3 +141,19 @@ def test_lines_are_shuffled_once_on_their_way_into_monthly_folders(spark, as_if_
         stored = store_tables(shop, str(tmp_path))
     assert stored.items.count() == shop.items.count()
     assert shuffled_rows(stages) <= shop.items.count() + 3 * shop.orders.count()
+
+
+def dense_baskets() -> list:
+    """Baskets that link nearly every two of 300 products."""
+    rng = random.Random(4)
+    return [rng.sample(range(300), 40) for _ in range(300)]
+
+
+def test_weak_pairs_are_dropped_before_their_second_support_is_joined(spark, as_if_large, monkeypatch):
+    shop = shops.basket_shop(spark, dense_baskets())
+    orders = shop.orders.withColumn("customer_id", F.col("order_id"))
+    for broadcast_keys, shuffles_of_pairs in ((1000, 1), (0, 2)):
+        monkeypatch.setattr("tillbook.operators.baskets.MAX_BROADCAST_KEYS", broadcast_keys)
+        with stages_run(spark) as stages:
+            assert rows(affinity.similar_products_by_buyers(orders, shop.items)) == []
+        assert sum(stage.shuffleWriteRecords() > 40_000 for stage in stages) == shuffles_of_pairs
