@@ -21,8 +21,9 @@ from tillbook.operators.baskets import (
     similarity_margin,
     tiled_pairs,
 )
+from tillbook.operators.graphs import both_ways
 from tillbook.operators.joins import key_set, lookup_side
-from tillbook.session import materialize
+from tillbook.session import in_small_tasks, materialize
 
 
 class _TwinPairs(NamedTuple):
@@ -121,23 +122,33 @@ def spanning_pairs(baskets: Baskets, min_together: int, min_similarity: float) -
     return listed.select(*PAIR).union(implied.select("product_id", "other_twin"))
 
 
-def count_neighbours(baskets: Baskets, narrow_edges: DataFrame) -> DataFrame:
-    """``node, neighbours``: with how many products each shares a basket, given the ``node, other`` of narrow ones."""
+def count_neighbours(baskets: Baskets, narrow_pairs: DataFrame) -> DataFrame:
+    """``node, neighbours``: with how many products each shares a basket, given the distinct pairs of narrow ones."""
     twins = twin_classes(baskets)
     classes = twins.filter("product_id = twin")
-    members = baskets.wide.join(classes, "product_id", "left_semi")
-    meeting = materialize(tiled_pairs(members, members).distinct())
-    sized = meeting.join(classes.select(F.col("twin").alias("product_b"), "class_size"), "product_b")
-    reached = lookup_side(sized, F.col("product_a").alias("twin"), count=F.sum("class_size") - 1)
+    members = materialize(baskets.wide.join(classes, "product_id", "left_semi"))
+    meeting = in_small_tasks(tiled_pairs(members, members).filter("product_a <= product_b").distinct())
+    # Each class that is met counts once, and only those of several products have to be looked up for the rest.
+    met = both_ways(meeting.filter("product_a < product_b"))
+    several = classes.filter("class_size > 1").select(F.col("twin").alias("other"), "class_size")
+    further = met.join(materialize(several), "other").select("node", F.col("class_size") - 1)
+    sized = met.select("node", F.lit(1)).union(further).union(classes.select("twin", F.col("class_size") - 1))
+    reached = lookup_side(sized.toDF("twin", "count"), "twin", count=F.sum("count"))
 
     class_of = twins.select("product_id", "twin")
-    only_in_narrow = (
-        narrow_edges.join(class_of.toDF("node", "product_a"), "node", "left")
-        .join(class_of.toDF("other", "product_b"), "other", "left")
-        .join(meeting, PAIR, "left_anti")
-        .select("node", F.lit(1).alias("count"))
+    in_both = (
+        narrow_pairs.select(*PAIR)
+        .toDF("node", "other")
+        .join(class_of.toDF("node", "twin"), "node")
+        .join(class_of.toDF("other", "other_twin"), "other")
+        .withColumns({"product_a": F.least("twin", "other_twin"), "product_b": F.greatest("twin", "other_twin")})
+        .join(meeting, PAIR, "left_semi")
+    )
+    counted = (
+        both_ways(narrow_pairs.select(*PAIR, F.lit(1).alias("count")).union(in_both.select("node", "other", F.lit(-1))))
+        .drop("other")
+        .union(class_of.join(reached, "twin").select("product_id", "count"))
     )
-    counted = only_in_narrow.union(class_of.join(reached, "twin").select("product_id", "count"))
     return counted.groupBy("node").agg(F.sum("count").alias("neighbours"))
 
 
