@@ -8,11 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.dates import day_of
 from tillbook.functions.money import AMOUNT, net, or_zero, published, return_rate
-from tillbook.operators.cleaning import clean_orders
-from tillbook.operators.sales import line_sums
+from tillbook.operators.cleaning import normalize_timestamps
+from tillbook.operators.sales import count_copies, line_sums
 from tillbook.plans.summaries import refresh_summary
+from tillbook.session import KEEP_PARTITIONS, cached
 from tillbook.sources.versioned import VersionedTable
-from tillbook.streaming.job import StreamJob, first_deliveries
+from tillbook.streaming.job import StreamJob
+
+_LINE = ["order_id", "item_id", "quantity", "unit_price", "discount_percent"]
 
 
 class CategoryRevenue(StreamJob):
@@ -56,35 +59,50 @@ class RegionalRevenue(StreamJob):
     """Lines and revenue per region and day, from a stream of orders and a stream of their lines.
 
     A line counts once, as soon as both it and its order have come. A stream-to-stream join would keep every line in
-    its state for ever. Here both streams feed one aggregate per order, where early lines wait as a count and a sum.
+    its state for ever. Here both streams feed a ledger of orders, where early lines wait as a count and a sum, and only
+    the ids of lines are kept. A batch is joined with both tables as a whole rather than looked up row by row.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         figures = f"region_code string, order_day date, line_count long, revenue {AMOUNT}"
-        self.ledger = VersionedTable(spark, f"{root}/ledger", f"order_id long, {figures}", key=["order_id"])
+        per_order = f"order_id long, is_placed boolean, {figures}"
+        self.seen = VersionedTable(spark, f"{root}/seen", "item_id long", key=["item_id"])
+        self.ledger = VersionedTable(spark, f"{root}/ledger", per_order, key=["order_id"])
         self.summary = VersionedTable(spark, f"{root}/summary", figures, key=["region_code", "order_day"])
 
     def writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        place = F.struct("region_code", day_of("order_date").alias("order_day"))
-        headers = clean_orders(orders).select("order_id", place.alias("place"))
-        lines = items.dropna(subset=["order_id"]).select("order_id", "item_id", net().alias("revenue"))
-        matched = (
-            headers.unionByName(first_deliveries(lines, "item_id"), allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(
-                F.max("place").alias("place"),
-                F.count("item_id").alias("line_count"),
-                or_zero(F.sum("revenue")).alias("revenue"),
-            )
-            .filter(F.col("place").isNotNull() & (F.col("line_count") > 0))
-            .select("order_id", "place.*", "line_count", "revenue")
-        )
-        return matched.writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def _publish(self, changed_orders: DataFrame, _batch_id: int) -> None:
-        self.ledger.upsert(changed_orders)
-        refresh_summary(self.summary, self.ledger, lambda orders: orders.drop("order_id"))
+        headers = orders.select("order_id", "region_code", "order_date", F.lit(True).alias("is_placed"))
+        arrivals = headers.unionByName(items.select(*_LINE), allowMissingColumns=True).dropna(subset=["order_id"])
+        return arrivals.writeStream.foreachBatch(self._publish)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        # A table's version counts the batches in it, so a replayed batch is recognised and not added again.
+        if self.ledger.version() <= batch_id:
+            self._book(batch, batch_id)
+        counts = F.col("is_placed") & (F.col("line_count") > 0)
+        refresh_summary(self.summary, self.ledger, lambda orders: orders.filter(counts).select(*self.summary.columns))
+
+    def _book(self, batch: DataFrame, batch_id: int) -> None:
+        facts, sums = ("is_placed", "region_code", "order_day"), ("line_count", "revenue")
+        dated = normalize_timestamps(batch.filter("is_placed"), "order_date")
+        headers = dated.withColumn("order_day", day_of("order_date")).select("order_id", *facts)
+        lines = count_copies(batch.filter(F.isnull("is_placed")), "item_id").select(*_LINE)
+        with cached(lines, KEEP_PARTITIONS):
+            if self.seen.version() <= batch_id:
+                self.seen.upsert(lines, version=batch_id + 1)
+            new = lines.join(self.seen.read(batch_id, lines, match_nulls=False), "item_id", "left_anti")
+            added = new.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum(net()).alias("revenue"))
+            changes = added.join(count_copies(headers, "order_id"), "order_id", "full").drop("copies")
+            with cached(changes := changes.repartition("order_id"), KEEP_PARTITIONS):
+                booked = self.ledger.read(keys=changes, match_nulls=False).alias("booked")
+                both = changes.alias("changes").join(booked, "order_id", "left")
+                merged = both.select(
+                    "order_id",
+                    *(F.coalesce(f"changes.{name}", f"booked.{name}").alias(name) for name in facts),
+                    *((or_zero(f"changes.{name}") + or_zero(f"booked.{name}")).alias(name) for name in sums),
+                )
+                self.ledger.upsert(merged, version=batch_id + 1)
 
     def read(self) -> DataFrame:
         return self.summary.read().select("region_code", "order_day", "line_count", *published("revenue"))
