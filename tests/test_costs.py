@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from contextlib import contextmanager
 from datetime import date
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import rows
+from tests.shops import AS_OF
 from tillbook.learning.recommendations import recommend_products
 from tillbook.operators import affinity, audits, communities, network, reports, revenue
+from tillbook.plans import batch
 from tillbook.queries.delivery import Delivery
 from tillbook.session import session_settings, small_table
+from tillbook.sources.csv_files import write_csv_table
 from tillbook.sources.parquet import store, store_tables
 from tillbook.streaming.quality import OrphanAlerts
 
@@ -168,3 +172,14 @@ def test_a_step_of_page_rank_sums_each_inflow_where_its_links_lie(spark, monkeyp
         inflows = [inflow for (inflow,) in rows(network._with_inflow(nodes, wide, edges), "inflow")]
     assert inflows == pytest.approx([1] * 300) and edges.block_count == 4
     assert shuffled_rows(stages) <= 8 * 300
+
+
+def test_cleaned_extracts_take_a_fraction_of_the_raw_files(spark, small_dir, tmp_path):
+    raw = Delivery(spark, small_dir).raw_shop
+    for name, table in raw.by_name().items():
+        write_csv_table(table, f"{tmp_path}/raw/{name}")
+    cleaned = batch.clean_extracts(spark, f"{tmp_path}/raw", f"{tmp_path}/cleaned", AS_OF)
+    assert rows(cleaned.items) == rows(raw.items)
+    assert bytes_in(tmp_path / "cleaned") < bytes_in(tmp_path / "raw") / 2
+    (part,) = tmp_path.glob("cleaned/order_items/*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).startswith(b"item_id,order_id,")
