@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 import pytest
@@ -15,6 +15,7 @@ from tests import shops
 from tests.comparing import rows
 from tests.shops import AS_OF
 from tillbook.learning.recommendations import recommend_products
+from tillbook.model import REQUESTS
 from tillbook.operators import affinity, audits, communities, network, reports, revenue
 from tillbook.plans import batch
 from tillbook.queries.delivery import Delivery
@@ -183,3 +184,11 @@ def test_cleaned_extracts_take_a_fraction_of_the_raw_files(spark, small_dir, tmp
     assert bytes_in(tmp_path / "cleaned") < bytes_in(tmp_path / "raw") / 2
     (part,) = tmp_path.glob("cleaned/order_items/*.csv.gz")
     assert gzip.decompress(part.read_bytes()).startswith(b"item_id,order_id,")
+
+
+def test_product_sales_are_not_shuffled_again_for_each_requested_range(spark, shop):
+    ends = (date(2026, 3, 1) + timedelta(days) for days in range(100))
+    requests = shops.table(spark, REQUESTS, [(at, "daily", "2024-01-01", str(end)) for at, end in enumerate(ends)])
+    with stages_run(spark) as stages:
+        assert len(rows(reports.period_top_products(requests, shop.orders, shop.items, shop.products))) == 300
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= shop.items.count()
