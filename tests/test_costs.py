@@ -192,3 +192,11 @@ def test_product_sales_are_not_shuffled_again_for_each_requested_range(spark, sh
     with stages_run(spark) as stages:
         assert len(rows(reports.period_top_products(requests, shop.orders, shop.items, shop.products))) == 300
     assert max(stage.shuffleWriteRecords() for stage in stages) <= shop.items.count()
+
+
+def test_repeated_rows_are_thinned_out_without_holding_a_whole_input_split(spark):
+    delivered = spark.range(0, 600_000, 1, 1).selectExpr("least(id, 400000) AS key", "7 AS value")
+    with stages_run(spark) as stages:
+        assert rows(audits.drop_repeated_rows(delivered).filter("copies > 1")) == [(400_000, 7, 200_000)]
+    (reading,) = (stage for stage in stages if stage.shuffleWriteRecords())
+    assert reading.shuffleWriteRecords() < 401_000 and reading.peakExecutionMemory() < 1 << 20

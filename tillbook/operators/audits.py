@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,25 @@ from tillbook.operators import windows
 from tillbook.operators.joins import key_set, lookup_side, narrowed
 from tillbook.operators.quality import capped_discount, has_invalid_discount, with_order_found
 from tillbook.operators.sales import count_copies, distinct_lines, with_customer
-from tillbook.session import in_small_tasks, materialize, small_table
+from tillbook.session import in_small_tasks, materialize, small_table, task_count
 
 
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
-    """One whole row per value of the first column, with the number of ``copies`` that were delivered."""
-    return count_copies(rows, rows.columns[0])
+    """One whole row per value of the first column, with the number of ``copies`` that were delivered.
+
+    Nearly all rows come once, so grouping before the shuffle would hold a task's whole input in memory. Copies are
+    only merged within each Arrow batch, which is enough to keep a much repeated row from flooding one task.
+    """
+    key, *others = rows.columns
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, copies = pc.value_counts(batch[key]).flatten()
+            yield batch.take(pc.index_in(keys, value_set=batch[key])).append_column("copies", copies)
+
+    thinned = rows.mapInArrow(thin_out, rows.withColumn("copies", F.lit(1).cast("long")).schema)
+    grouped = thinned.repartition(task_count(rows), key).groupBy(key)
+    return grouped.agg(*(F.any_value(name).alias(name) for name in others), F.sum("copies").alias("copies"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
