@@ -40,12 +40,13 @@ EXPORT_ANALYSES_JOB_SQL = " UNION ALL ".join(
 
 
 def export_analyses_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = EXTRACT_TIME, compressed: bool = True
 ) -> DataFrame:
-    """Store the cleaned tables, export the sixteen standard analyses from them, and return each one's outcome."""
+    """Store the cleaned tables, export the sixteen standard analyses from them, and return each one's outcome. The
+    CSV files are gzip unless ``compressed`` is off."""
     out = out or work_folder(spark, "exports")
     store_tables(Delivery(spark, data_dir).shop, f"{out}/tables")
-    return export_analyses(spark, f"{out}/tables", f"{out}/analyses", as_of)
+    return export_analyses(spark, f"{out}/tables", f"{out}/analyses", as_of, compressed=compressed)
 
 
 # The default question, in Spark SQL, and the values bound to its markers.
