@@ -190,9 +190,22 @@ def _range_totals(cells: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 def _range_best_sellers(
     cells: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
-    """Sales are summed per block before ranges multiply them, so a long range costs one row per product and block."""
-    orders_in_cells = _in_cells(_order_days(with_time(orders))).join(cells, _CELL, "left_semi")
-    return _best_sellers(_product_sales(orders_in_cells, items, products, _CELL).join(cells, _CELL), _RANGE, count)
+    """Days that lie in the same ranges are summed as one before the ranges multiply them. No line is summed twice."""
+    dated = with_time(orders).select("order_id", day_of("order_date").alias("day"))
+    covered = dated.join(_alike_days(dated.select("day").distinct(), cells), "day")
+    order_days = lookup_side(covered, "order_id", F.col("first_alike").alias("day"), copies=F.count("*"))
+    sales = _in_cells(_product_sales(order_days, items, products, ["day"]))
+    return _best_sellers(sales.join(cells, _CELL), _RANGE, count)
+
+
+def _alike_days(days: DataFrame, cells: DataFrame) -> DataFrame:
+    """``day, first_alike``: each day that is in some range, and the earliest that is in exactly the same ones.
+
+    Two days are in the same ranges if the ranges of one and those of the other have the same stretch in common.
+    """
+    common = F.max("first_day").alias("first_day"), F.min("last_day").alias("last_day")
+    stretches = _in_cells(days).join(cells, _CELL).groupBy("day").agg(*common)
+    return materialize(stretches.select("day", F.min("day").over(Window.partitionBy(*_RANGE)).alias("first_alike")))
 
 
 def _daily_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -232,7 +245,9 @@ def _product_sales(order_days: DataFrame, items: DataFrame, products: DataFrame,
 
 def _best_sellers(sales: DataFrame, period: list[str], count: int) -> DataFrame:
     """The top names per period. Spark applies the limit before the shuffle, so no task gets a whole period."""
-    best_first = Window.partitionBy(*period).orderBy(F.desc("gross_revenue"), "product_name")
+    # Doubles keep the order of wide decimals and compare much faster; the exact amounts only decide their ties.
+    roughly = F.col("gross_revenue").cast("double")
+    best_first = Window.partitionBy(*period).orderBy(roughly.desc(), F.desc("gross_revenue"), "product_name")
     return (
         sales.groupBy(*period, "product_name")
         .agg(F.sum("gross_revenue").alias("gross_revenue"))
